@@ -23,7 +23,7 @@ from feedwright.operators.quality import CATALOG, SOURCE_A, SOURCE_B, QualityInp
 from feedwright.session import read_table
 from feedwright.sources.catalog_api import catalog_from_records, current_payloads
 from feedwright.sources.catalog_xml import scan_catalog_xml, scan_zip_members
-from feedwright.sources.deliveries import current_deliveries, rows_of_current_deliveries
+from feedwright.sources.deliveries import current_delivery_ids, rows_of_current_deliveries
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class InventoryInputs:
 def current_feed_rows(spark: SparkSession, tables_dir: str, table: str,
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Raw rows of ``table`` that belong to the current delivery of their path."""
-    current = current_deliveries(read_table(spark, tables_dir, "feed_deliveries"), as_of)
+    current = current_delivery_ids(read_table(spark, tables_dir, "feed_deliveries"), as_of)
     return rows_of_current_deliveries(read_table(spark, tables_dir, table), current)
 
 

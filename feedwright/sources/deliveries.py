@@ -50,6 +50,18 @@ def current_deliveries(deliveries: DataFrame, as_of: dt.datetime | None = None)
                     "current.landed_at", "versions"))
 
 
+def current_delivery_ids(deliveries: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+    """delivery_id of the version standing at each path, in one aggregation.
+
+    A repeated listing is an identical copy, so picking the newest version
+    needs no de-duplication pass first.
+    """
+    newest = F.max_by(F.col("delivery_id"), _version_order())
+    return (deliveries_as_of(deliveries, as_of)
+            .groupBy("source", "path").agg(newest.alias("delivery_id"))
+            .select("delivery_id"))
+
+
 def rows_of_current_deliveries(rows: DataFrame, current: DataFrame) -> DataFrame:
     """Feed rows that belong to a current delivery (a left-semi join on delivery_id).
 
