@@ -20,10 +20,12 @@ def to_number(col: ColumnOrName) -> Column:
     """Parse text as a double, or null when it is not a finite number.
 
     White space around the text is ignored; a decimal comma is not a number.
+    The text is trimmed and matched once: a non-number extracts as the empty
+    string, which casts to null; an overflow to infinity is nulled.
     """
-    s = strip_whitespace(as_col(col))
-    value = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INFINITY), value)
+    number = F.regexp_extract(strip_whitespace(as_col(col)), NUMBER_PATTERN, 0)
+    value = number.try_cast("double")
+    return F.nullif(F.nullif(value, F.lit(_INFINITY)), F.lit(-_INFINITY))
 
 
 def parse_decimal(col: ColumnOrName) -> Column:

@@ -34,10 +34,19 @@ CATALOG_ONLY_SKU = "CATALOG_ONLY"
 PRODUCT_ID_WIDTH = 9
 
 
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# NULL_WORDS as one SQL array literal: a single expression to build, where a
+# list of 19 literals would cost 19 round trips to the JVM per column.
+_NULL_WORDS_SQL = "array(" + ", ".join(_sql_string(w) for w in NULL_WORDS) + ")"
+
+
 def null_words_to_null(col: ColumnOrName) -> Column:
     """Null for a cell that exactly equals one of NULL_WORDS, else the cell."""
     c = as_col(col)
-    return F.when(~c.isin(*NULL_WORDS), c)
+    return F.when(~F.array_contains(F.expr(_NULL_WORDS_SQL), c), c)
 
 
 def strip_whitespace(col: ColumnOrName) -> Column:
@@ -49,9 +58,9 @@ def clean_text(col: ColumnOrName) -> Column:
     """Trim white space; an empty result or the exact text ``nan`` becomes null.
 
     Case, accents and inner white space are kept, so ``NAN`` stays ``NAN``.
+    ``nullif`` evaluates the trimmed text once.
     """
-    s = strip_whitespace(col)
-    return F.when((s != F.lit("")) & (s != F.lit("nan")), s)
+    return F.nullif(F.nullif(strip_whitespace(col), F.lit("")), F.lit("nan"))
 
 
 def fill_sentinel(col: ColumnOrName, value: str) -> Column:
@@ -59,22 +68,39 @@ def fill_sentinel(col: ColumnOrName, value: str) -> Column:
     return F.coalesce(as_col(col), F.lit(value))
 
 
+def key_text(col: ColumnOrName) -> Column:
+    """The product key before zero-filling: drop one trailing ``.0`` (a number
+    that went through a float), trim white space, blank becomes null."""
+    no_float_tail = F.regexp_replace(as_col(col), r"\.0(?=\n?\z)", "")
+    return F.nullif(strip_whitespace(no_float_tail), F.lit(""))
+
+
+def zero_fill(col: ColumnOrName, width: int = PRODUCT_ID_WIDTH) -> Column:
+    """Zero-fill key text to ``width`` characters, zeros placed after a
+    leading sign; longer keys are kept whole, never truncated.
+
+    Built from two regular expressions over ``width`` zeros, a marker and
+    the text, so the input is referenced once: the first drops as many of
+    the added zeros as the text's length allows (at most ``width``), the
+    second removes the marker and moves a leading sign in front of the
+    zeros. A key that holds a sign elsewhere, such as ``0-5``, is padded
+    without moving it.
+    """
+    marked = F.concat(F.lit("0" * width + "\x00"), as_col(col))
+    padded = F.regexp_replace(marked, "^0{0,%d}(?=(?s:.){%d})" % (width, width + 1), "")
+    return F.regexp_replace(padded, "^(0*)\x00([-+]?)", "$2$1")
+
+
 def normalize_product_id(col: ColumnOrName, width: int = PRODUCT_ID_WIDTH) -> Column:
     """Turn a raw product id into the fixed-width text business key.
 
-    In order: drop one trailing ``.0`` (a number that went through a float),
-    trim white space, map blank to null, then zero-fill to ``width``
-    characters with the zeros placed after a leading sign. Longer keys are
-    kept whole, never truncated; case and inner characters are unchanged.
+    In order: drop one trailing ``.0``, trim white space, map blank to null,
+    then zero-fill to ``width`` characters with the zeros placed after a
+    leading sign. Longer keys are kept whole; case and inner characters are
+    unchanged. In wide projections select ``key_text`` first and apply
+    ``zero_fill`` to it in a second projection, so the trimming runs once.
     """
-    no_float_tail = F.regexp_replace(as_col(col), r"\.0(?=\n?\z)", "")
-    s = strip_whitespace(no_float_tail)
-    has_sign = s.startswith("-") | s.startswith("+")
-    sign = F.when(has_sign, F.substring(s, 1, 1)).otherwise(F.lit(""))
-    body = F.when(has_sign, s.substr(F.lit(2), F.length(s))).otherwise(s)
-    zeros = F.repeat(F.lit("0"), F.greatest(F.lit(width) - F.length(s), F.lit(0)))
-    padded = F.concat(sign, zeros, body)
-    return F.when(s != F.lit(""), padded)
+    return zero_fill(key_text(col), width)
 
 
 def html_escape(col: ColumnOrName) -> Column:

@@ -1,8 +1,11 @@
 """Standardize raw feed, API and XML catalog rows into typed rows.
 
-Each conform step is a single projection over its input, so it fuses into
-the scan's code-generated stage; repeated rows are kept (they are reported
-by the quality operators, not silently dropped here).
+Each conform step is two projections over its input, fused into the scan's
+code-generated stage: the first trims the product key once, the second
+zero-fills it and converts every other field. Keeping the trimmed key as a
+column of its own stops the optimizer from repeating the trim for each of
+its uses. Repeated rows are kept (they are reported by the quality
+operators, not silently dropped here).
 """
 
 from __future__ import annotations
@@ -14,11 +17,12 @@ from feedwright.functions import (
     UNKNOWN_EAN,
     clean_text,
     fill_sentinel,
-    normalize_product_id,
+    key_text,
     null_words_to_null,
     parse_decimal,
     to_number,
     to_quantity,
+    zero_fill,
 )
 
 SOURCE_A_COLUMNS = ("delivery_id", "line_no", "product_id", "description", "supplier",
@@ -32,13 +36,22 @@ def _nw(name: str):
     return null_words_to_null(F.col(name))
 
 
+def _with_key_text(df: DataFrame, null_words: bool) -> DataFrame:
+    raw = _nw("product_id") if null_words else F.col("product_id")
+    return df.withColumn("_key", key_text(raw))
+
+
+def _key() -> F.Column:
+    return zero_fill(F.col("_key")).alias("product_id")
+
+
 def conform_source_a(raw: DataFrame) -> DataFrame:
     """Supplier A (decimal commas). Reader null words become null first; the
     key is normalized, text cleaned, a missing EAN becomes UNKNOWN, prices
     parse commas, quantity is whole with missing as 0; sku is unchanged."""
-    return raw.select(
+    return _with_key_text(raw, True).select(
         "delivery_id", "line_no",
-        normalize_product_id(_nw("product_id")).alias("product_id"),
+        _key(),
         clean_text(_nw("description")).alias("description"),
         clean_text(_nw("supplier")).alias("supplier"),
         parse_decimal(_nw("list_price")).alias("list_price"),
@@ -54,11 +67,11 @@ def conform_source_b(raw: DataFrame) -> DataFrame:
     """Supplier B (decimal points): as supplier A, but numbers take no comma,
     so ``9,40`` is null. aic, sku and feed_flag are carried unchanged; the
     trailing empty field is dropped and feed_flag never filters rows."""
-    return raw.select(
+    return _with_key_text(raw, True).select(
         "delivery_id", "line_no",
         _nw("aic").alias("aic"),
         fill_sentinel(clean_text(_nw("ean")), UNKNOWN_EAN).alias("ean"),
-        normalize_product_id(_nw("product_id")).alias("product_id"),
+        _key(),
         clean_text(_nw("supplier")).alias("supplier"),
         clean_text(_nw("description")).alias("description"),
         to_quantity(_nw("qty")).alias("qty"),
@@ -71,9 +84,9 @@ def conform_source_b(raw: DataFrame) -> DataFrame:
 
 
 def _conform_catalog_fields(df: DataFrame, keys: list[str]) -> DataFrame:
-    return df.select(
+    return _with_key_text(df, False).select(
         *keys,
-        normalize_product_id("product_id").alias("product_id"),
+        _key(),
         F.col("aic"),
         clean_text("ean").alias("ean"),
         clean_text("description").alias("description"),

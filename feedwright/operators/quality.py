@@ -166,11 +166,14 @@ def route_exceptions(inputs: list[QualityInput]) -> DataFrame:
     """
     out = None
     for q in inputs:
-        repeated = (q.df.where(F.col("product_id").isNotNull())
-                    .groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select("product_id", F.lit(True).alias("_repeated")))
+        # Counting non-null keys drops the null group without a key predicate,
+        # and the null-safe join infers none either, so no filter on the key
+        # is pushed into the input's normalization.
+        repeated = (q.df.groupBy("product_id").agg(F.count("product_id").alias("_n"))
+                    .where(F.col("_n") > 1)
+                    .select(F.col("product_id").alias("_repeated_key"), F.lit(True).alias("_repeated")))
         rows = q.df.select("product_id", q.ref.alias("ref"), q.qty, q.price)
-        flagged = rows.join(repeated, "product_id", "left")
+        flagged = rows.join(repeated, rows["product_id"].eqNullSafe(repeated["_repeated_key"]), "left")
         reasons = F.array_sort(F.array_compact(F.array(
             F.when(F.col("_repeated"), F.lit("duplicate_product_id")),
             F.when(F.col("product_id").isNull(), F.lit("missing_product_id")),

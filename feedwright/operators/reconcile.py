@@ -77,7 +77,10 @@ def keyed_sources(a: DataFrame, b: DataFrame, catalog: DataFrame | None = None,
         sources["c"] = (catalog, "catalog_qty", "catalog_unit_price", catalog_fields)
     stacked = _stack(sources)
     negative = F.coalesce(F.col("_qty") < 0, F.lit(False)) | F.coalesce(F.col("_price") < 0, F.lit(False))
-    aggs = [F.bool_or(negative).alias("_negative")]
+    # Null keys are found by counting non-null keys in the group rather than
+    # by a predicate on the key: a key predicate would be pushed below the
+    # union into every input and re-evaluate the key normalization there.
+    aggs = [F.bool_or(negative).alias("_negative"), F.count("product_id").alias("_keyed")]
     for tag in sources:
         aggs.append(F.count(tag).alias(f"{tag}_rows"))
         aggs.append(F.any_value(tag, ignoreNulls=True).alias(tag))
@@ -86,8 +89,8 @@ def keyed_sources(a: DataFrame, b: DataFrame, catalog: DataFrame | None = None,
     for tag in sources:
         cond = F.col(f"{tag}_rows") > 1
         repeated = cond if repeated is None else (repeated | cond)
-    quarantined = F.col("product_id").isNull() | repeated | F.col("_negative")
-    out = grouped.withColumn("quarantined", quarantined).drop("_negative")
+    quarantined = (F.col("_keyed") == 0) | repeated | F.col("_negative")
+    out = grouped.withColumn("quarantined", quarantined).drop("_negative", "_keyed")
     if catalog is None:
         out = out.withColumn("c_rows", F.lit(0).cast("bigint")).withColumn(
             "c", F.lit(None).cast(f"struct<{','.join(f + ':string' for f in catalog_fields)}>"))
@@ -169,17 +172,19 @@ def classify(aligned: DataFrame, t: R.ReviewThresholds = R.ReviewThresholds()) -
     gap_flag = R.catalog_gap_flag(F.col("source_coverage"))
     pflag = R.price_gap_flag(F.col("price_gap_pct"), t)
     sflag = R.stock_gap_flag(F.col("stock_gap"), t)
-    return (aligned
-            .withColumn("availability_status", avail)
-            .withColumn("catalog_alignment_status", R.catalog_alignment_status(F.col("source_coverage")))
-            .withColumn("sellable_inventory_value",
-                        R.sellable_inventory_value(F.col("selected_unit_price"), F.col("sellable_qty")))
-            .withColumn("price_gap_flag", pflag)
-            .withColumn("stock_gap_flag", sflag)
-            .withColumn("catalog_gap_flag", gap_flag)
-            .withColumn("review_priority",
-                        R.review_priority(F.col("catalog_gap_flag"), F.col("availability_status"),
-                                          F.col("price_gap_flag"), F.col("stock_gap_flag"))))
+    labelled = aligned.withColumns({
+        "availability_status": avail,
+        "catalog_alignment_status": R.catalog_alignment_status(F.col("source_coverage")),
+        "sellable_inventory_value": R.sellable_inventory_value(F.col("selected_unit_price"),
+                                                              F.col("sellable_qty")),
+        "price_gap_flag": pflag,
+        "stock_gap_flag": sflag,
+        "catalog_gap_flag": gap_flag,
+    })
+    return labelled.withColumn(
+        "review_priority",
+        R.review_priority(F.col("catalog_gap_flag"), F.col("availability_status"),
+                          F.col("price_gap_flag"), F.col("stock_gap_flag")))
 
 
 def reconcile_inventory(a: DataFrame, b: DataFrame, catalog: DataFrame,

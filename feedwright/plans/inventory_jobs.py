@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import (
     clean_text,
-    normalize_product_id,
+    key_text,
     null_words_to_null,
     parse_decimal,
     to_number,
     to_quantity,
+    zero_fill,
 )
 from feedwright.operators import quality as Q
 from feedwright.operators import reconcile as REC
@@ -44,8 +45,7 @@ REPLAY_LAST_TICK = dt.datetime(2026, 4, 15, 0, 0, 0, tzinfo=UTC)
 
 # ---------------------------------------------------------------- raw values
 
-def _distinct_raw(spark: SparkSession, tables_dir: str,
-                  columns: list[tuple[str, str]], null_words: bool = False) -> DataFrame:
+def _distinct_raw(spark: SparkSession, tables_dir: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Distinct raw values (null included) of some columns of some tables."""
     parts = [read_table(spark, tables_dir, table).select(F.col(col).alias("raw"))
              for table, col in columns]
@@ -58,7 +58,8 @@ def _distinct_raw(spark: SparkSession, tables_dir: str,
 def normalize_product_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw product id of both feeds with its business key."""
     raw = _distinct_raw(spark, tables_dir, [("feed_a_rows", "product_id"), ("feed_b_rows", "product_id")])
-    return raw.select("raw", normalize_product_id("raw").alias("product_id"))
+    return (raw.select("raw", key_text("raw").alias("_key"))
+            .select("raw", zero_fill("_key").alias("product_id")))
 
 
 def parse_decimals(spark: SparkSession, tables_dir: str) -> DataFrame:

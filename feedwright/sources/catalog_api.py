@@ -22,19 +22,28 @@ CATALOG_FIELDS: tuple[str, ...] = (
 
 
 def product_list(body: Column) -> Column:
-    """``array<variant>`` of records, or null when the body has another shape."""
-    v = F.try_parse_json(body)
-    return F.coalesce(F.try_variant_get(v, "$", "array<variant>"),
-                      F.try_variant_get(v, "$.products", "array<variant>"))
+    """``array<variant>`` of records, or null when the body has another shape.
+
+    The body is parsed twice here; on many rows use ``with_products``,
+    which parses each body once.
+    """
+    return _records_of(F.try_parse_json(body))
+
+
+def _records_of(parsed: Column) -> Column:
+    return F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"),
+                      F.try_variant_get(parsed, "$.products", "array<variant>"))
 
 
 def with_products(payloads: DataFrame) -> DataFrame:
     """Adds ``products`` (the record array) and ``accepted`` (status 200 and a
-    well-shaped body)."""
-    products = product_list(F.col("body"))
-    return (payloads
-            .withColumn("products", F.when(F.col("http_status") == 200, products))
-            .withColumn("accepted", F.col("products").isNotNull()))
+    well-shaped body). The parsed body is its own projection, so each body is
+    parsed once however often the result is used."""
+    parsed = payloads.withColumn(
+        "_parsed", F.when(F.col("http_status") == 200, F.try_parse_json("body")))
+    return (parsed.withColumn("products", _records_of(F.col("_parsed")))
+            .withColumn("accepted", F.col("products").isNotNull())
+            .drop("_parsed"))
 
 
 def unwrap_products(payloads: DataFrame) -> DataFrame:
@@ -52,26 +61,25 @@ def accepted_payloads(payloads: DataFrame, as_of: dt.datetime | None = None) ->
 
 def current_payloads(payloads: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Per url, the accepted response with the latest requested_at (ties: the
-    larger payload_id). Columns: url, payload_id, requested_at, body, products."""
-    latest = F.max_by(F.struct("payload_id", "requested_at", "body", "products"),
-                      F.struct("requested_at", "payload_id"))
-    return (accepted_payloads(payloads, as_of)
+    larger payload_id). Columns: url, payload_id, requested_at, body, products.
+
+    Rejected responses get a null ordering, which ``max_by`` skips, so no
+    filter on the parsed body runs ahead of the aggregation.
+    """
+    p = payloads if as_of is None else payloads.where(F.col("requested_at") <= F.lit(as_of))
+    order = F.when(F.col("accepted"), F.struct("requested_at", "payload_id"))
+    latest = F.max_by(F.struct("payload_id", "requested_at", "body", "products"), order)
+    return (with_products(p)
             .groupBy("url").agg(latest.alias("p"))
+            .where(F.col("p").isNotNull())
             .select("url", "p.payload_id", "p.requested_at", "p.body", "p.products"))
 
 
-def json_scalar_text(value: Column) -> Column:
-    """Text of a JSON scalar held in a VARIANT.
-
-    A string is returned as is; a number as its shortest decimal text, an
-    integral value without a fraction (``10000000.0`` gives ``10000000``,
-    ``12.50`` gives ``12.5``); JSON null or an absent key gives null.
-    """
-    text = F.try_variant_get(value, "$", "string")
-    kind = F.schema_of_variant(value)
+def _scalar_text(text: Column, kind: Column, as_double: Column) -> Column:
+    """Shortest text of a JSON scalar from its raw text, variant type name and
+    double value (all plain columns, each referenced more than once)."""
     is_decimal = kind.startswith("DECIMAL") & text.contains(".")
     trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-    as_double = F.try_variant_get(value, "$", "double")
     integral_double = ((kind == "DOUBLE") & (as_double == F.floor(as_double))
                        & (F.abs(as_double) < F.lit(1e15)))
     return (F.when(is_decimal, trimmed)
@@ -79,16 +87,39 @@ def json_scalar_text(value: Column) -> Column:
             .otherwise(text))
 
 
+def json_scalar_text(value: Column) -> Column:
+    """Text of a JSON scalar held in a VARIANT.
+
+    A string is returned as is; a number as its shortest decimal text, an
+    integral value without a fraction (``10000000.0`` gives ``10000000``,
+    ``12.50`` gives ``12.5``); JSON null or an absent key gives null. For
+    many rows, prefer ``catalog_from_records``'s staged projections, which
+    read each variant once.
+    """
+    return _scalar_text(F.try_variant_get(value, "$", "string"), F.schema_of_variant(value),
+                        F.try_variant_get(value, "$", "double"))
+
+
 def catalog_from_records(current: DataFrame) -> DataFrame:
     """One row per record of each current response, fields as text.
 
     Columns: url, position (0-based), then the seven contract fields; other
-    keys are dropped.
+    keys are dropped. Three projections: each field's value is looked up in
+    the record once, then its text, type and number once, then combined.
     """
     exploded = current.select("url", F.posexplode("products").alias("position", "record"))
-    fields = [json_scalar_text(F.try_variant_get(F.col("record"), f"$.{name}", "variant")).alias(name)
-              for name in CATALOG_FIELDS]
-    return exploded.select("url", F.col("position").cast("int"), *fields)
+    values = exploded.select(
+        "url", F.col("position").cast("int").alias("position"),
+        *[F.try_variant_get(F.col("record"), f"$.{name}", "variant").alias(f"_v_{name}")
+          for name in CATALOG_FIELDS])
+    parts = values.select("url", "position", *[
+        c for name in CATALOG_FIELDS for c in (
+            F.try_variant_get(F.col(f"_v_{name}"), "$", "string").alias(f"_t_{name}"),
+            F.schema_of_variant(F.col(f"_v_{name}")).alias(f"_k_{name}"),
+            F.try_variant_get(F.col(f"_v_{name}"), "$", "double").alias(f"_d_{name}"))])
+    return parts.select("url", "position", *[
+        _scalar_text(F.col(f"_t_{name}"), F.col(f"_k_{name}"), F.col(f"_d_{name}")).alias(name)
+        for name in CATALOG_FIELDS])
 
 
 def _has_key(name: str):
