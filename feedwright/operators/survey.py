@@ -93,6 +93,14 @@ def encode_multiselect(submissions: DataFrame) -> DataFrame:
              F.coalesce(F.array_contains("selected", F.col("option")), F.lit(False)).alias("selected"))
 
 
+def decode_multiselect(encoded: DataFrame) -> DataFrame:
+    """Inverse of ``encode_multiselect``: per submission and question, the
+    selected options as a sorted list (empty when none is selected)."""
+    return (encoded.groupBy("submission_id", "question")
+            .agg(F.array_sort(F.collect_list(F.when(F.col("selected"), F.col("option"))))
+                 .alias("selected")))
+
+
 def challenge_blockers(submissions: DataFrame) -> DataFrame:
     """Each selected challenge with each distinct blocker or severity item of
     its list; an empty or null list gives no rows."""

@@ -11,9 +11,21 @@ API page size, so per-row array functions are cheap.
 from __future__ import annotations
 
 import datetime as dt
-
+import json
+import sys
+import time
+import hashlib
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The fetch helpers run on executors; ship this module by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The seven fields of the catalog contract, in record order.
 CATALOG_FIELDS: tuple[str, ...] = (
@@ -172,3 +184,76 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
     return g.select("url", "attempts", "succeeded",
                     status.alias("last_status"),
                     F.when(~F.col("succeeded"), error).alias("error"))
+
+
+# ------------------------------------------------------------------ fetching
+
+@dataclass(frozen=True)
+class FetchPolicy:
+    """Per-request timeout, attempts per URL and the cap on the wait between
+    attempts (the wait after attempt n is min(2**n, max_wait_s) seconds)."""
+
+    timeout_s: float = 30.0
+    attempts: int = 3
+    max_wait_s: float = 30.0
+
+
+FETCH_LOG_SCHEMA = T.StructType([
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
+# A transport factory is called once per task on the executor and returns a
+# function (url, bearer_token or None, timeout_s) -> (http_status, body).
+TransportFactory = Callable[[], Callable[[str, "str | None", float], tuple[int, str]]]
+
+
+def _well_shaped(body: str | None) -> bool:
+    try:
+        doc = json.loads(body) if body is not None else None
+    except ValueError:
+        return False
+    return isinstance(doc, list) or (isinstance(doc, dict) and isinstance(doc.get("products"), list))
+
+
+def _fetcher(factory: TransportFactory, policy: FetchPolicy, sleep: Callable[[float], None]):
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        send = factory()
+        for batch in batches:
+            tokens = batch["token"] if "token" in batch else [None] * len(batch)
+            rows = []
+            for url, token in zip(batch["url"], tokens):
+                for attempt in range(1, policy.attempts + 1):
+                    at = dt.datetime.now(dt.timezone.utc)
+                    status, body, error = None, None, None
+                    try:
+                        status, body = send(url, token, policy.timeout_s)
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                    key = f"{url}|{attempt}|{at.isoformat()}".encode()
+                    pid = int.from_bytes(hashlib.blake2b(key, digest_size=8).digest(), "big", signed=True)
+                    rows.append((pid, url, at, attempt, status, body, error))
+                    if status == 200 and _well_shaped(body):
+                        break
+                    if attempt < policy.attempts:
+                        sleep(min(2 ** attempt, policy.max_wait_s))
+            yield pd.DataFrame(rows, columns=FETCH_LOG_SCHEMA.fieldNames())
+    return fetch
+
+
+def fetch_payloads(requests: DataFrame, factory: TransportFactory, policy: FetchPolicy = FetchPolicy(),
+                   sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Fetch every URL of ``requests`` (url, optional token) through an
+    injected transport, with retries; returns one row per attempt in the
+    catalog log's layout, ready for ``current_payloads``.
+
+    An error, a non-200 status or a body that is not a product list is
+    retried; there is no wait after the last attempt. URLs are spread over
+    tasks by Spark; the calls themselves are plain Python on executors.
+    """
+    return requests.mapInPandas(_fetcher(factory, policy, sleep), FETCH_LOG_SCHEMA)

@@ -59,9 +59,7 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = []
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
                 for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    data = archive.read(info)
+                    data = b"" if info.is_dir() else archive.read(info)
                     rows.append((archive_id, path, info.filename, len(data), data))
             if rows:
                 yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())

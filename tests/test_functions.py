@@ -75,3 +75,17 @@ def test_round_half_even_matches_numpy_rule(spark, digits):
     for v, g in zip(values, got):
         want = float(np.round(v, digits)) + 0.0
         assert g == want and math.copysign(1, g) == math.copysign(1, want)
+
+
+def test_normalize_matches_zfill_on_random_keys(spark):
+    import random
+    rnd = random.Random(11)
+    alphabet = ["0", "1", "7", "9", "-", "+", ".", "a", " ", "\t", "\n", "\xa0"]
+    raw = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 13))) for _ in range(400)]
+    raw += ["-", "+", "0-5", "1.0", "12.0\n", "-0", "a\nb", "1" * 9, "1" * 10]
+
+    def expected(r):
+        s = r[:-2] if r.endswith(".0") else (r[:-3] + "\n" if r.endswith(".0\n") else r)
+        s = s.strip()
+        return s.zfill(9) if s else None
+    assert _apply(spark, normalize_product_id, raw) == [expected(r) for r in raw]
