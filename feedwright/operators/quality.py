@@ -186,6 +186,33 @@ def route_exceptions(inputs: list[QualityInput]) -> DataFrame:
     return out
 
 
+QUARANTINED_ELSEWHERE = "key_quarantined_in_other_input"
+
+
+def quarantine_report(inputs: list[QualityInput], quarantined_keys: DataFrame) -> DataFrame:
+    """Rows left out of the reconciliation, per input and reason.
+
+    A row counts once under each of its own reasons (see route_exceptions);
+    a clean row whose key is quarantined because of another input counts
+    under ``key_quarantined_in_other_input``. ``quarantined_keys`` holds
+    the non-null product_id values left out (one row each). Columns:
+    source, reason, rows.
+    """
+    own = route_exceptions(inputs).select("source", "ref", "reasons")
+    keys = quarantined_keys.select(F.col("product_id").alias("_bad_key"), F.lit(True).alias("_bad"))
+    out = None
+    for q in inputs:
+        rows = q.df.select(F.lit(q.source).alias("source"), q.ref.alias("ref"), "product_id")
+        flagged = (rows.join(own, ["source", "ref"], "left")
+                   .join(keys, rows["product_id"].eqNullSafe(keys["_bad_key"]), "left"))
+        reasons = F.when(F.size(F.coalesce("reasons", F.array().cast("array<string>"))) > 0, F.col("reasons")) \
+            .when(F.col("_bad"), F.array(F.lit(QUARANTINED_ELSEWHERE)))
+        part = (flagged.select("source", F.explode(reasons).alias("reason"))
+                .groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rows")))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def null_token_census(raw: dict[str, DataFrame]) -> DataFrame:
     """Raw cells exactly equal to a reader null word, per source, string
     column and word. The cells are unpivoted after filtering, and counted

@@ -97,6 +97,12 @@ def keyed_sources(a: DataFrame, b: DataFrame, catalog: DataFrame | None = None,
     return out
 
 
+def quarantined_keys(a: DataFrame, b: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Non-null product ids left out of the reconciliation (one row each)."""
+    g = keyed_sources(a, b, catalog)
+    return g.where(F.col("quarantined")).select("product_id").where(F.col("product_id").isNotNull())
+
+
 def _view_columns() -> dict[str, Column]:
     """Supplier-view values for a grouped row that is in both feeds."""
     pa, pb = F.col("a.unit_price"), F.col("b.unit_price")

@@ -215,18 +215,25 @@ def reconciled_xml(spark: SparkSession, tables_dir: str, sort: bool = True) -> D
 
 
 def publish_reconciliation(spark: SparkSession, inputs: IN.InventoryInputs, root: str,
-                           run_id: str) -> Published:
+                           run_id: str, on_violation: str = "quarantine") -> Published:
     """Quarantine, validate, reconcile and publish one run under ``root``.
 
-    Writes ``quarantine/run=<id>`` (left-out rows with reasons) and
-    ``validation/run=<id>`` (the gate's violation summary) before the
-    21-column CSV ``inventory/run=<id>``; returns where the inventory went
-    and how many rows it has. Nothing published earlier is touched.
+    With ``on_violation="quarantine"`` (the default) rows with missing or
+    repeated keys or impossible values are written to
+    ``quarantine/run=<id>`` and their keys are left out, the gate's
+    violation summary goes to ``validation/run=<id>``, and the 21-column CSV
+    is published to ``inventory/run=<id>``. With ``on_violation="fail"``
+    the gate raises ``InputValidationError`` on the first violation in check
+    order before anything is written. Nothing published earlier is touched.
     """
+    if on_violation not in ("quarantine", "fail"):
+        raise ValueError(f"on_violation must be 'quarantine' or 'fail', not {on_violation!r}")
     qi = inputs.quality_inputs()
+    violations = Q.validate_inputs(qi)
+    if on_violation == "fail":
+        Q.raise_on_violations(violations)
     Q.route_exceptions(qi).write.mode("errorifexists").parquet(new_run_folder(f"{root}/quarantine", run_id))
-    Q.validate_inputs(qi).coalesce(1).write.mode("errorifexists").parquet(
-        new_run_folder(f"{root}/validation", run_id))
+    violations.coalesce(1).write.mode("errorifexists").parquet(new_run_folder(f"{root}/validation", run_id))
     inventory = REC.reconcile_inventory(inputs.a, inputs.b, inputs.catalog)
     return write_csv(inventory, new_run_folder(f"{root}/inventory", run_id))
 
@@ -294,6 +301,13 @@ def route_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.route_exceptions(_api_quality(spark, tables_dir))
 
 
+def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the current inputs left out of the hourly inventory, per
+    input and reason, including clean rows whose key was bad elsewhere."""
+    i = IN.api_inputs(spark, tables_dir)
+    return Q.quarantine_report(i.quality_inputs(), REC.quarantined_keys(i.a, i.b, i.catalog))
+
+
 def notebook_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = IN.xml_inputs(spark, tables_dir)
     return Q.quality_report(i.quality_inputs(catalog_ref=F.col("archive_id").cast("string")))

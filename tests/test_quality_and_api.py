@@ -113,3 +113,19 @@ def test_record_text_and_fetch_outcomes(spark):
            for r in API.fetch_outcomes(log).collect()}
     assert out == {"a": (3, True, 200, None), "b": (1, False, 200, "bad body"),
                    "c": (2, False, None, "read timed out")}
+
+
+def test_quarantine_report_counts_every_left_out_row(spark):
+    a = [("000000001", -1, 1.0, 1.0), ("000000002", 1, 1.0, 1.0), ("000000003", 1, 1.0, 1.0),
+         (None, 1, 1.0, 1.0)]
+    b = [("000000002", 1, 1.0, 1.0), ("000000002", 1, 1.0, 1.0), ("000000003", 1, 1.0, 1.0),
+         ("000000001", 1, 1.0, 1.0)]
+    c = [("000000003", 1, 2.0, None)]
+    # give every row its own reference (the helper uses the key as reference)
+    qi = [Q.QualityInput(q.source, q.df.withColumn("_i", F.monotonically_increasing_id()), q.qty, q.price,
+                         q.other_numeric, F.col("_i").cast("string")) for q in _inputs(spark, a, b, c)]
+    keys = spark.createDataFrame([("000000001",), ("000000002",)], "product_id string")
+    got = {(r[0], r[1]): r[2] for r in Q.quarantine_report(qi, keys).collect()}
+    assert got == {("Source A", "negative_quantity"): 1, ("Source A", "key_quarantined_in_other_input"): 1,
+                   ("Source A", "missing_product_id"): 1, ("Source B", "duplicate_product_id"): 2,
+                   ("Source B", "key_quarantined_in_other_input"): 1}

@@ -120,6 +120,8 @@ def test_catalog_price_fallback_and_quarantine(spark):
     # 2: negative in A; 3: repeated in A; 7: negative catalog quantity; null key dropped
     assert set(inv) == {"000000001", "000000008"}
     assert inv["000000001"]["selected_unit_price"] == 7.0 and inv["000000001"]["sellable_qty"] == 3
+    from feedwright.operators.reconcile import quarantined_keys
+    assert sorted(r[0] for r in quarantined_keys(a, b, c).collect()) == ["000000002", "000000003", "000000007"]
 
 
 def test_result_independent_of_partitioning(spark):

@@ -80,3 +80,21 @@ def test_odd_tables_run_end_to_end(spark, data_dir):
     assert len(keys) == len(set(keys)) and None not in keys
     assert INV.notebook_quality_report(spark, tables).count() == 3
     assert SRV.assign_feedback_bands(spark, tables).count() == SRV.scan_submissions(spark, tables).count()
+
+
+def test_failed_refresh_keeps_the_last_good_output(spark, data_dir, scratch):
+    from feedwright.operators.quality import InputValidationError
+    from feedwright.sinks import run_log as RL
+    tables = f"{data_dir}/odd"
+    good = REF.refresh_inventory(spark, tables, out_root=scratch).collect()[0]
+    assert good["rebuilt"]
+    before = RL.last_run(RL.read_runs(spark, REF.run_log_path(scratch))).collect()[0]
+    with pytest.raises(InputValidationError):
+        REF.refresh_inventory(spark, tables, out_root=scratch, force=True, on_violation="fail")
+    runs = RL.read_runs(spark, REF.run_log_path(scratch))
+    assert runs.where("status = 'failed'").count() == 1
+    after = RL.last_run(runs).collect()[0]
+    assert after["output_path"] == before["output_path"]
+    from feedwright.sinks.csv_export import read_csv
+    schema = INV.reconciled(spark, tables, sort=False).schema
+    assert read_csv(spark, after["output_path"], schema).count() == good["row_count"]
