@@ -62,7 +62,7 @@ def conformed_feeds(spark: SparkSession, tables_dir: str,
 def catalog_records(spark: SparkSession, tables_dir: str,
                     as_of: dt.datetime | None = None) -> DataFrame:
     payloads = read_table(spark, tables_dir, "catalog_payloads")
-    return catalog_from_records(current_payloads(payloads, as_of))
+    return catalog_from_records(current_payloads(payloads, as_of, keep_body=False))
 
 
 def conformed_api_catalog(spark: SparkSession, tables_dir: str,

@@ -71,20 +71,24 @@ def accepted_payloads(payloads: DataFrame, as_of: dt.datetime | None = None) ->
     return with_products(p).where(F.col("accepted"))
 
 
-def current_payloads(payloads: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def current_payloads(payloads: DataFrame, as_of: dt.datetime | None = None,
+                     keep_body: bool = True) -> DataFrame:
     """Per url, the accepted response with the latest requested_at (ties: the
-    larger payload_id). Columns: url, payload_id, requested_at, body, products.
+    larger payload_id). Columns: url, payload_id, requested_at, body (unless
+    ``keep_body`` is false, which halves what the aggregation shuffles),
+    products.
 
     Rejected responses get a null ordering, which ``max_by`` skips, so no
     filter on the parsed body runs ahead of the aggregation.
     """
     p = payloads if as_of is None else payloads.where(F.col("requested_at") <= F.lit(as_of))
     order = F.when(F.col("accepted"), F.struct("requested_at", "payload_id"))
-    latest = F.max_by(F.struct("payload_id", "requested_at", "body", "products"), order)
+    kept = ["payload_id", "requested_at"] + (["body"] if keep_body else []) + ["products"]
+    latest = F.max_by(F.struct(*kept), order)
     return (with_products(p)
             .groupBy("url").agg(latest.alias("p"))
             .where(F.col("p").isNotNull())
-            .select("url", "p.payload_id", "p.requested_at", "p.body", "p.products"))
+            .select("url", *[f"p.{c}" for c in kept]))
 
 
 def _scalar_text(text: Column, kind: Column, as_double: Column) -> Column:
