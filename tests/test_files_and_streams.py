@@ -111,3 +111,26 @@ def test_submission_stream_restart_keeps_each_id_once(spark, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(store).select("submission_id", "company_name").collect())
     assert got == [("a", "A"), ("b", "B"), ("c", "C")]
     assert os.path.isdir(ckpt)
+
+
+def test_scans_decode_each_file_with_its_detected_encoding(spark, scratch):
+    rows = [("1", "Caffè über", "Müller & Co.", "1,5"), ("2", "ação; \"q\"", "naïve", "2,0")]
+
+    def line(r):
+        cells = [r[0], r[1], r[2], "", "", r[3]] + [""] * 10
+        return ";".join('"' + c.replace('"', '""') + '"' if any(x in c for x in ';"') else c for c in cells)
+    text = "\n".join(line(r) for r in rows) + "\n"
+    listing = []
+    for i, enc in enumerate(["utf-8", "utf-8-sig", "utf-16", "cp1252"]):
+        p = f"{scratch}/e{i}.csv"
+        _write(p, text, enc)
+        listing.append((i, p))
+    files = spark.createDataFrame(listing, "delivery_id long, path string")
+    profiled = FEEDS.profile_encodings(spark, files)
+    got = FEEDS.scan_with_detected_encodings(spark, profiled, FEEDS.scan_semicolon_feed)
+    by_file = {}
+    for r in got.collect():
+        by_file.setdefault(r["delivery_id"], []).append((r["line_no"], r["product_id"], r["description"],
+                                                         r["supplier"], r["unit_price"]))
+    want = [(i + 1, r[0], r[1], r[2], r[3]) for i, r in enumerate(rows)]
+    assert {k: sorted(v) for k, v in by_file.items()} == {i: want for i in range(4)}
