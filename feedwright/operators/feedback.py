@@ -237,6 +237,7 @@ def pending_emails(emails: DataFrame, sent: DataFrame) -> DataFrame:
 
 
 def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
+    """The outbox table, or an empty one with the outbox layout before the first append."""
     from feedwright.session import path_exists
     if not path_exists(spark, outbox_path):
         return spark.createDataFrame([], OUTBOX_SCHEMA)

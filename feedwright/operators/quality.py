@@ -65,6 +65,7 @@ def source_profile(q: QualityInput) -> DataFrame:
 
 
 def profiles(inputs: list[QualityInput]) -> DataFrame:
+    """One quality profile row per input (see source_profile), stacked."""
     out = source_profile(inputs[0])
     for q in inputs[1:]:
         out = out.unionByName(source_profile(q))

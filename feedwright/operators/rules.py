@@ -100,14 +100,17 @@ def sellable_inventory_value(price: Column, qty: Column) -> Column:
 
 
 def price_gap_flag(pct: Column, t: ReviewThresholds = ReviewThresholds()) -> Column:
+    """A price gap ratio strictly above the limit; a missing ratio is no gap."""
     return F.coalesce(pct, F.lit(0.0)) > F.lit(t.price_gap_pct)
 
 
 def stock_gap_flag(gap: Column, t: ReviewThresholds = ReviewThresholds()) -> Column:
+    """A stock gap strictly above the limit either way; a missing gap is no gap."""
     return F.abs(F.coalesce(gap, F.lit(0))) > F.lit(t.stock_gap)
 
 
 def catalog_gap_flag(coverage: Column) -> Column:
+    """Any coverage other than supplier_and_catalog needs catalog mapping."""
     return coverage != F.lit(SUPPLIER_AND_CATALOG)
 
 

@@ -54,6 +54,7 @@ def current_feed_rows(spark: SparkSession, tables_dir: str, table: str,
 
 def conformed_feeds(spark: SparkSession, tables_dir: str,
                     as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Conformed supplier A and B rows of the current deliveries (optionally as of an instant)."""
     a = conform_source_a(current_feed_rows(spark, tables_dir, "feed_a_rows", as_of))
     b = conform_source_b(current_feed_rows(spark, tables_dir, "feed_b_rows", as_of).drop("trailing"))
     return a, b
@@ -61,21 +62,25 @@ def conformed_feeds(spark: SparkSession, tables_dir: str,
 
 def catalog_records(spark: SparkSession, tables_dir: str,
                     as_of: dt.datetime | None = None) -> DataFrame:
+    """Text records of the current accepted API response per URL (optionally as of an instant)."""
     payloads = read_table(spark, tables_dir, "catalog_payloads")
     return catalog_from_records(current_payloads(payloads, as_of, keep_body=False))
 
 
 def conformed_api_catalog(spark: SparkSession, tables_dir: str,
                           as_of: dt.datetime | None = None) -> DataFrame:
+    """Typed API catalog rows, keyed by url and position."""
     return conform_catalog(catalog_records(spark, tables_dir, as_of))
 
 
 def xml_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text rows of every direct Product element of the zipped XML exports."""
     archives = read_table(spark, tables_dir, "catalog_archives")
     return scan_catalog_xml(scan_zip_members(archives))
 
 
 def conformed_xml_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed XML catalog rows, one per Product element, repeats kept."""
     return conform_catalog_xml(xml_catalog_rows(spark, tables_dir))
 
 

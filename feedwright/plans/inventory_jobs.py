@@ -126,18 +126,22 @@ def hourly_refresh_replay(spark: SparkSession, tables_dir: str,
 # ---------------------------------------------------------------- conform
 
 def conform_source_a(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the current supplier A snapshot, one per raw row."""
     return IN.conformed_feeds(spark, tables_dir)[0]
 
 
 def conform_source_b(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the current supplier B snapshot, one per raw row."""
     return IN.conformed_feeds(spark, tables_dir)[1]
 
 
 def conform_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the current API catalog records."""
     return IN.conformed_api_catalog(spark, tables_dir)
 
 
 def conform_catalog_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed rows of the XML catalog exports."""
     return IN.conformed_xml_catalog(spark, tables_dir)
 
 
@@ -148,22 +152,27 @@ def _payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unwrap_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept or reject each HTTP 200 catalog response by shape and count its records."""
     return API.unwrap_products(_payloads(spark, tables_dir))
 
 
 def catalog_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current API catalog records as text fields, by url and position."""
     return IN.catalog_records(spark, tables_dir)
 
 
 def missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract fields that no record of an accepted response carries."""
     return API.missing_fields(_payloads(spark, tables_dir))
 
 
 def hash_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A content digest of each accepted response's product list, for change detection."""
     return API.hash_payloads(_payloads(spark, tables_dir))
 
 
 def fetch_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of fetching each catalog URL, from the log of attempts."""
     return API.fetch_outcomes(_payloads(spark, tables_dir))
 
 
@@ -182,21 +191,25 @@ def archive_payloads(spark: SparkSession, tables_dir: str, out_root: str | None
 # ---------------------------------------------------------------- XML archives
 
 def scan_zip_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of every catalog archive, decompressed."""
     return XML.scan_zip_members(read_table(spark, tables_dir, "catalog_archives"))
 
 
 def scan_catalog_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One text row per direct Product element of the archives' catalog member."""
     return IN.xml_catalog_rows(spark, tables_dir)
 
 
 # ---------------------------------------------------------------- reconciliation
 
 def supplier_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products in both supplier feeds with a conservative price and sellable stock."""
     a, b = IN.conformed_feeds(spark, tables_dir)
     return REC.supplier_view(a, b)
 
 
 def align_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The supplier view fully matched with the API catalog, with catalog fallbacks."""
     i = IN.api_inputs(spark, tables_dir)
     return REC.align_catalog(i.a, i.b, i.catalog)
 
@@ -282,22 +295,27 @@ def _api_quality(spark: SparkSession, tables_dir: str) -> list[Q.QualityInput]:
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows beyond the first per product id, for each input."""
     return Q.duplicate_keys(_api_quality(spark, tables_dir))
 
 
 def negative_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative quantity and unit price cells, per input and column."""
     return Q.negative_values(_api_quality(spark, tables_dir))
 
 
 def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refresh gate's violations in check order."""
     return Q.validate_inputs(_api_quality(spark, tables_dir))
 
 
 def check_one_to_one(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids that occur more than once in an input, with their row counts."""
     return Q.check_one_to_one(_api_quality(spark, tables_dir))
 
 
 def route_exceptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input rows to quarantine, with their reasons."""
     return Q.route_exceptions(_api_quality(spark, tables_dir))
 
 
@@ -309,6 +327,7 @@ def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def notebook_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality report per input of the XML-catalog job, without stopping it."""
     i = IN.xml_inputs(spark, tables_dir)
     return Q.quality_report(i.quality_inputs(catalog_ref=F.col("archive_id").cast("string")))
 
@@ -316,14 +335,17 @@ def notebook_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products, stock and value per source coverage and catalog alignment."""
     return SUM.coverage_summary(reconciled(spark, tables_dir, sort=False))
 
 
 def availability_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products and value per availability status and review priority."""
     return SUM.availability_summary(reconciled(spark, tables_dir, sort=False))
 
 
 def review_queue_by_supplier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review workload per supplier and review priority."""
     return SUM.review_queue_by_supplier(reconciled(spark, tables_dir, sort=False))
 
 

@@ -33,30 +33,37 @@ def scan_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_multiselect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One selected flag per offered option of each multi-select question and submission."""
     return SV.encode_multiselect(_subs(spark, tables_dir))
 
 
 def challenge_blockers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each selected challenge with the distinct blockers or severity items listed for it."""
     return SV.challenge_blockers(_subs(spark, tables_dir))
 
 
 def area_criticalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Criticality text and contact per affected area of each submission."""
     return SV.area_criticalities(_subs(spark, tables_dir))
 
 
 def company_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile text per submission to ground the generated feedback."""
     return SV.company_profile(_subs(spark, tables_dir))
 
 
 def redact_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishable survey answers without names, contacts, free text or identifiers."""
     return SV.redact_submissions(_subs(spark, tables_dir))
 
 
 def late_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submission copies received more than an hour after they were submitted."""
     return SV.late_submissions(_subs(spark, tables_dir))
 
 
 def check_score_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions whose supplied scores fall outside the documented scales."""
     return SV.check_score_ranges(_subs(spark, tables_dir))
 
 
@@ -65,10 +72,12 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_strategic_tension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strategic tension score per submission: supplied, else computed from the rules."""
     return SV.score_strategic_tension(_scores(spark, tables_dir))
 
 
 def score_epistemic_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Epistemic maturity score per submission: supplied, else computed from the rules."""
     return SV.score_epistemic_maturity(_scores(spark, tables_dir))
 
 
@@ -79,6 +88,7 @@ def _bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assign_feedback_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixed feedback texts and the Score_2 band text per submission."""
     return _bands(spark, tables_dir)
 
 
@@ -89,20 +99,24 @@ def select_reflections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_reflections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored reflections flagged against the output contract."""
     return FB.check_reflections(read_table(spark, tables_dir, "reflections"), _bands(spark, tables_dir))
 
 
 def render_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """System and user messages for the language model, per submission."""
     return FB.render_prompts(_subs(spark, tables_dir), _bands(spark, tables_dir))
 
 
 def compose_emails(spark: SparkSession, tables_dir: str, bcc: str = FB.DEFAULT_BCC) -> DataFrame:
+    """The HTML feedback email of each submission with a usable stored reflection."""
     subs = _subs(spark, tables_dir)
     selected = FB.select_reflections(read_table(spark, tables_dir, "reflections"), subs)
     return FB.compose_emails(subs, selected, _bands(spark, tables_dir), bcc)
 
 
 def outbox_path(spark: SparkSession, tables_dir: str) -> str:
+    """The outbox folder of one input dataset under the shared work folder."""
     return f"{work_dir(spark)}/outbox/{dataset_key(tables_dir)}"
 
 
