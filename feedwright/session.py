@@ -47,22 +47,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for published outputs and job state.
 
-    Read from ``spark.checkpoint.dir``. A local-mode session without it gets
-    a new temporary folder, which is also registered as its checkpoint
-    folder; a cluster session without it is a configuration error.
+    Read from ``spark.checkpoint.dir`` (or the folder registered with
+    ``setCheckpointDir``). A local-mode session without either gets a new
+    temporary folder, registered as its checkpoint folder so later calls
+    find it; a cluster session without one is a configuration error.
     """
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        configured = current
     if configured:
         return configured.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        # setCheckpointDir registers a unique subfolder; its parent is ours
+        return registered.rstrip("/").rsplit("/", 1)[0]
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="feedwright-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
