@@ -3,8 +3,10 @@
 The delivery log is read as a stream. Each micro-batch first records its
 deliveries in a registry table (one folder per batch id, overwritten if the
 batch is replayed after a failure, so the registry holds every delivery
-exactly once), then recomputes the current delivery per path from the whole
-registry and republishes the reconciliation to a new folder. Because the
+exactly once). If that changes the current delivery of some path, or the
+last attempt did not succeed, it recomputes the current delivery per path
+from the whole registry and republishes the reconciliation to a new folder;
+otherwise it records a skipped run. Because the
 current version is the latest file time, not the latest arrival, a late
 delivery of an older version never replaces a newer one. A failed batch
 records a failed run and leaves the last good output in place; the next
@@ -18,6 +20,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.operators.conform import conform_source_a, conform_source_b
@@ -26,7 +29,11 @@ from feedwright.plans.inventory_jobs import publish_reconciliation
 from feedwright.plans.refresh import run_log_path
 from feedwright.session import new_run_id, path_exists
 from feedwright.sinks import run_log as RL
-from feedwright.sources.deliveries import current_deliveries, rows_of_current_deliveries
+from feedwright.sources.deliveries import (
+    current_deliveries,
+    current_delivery_ids,
+    rows_of_current_deliveries,
+)
 
 
 @dataclass(frozen=True)
@@ -48,6 +55,19 @@ class RefreshStreamPaths:
         return run_log_path(self.root)
 
 
+def _versions_changed(before: DataFrame, after: DataFrame) -> bool:
+    """Whether the current delivery of some path differs (two small
+    set-difference probes over one row per path)."""
+    return (after.exceptAll(before).limit(1).count() > 0
+            or before.exceptAll(after).limit(1).count() > 0)
+
+
+def _last_attempt_succeeded(spark: SparkSession, log: str) -> bool:
+    runs = RL.read_runs(spark, log).where(F.col("status") != RL.SKIPPED)
+    last = runs.agg(F.max_by("status", F.struct("finished_at", "run_id")).alias("s")).collect()
+    return bool(last) and last[0]["s"] == RL.SUCCESS
+
+
 def _refresh_batch(spark: SparkSession, paths: RefreshStreamPaths, feed_a_rows: DataFrame,
                    feed_b_rows: DataFrame, catalog: DataFrame):
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -55,8 +75,16 @@ def _refresh_batch(spark: SparkSession, paths: RefreshStreamPaths, feed_a_rows:
             f"{paths.registry}/batch={batch_id}")
         started = dt.datetime.now(dt.timezone.utc)
         run_id = int(started.timestamp() * 1_000_000)
+        listed = spark.read.parquet(paths.registry)
+        registry = listed.drop("batch")
+        # the registry without this batch's folder is the state before it,
+        # also when the batch is replayed after a failure
+        before = current_delivery_ids(listed.where(F.col("batch") != batch_id).drop("batch"))
+        if (not _versions_changed(before, current_delivery_ids(registry))
+                and _last_attempt_succeeded(spark, paths.run_log)):
+            RL.record_run(spark, paths.run_log, run_id, started, False, RL.SKIPPED, None, None, None)
+            return
         try:
-            registry = spark.read.parquet(paths.registry).drop("batch")
             current = current_deliveries(registry)
             a = conform_source_a(rows_of_current_deliveries(feed_a_rows, current))
             b = conform_source_b(rows_of_current_deliveries(feed_b_rows, current).drop("trailing"))

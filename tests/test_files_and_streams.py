@@ -134,3 +134,51 @@ def test_scans_decode_each_file_with_its_detected_encoding(spark, scratch):
                                                          r["supplier"], r["unit_price"]))
     want = [(i + 1, r[0], r[1], r[2], r[3]) for i, r in enumerate(rows)]
     assert {k: sorted(v) for k, v in by_file.items()} == {i: want for i in range(4)}
+
+
+def test_streaming_refresh_skips_batches_that_change_no_version(spark, scratch):
+    import datetime as dt
+
+    from feedwright.operators.conform import conform_catalog, conform_source_a, conform_source_b
+    from feedwright.operators.reconcile import reconcile_inventory
+    from feedwright.plans.refresh import run_log_path
+    from feedwright.sinks import run_log as RL
+    from feedwright.sources.deliveries import current_deliveries, rows_of_current_deliveries
+    from feedwright.streaming import refresh_stream as RS
+
+    t = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    dschema = "delivery_id long, source string, path string, modified_at timestamp, landed_at timestamp"
+    batches = [
+        [(1, "supplier_a", "a.csv", t, t), (2, "supplier_b", "b.txt", t, t)],
+        [(3, "supplier_a", "a.csv", t - dt.timedelta(days=1), t + dt.timedelta(hours=2))],   # late, older
+        [(4, "supplier_b", "b.txt", t + dt.timedelta(hours=3), t + dt.timedelta(hours=3))],  # newer
+    ]
+    a_cols = ("delivery_id long, line_no long, product_id string, description string, supplier string, "
+              "list_price string, ean string, unit_price string, qty string, vat_rate string, sku string")
+    b_cols = ("delivery_id long, line_no long, aic string, ean string, product_id string, supplier string, "
+              "description string, qty string, unit_price string, vat_rate string, list_price string, "
+              "sku string, feed_flag string, trailing string")
+    a_rows = spark.createDataFrame([(d, 1, "1", "x", "S", "1,0", "e", f"{d},00", "4", "22", "A") for d in (1, 3)], a_cols)
+    b_rows = spark.createDataFrame([(d, 1, "AIC", "e", "000000001", "S", "x", str(d), "2.5", "22", "1", "B", "Y", "")
+                                    for d in (2, 4)], b_cols)
+    catalog = conform_catalog(spark.createDataFrame(
+        [], "url string, position int, product_id string, aic string, ean string, description string, "
+            "supplier string, catalog_qty string, catalog_unit_price string"))
+    root, landing = f"{scratch}/refresh", f"{scratch}/landing"
+    schema = None
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, dschema)
+        schema = df.schema
+        df.coalesce(1).write.parquet(f"{landing}/p{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+        RS.refresh_on_arrival(spark, stream, a_rows, b_rows, catalog, root).awaitTermination()
+    statuses = [r["status"] for r in RL.read_runs(spark, run_log_path(root)).orderBy("finished_at").collect()]
+    assert statuses == ["success", "skipped", "success"]
+    all_deliveries = spark.createDataFrame([r for b in batches for r in b], dschema)
+    current = current_deliveries(all_deliveries)
+    want = reconcile_inventory(conform_source_a(rows_of_current_deliveries(a_rows, current)),
+                               conform_source_b(rows_of_current_deliveries(b_rows, current).drop("trailing")),
+                               catalog)
+    got = RS.published_inventory(spark, root, want.schema)
+    assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+    assert got.first()["sellable_qty"] == 4        # A's current quantity 4, B's newer version 4
