@@ -67,7 +67,7 @@ def _starts_with_any(text: Column, words: tuple[str, ...]) -> Column:
 
 
 def check_reflections(reflections: DataFrame, feedback: DataFrame) -> DataFrame:
-    """Flag reflections that breach the output contract.
+    """Flag reflections that break the rules a reflection must follow.
 
     paragraphs: blocks separated by blank lines, white-space-only blocks
     ignored; greeting/closing: the first/last paragraph opens with a

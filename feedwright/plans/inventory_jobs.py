@@ -162,7 +162,7 @@ def catalog_from_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract fields that no record of an accepted response carries."""
+    """Required catalog fields that no record of an accepted response carries."""
     return API.missing_fields(_payloads(spark, tables_dir))
 
 

@@ -99,7 +99,7 @@ def select_reflections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_reflections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored reflections flagged against the output contract."""
+    """Stored reflections flagged against the rules a reflection must follow."""
     return FB.check_reflections(read_table(spark, tables_dir, "reflections"), _bands(spark, tables_dir))
 
 

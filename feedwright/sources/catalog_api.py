@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 # The fetch helpers run on executors; ship this module by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The seven fields of the catalog contract, in record order.
+# The seven fields every catalog record is expected to carry, in record order.
 CATALOG_FIELDS: tuple[str, ...] = (
     "product_id", "aic", "ean", "description", "supplier", "catalog_qty", "catalog_unit_price",
 )
@@ -119,7 +119,7 @@ def json_scalar_text(value: Column) -> Column:
 def catalog_from_records(current: DataFrame) -> DataFrame:
     """One row per record of each current response, fields as text.
 
-    Columns: url, position (0-based), then the seven contract fields; other
+    Columns: url, position (0-based), then the seven catalog fields; other
     keys are dropped. Three projections: each field's value is looked up in
     the record once, then its text, type and number once, then combined.
     """
@@ -145,7 +145,7 @@ def _has_key(name: str):
 
 
 def missing_fields(payloads: DataFrame) -> DataFrame:
-    """Per accepted response, the contract fields that no record carries as a
+    """Per accepted response, the required catalog fields that no record carries as a
     key, sorted. A key holding JSON null is present; an empty list misses all."""
     accepted = accepted_payloads(payloads)
     checks = []
