@@ -440,3 +440,159 @@ SELECT path, true AS "exists", CAST(octet_length(content) AS BIGINT) AS size,
        sha256(content) AS sha256
 FROM catalog_archives
 """
+
+
+def _sql_text_rules():
+    """SQL fragments of the text and number rules, for the reference SQL."""
+    from feedwright.functions import NULL_WORDS, NUMBER_PATTERN, WHITESPACE
+    ws = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+    words = ", ".join("'" + w.replace("'", "''") + "'" for w in NULL_WORDS)
+    pattern = NUMBER_PATTERN[1:-1]
+
+    def nw(c):
+        return f"(CASE WHEN {c} IN ({words}) THEN NULL ELSE {c} END)"
+
+    def clean(c):
+        return f"NULLIF(NULLIF(trim({c}, {ws}), ''), 'nan')"
+
+    def key(c):
+        k = f"NULLIF(trim(regexp_replace({c}, '\\.0(\\n?)$', '\\1'), {ws}), '')"
+        return (f"(CASE WHEN {k} IS NULL THEN NULL WHEN length({k}) >= 9 THEN {k} "
+                f"WHEN {k}[1] IN ('-', '+') THEN {k}[1] || repeat('0', 9 - length({k})) || {k}[2:] "
+                f"ELSE repeat('0', 9 - length({k})) || {k} END)")
+
+    def number(c):
+        s = f"trim({c}, {ws})"
+        v = f"TRY_CAST({s} AS DOUBLE)"
+        return (f"(CASE WHEN regexp_full_match({s}, '{pattern}') AND isfinite({v}) THEN {v} END)")
+
+    def qty(c):
+        return f"coalesce(CAST(trunc({number(c)}) AS BIGINT), 0)"
+
+    def json_text(j):
+        return (f"(CASE json_type({j}) WHEN 'VARCHAR' THEN json_extract_string({j}, '$') "
+                f"WHEN 'NULL' THEN NULL "
+                f"WHEN 'DOUBLE' THEN (CASE WHEN CAST({j} AS DOUBLE) = floor(CAST({j} AS DOUBLE)) "
+                f"AND abs(CAST({j} AS DOUBLE)) < 1e15 THEN CAST(CAST(CAST({j} AS DOUBLE) AS BIGINT) AS VARCHAR) "
+                f"ELSE CAST(CAST({j} AS DOUBLE) AS VARCHAR) END) "
+                f"ELSE CAST({j} AS VARCHAR) END)")
+    return nw, clean, key, number, qty, json_text
+
+
+def _reconcile_inventory_sql() -> str:
+    nw, clean, key, number, qty, json_text = _sql_text_rules()
+    fields = ["product_id", "aic", "ean", "description", "supplier", "catalog_qty", "catalog_unit_price"]
+    rec_fields = ", ".join(f"{json_text(f'json_extract(rec, {chr(39)}$.{f}{chr(39)})')} AS {f}" for f in fields)
+    return f"""
+WITH cur AS (
+  SELECT arg_max(delivery_id, (modified_at, delivery_id)) AS delivery_id
+  FROM (SELECT DISTINCT delivery_id, source, path, modified_at FROM feed_deliveries) GROUP BY source, path),
+a AS (
+  SELECT {key(nw('product_id'))} AS product_id, {number("translate(" + nw('unit_price') + ", ',', '.')")} AS unit_price,
+         {qty(nw('qty'))} AS qty
+  FROM feed_a_rows WHERE delivery_id IN (SELECT delivery_id FROM cur)),
+b AS (
+  SELECT {key(nw('product_id'))} AS product_id, {nw('aic')} AS aic,
+         coalesce({clean(nw('ean'))}, 'UNKNOWN') AS ean, {nw('sku')} AS sku,
+         {clean(nw('description'))} AS description, {clean(nw('supplier'))} AS supplier,
+         {number(nw('unit_price'))} AS unit_price, {qty(nw('qty'))} AS qty
+  FROM feed_b_rows WHERE delivery_id IN (SELECT delivery_id FROM cur)),
+parsed AS (
+  SELECT url, payload_id, requested_at,
+         CASE WHEN http_status = 200 AND json_valid(body) THEN
+           CASE WHEN json_type(body) = 'ARRAY' THEN CAST(body AS JSON)
+                WHEN json_type(body) = 'OBJECT' AND json_type(json_extract(body, '$.products')) = 'ARRAY'
+                THEN json_extract(body, '$.products') END END AS products
+  FROM catalog_payloads),
+current_payload AS (
+  SELECT url, arg_max(products, (requested_at, payload_id)) AS products
+  FROM parsed WHERE products IS NOT NULL GROUP BY url),
+records AS (
+  SELECT url, unnest(CAST(json_extract(products, '$[*]') AS JSON[])) AS rec FROM current_payload),
+rec_text AS (SELECT {rec_fields} FROM records),
+c AS (
+  SELECT {key('product_id')} AS product_id, aic, {clean('ean')} AS ean, {clean('description')} AS description,
+         {clean('supplier')} AS supplier, {qty('catalog_qty')} AS catalog_qty,
+         {number('catalog_unit_price')} AS catalog_unit_price
+  FROM rec_text),
+stacked AS (
+  SELECT product_id, 'a' AS src, qty, unit_price AS price FROM a
+  UNION ALL SELECT product_id, 'b', qty, unit_price FROM b
+  UNION ALL SELECT product_id, 'c', catalog_qty, catalog_unit_price FROM c),
+bad AS (
+  SELECT product_id FROM stacked WHERE product_id IS NOT NULL GROUP BY product_id
+  HAVING count(*) FILTER (WHERE src = 'a') > 1 OR count(*) FILTER (WHERE src = 'b') > 1
+      OR count(*) FILTER (WHERE src = 'c') > 1 OR bool_or(coalesce(qty < 0, false) OR coalesce(price < 0, false))),
+ca AS (SELECT * FROM a WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM bad)),
+cb AS (SELECT * FROM b WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM bad)),
+cc AS (SELECT * FROM c WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM bad)),
+view AS (
+  SELECT cb.product_id, cb.aic, cb.ean, cb.sku, cb.description, cb.supplier,
+         greatest(cb.unit_price, ca.unit_price) AS selected_unit_price,
+         least(cb.qty, ca.qty) AS sellable_qty,
+         CASE WHEN cb.unit_price >= ca.unit_price THEN 'Source B' ELSE 'Source A' END AS selected_price_source,
+         CASE WHEN cb.qty <= ca.qty THEN 'Source B' ELSE 'Source A' END AS stock_constraint_source,
+         round_even((cb.unit_price - ca.unit_price) * 100, 0) / 100 + 0.0 AS price_gap,
+         CASE WHEN cb.unit_price IS NOT NULL AND ca.unit_price IS NOT NULL
+                   AND least(cb.unit_price, ca.unit_price) > 0
+              THEN round_even(abs(round_even((cb.unit_price - ca.unit_price) * 100, 0) / 100)
+                              / least(cb.unit_price, ca.unit_price) * 10000, 0) / 10000 + 0.0 END AS price_gap_pct,
+         cb.qty - ca.qty AS stock_gap
+  FROM cb JOIN ca ON cb.product_id = ca.product_id),
+aligned AS (
+  SELECT coalesce(v.product_id, cc.product_id) AS product_id,
+         coalesce(v.aic, cc.aic) AS aic, coalesce(v.ean, cc.ean) AS ean,
+         coalesce(v.sku, 'CATALOG_ONLY') AS sku,
+         coalesce(v.description, cc.description) AS description, coalesce(v.supplier, cc.supplier) AS supplier,
+         coalesce(v.selected_unit_price, cc.catalog_unit_price) AS selected_unit_price,
+         CAST(coalesce(v.sellable_qty, cc.catalog_qty, 0) AS BIGINT) AS sellable_qty,
+         CASE WHEN v.product_id IS NOT NULL AND cc.product_id IS NOT NULL THEN 'supplier_and_catalog'
+              WHEN v.product_id IS NOT NULL THEN 'supplier_only' ELSE 'catalog_only' END AS source_coverage,
+         v.selected_price_source, v.stock_constraint_source, v.price_gap, v.price_gap_pct,
+         CAST(v.stock_gap AS BIGINT) AS stock_gap
+  FROM view v FULL OUTER JOIN cc ON v.product_id = cc.product_id),
+labelled AS (
+  SELECT *,
+         CASE WHEN sellable_qty = 0 THEN 'out_of_stock' WHEN sellable_qty BETWEEN 1 AND 5 THEN 'low_stock'
+              WHEN sellable_qty > 5 THEN 'in_stock' ELSE 'unknown' END AS availability_status,
+         CASE source_coverage WHEN 'supplier_and_catalog' THEN 'matched'
+              WHEN 'supplier_only' THEN 'missing_from_catalog' ELSE 'missing_from_supplier_feeds' END
+              AS catalog_alignment_status,
+         round_even(selected_unit_price * sellable_qty * 100, 0) / 100 + 0.0 AS sellable_inventory_value,
+         coalesce(price_gap_pct, 0) > 0.05 AS price_gap_flag,
+         abs(coalesce(stock_gap, 0)) > 5 AS stock_gap_flag,
+         source_coverage <> 'supplier_and_catalog' AS catalog_gap_flag
+  FROM aligned)
+SELECT product_id, aic, ean, sku, description, supplier, selected_unit_price, sellable_qty, source_coverage,
+       selected_price_source, stock_constraint_source, price_gap, price_gap_pct, stock_gap,
+       availability_status, catalog_alignment_status, sellable_inventory_value, price_gap_flag,
+       stock_gap_flag, catalog_gap_flag,
+       CASE WHEN catalog_gap_flag THEN 'catalog_mapping' WHEN availability_status = 'out_of_stock'
+            THEN 'stock_replenishment' WHEN price_gap_flag OR stock_gap_flag THEN 'commercial_review'
+            ELSE 'no_action' END AS review_priority
+FROM labelled
+"""
+
+
+# The reconciled inventory as one DuckDB statement over the input tables.
+RECONCILE_INVENTORY_SQL = _reconcile_inventory_sql()
+
+# Summaries of the reconciled inventory, over the statement above.
+COVERAGE_SUMMARY_SQL = f"""
+SELECT source_coverage, catalog_alignment_status, CAST(count(*) AS BIGINT) AS products,
+       CAST(coalesce(sum(sellable_qty), 0) AS BIGINT) AS sellable_qty,
+       CAST(coalesce(sum(CAST(sellable_inventory_value AS DECIMAL(28,2))), 0) AS DOUBLE) AS inventory_value
+FROM ({RECONCILE_INVENTORY_SQL}) GROUP BY source_coverage, catalog_alignment_status
+"""
+
+AVAILABILITY_SUMMARY_SQL = f"""
+SELECT availability_status, review_priority, CAST(count(*) AS BIGINT) AS products,
+       CAST(coalesce(sum(CAST(sellable_inventory_value AS DECIMAL(28,2))), 0) AS DOUBLE) AS inventory_value
+FROM ({RECONCILE_INVENTORY_SQL}) GROUP BY availability_status, review_priority
+"""
+
+REVIEW_QUEUE_BY_SUPPLIER_SQL = f"""
+SELECT supplier, review_priority, CAST(count(*) AS BIGINT) AS products,
+       CAST(coalesce(sum(CAST(sellable_inventory_value AS DECIMAL(28,2))), 0) AS DOUBLE) AS inventory_value
+FROM ({RECONCILE_INVENTORY_SQL}) GROUP BY supplier, review_priority
+"""

@@ -16,6 +16,10 @@ from feedwright.plans import refresh as REF
 from feedwright.plans import survey_jobs as SRV
 
 CASES = [
+    (INV.reconciled, INV.RECONCILE_INVENTORY_SQL),
+    (INV.coverage_summary, INV.COVERAGE_SUMMARY_SQL),
+    (INV.availability_summary, INV.AVAILABILITY_SUMMARY_SQL),
+    (INV.review_queue_by_supplier, INV.REVIEW_QUEUE_BY_SUPPLIER_SQL),
     (INV.current_deliveries, INV.CURRENT_DELIVERIES_SQL),
     (INV.late_deliveries, INV.LATE_DELIVERIES_SQL),
     (INV.to_quantities, INV.TO_QUANTITIES_SQL),
