@@ -479,23 +479,30 @@ def _sql_text_rules():
     return nw, clean, key, number, qty, json_text
 
 
-def _reconcile_inventory_sql() -> str:
+def _input_ctes() -> str:
+    """WITH-clause entries for the conformed current inputs: cur, a, b, parsed,
+    current_payload, records, rec_text, c."""
     nw, clean, key, number, qty, json_text = _sql_text_rules()
     fields = ["product_id", "aic", "ean", "description", "supplier", "catalog_qty", "catalog_unit_price"]
     rec_fields = ", ".join(f"{json_text(f'json_extract(rec, {chr(39)}$.{f}{chr(39)})')} AS {f}" for f in fields)
     return f"""
-WITH cur AS (
+cur AS (
   SELECT arg_max(delivery_id, (modified_at, delivery_id)) AS delivery_id
   FROM (SELECT DISTINCT delivery_id, source, path, modified_at FROM feed_deliveries) GROUP BY source, path),
 a AS (
-  SELECT {key(nw('product_id'))} AS product_id, {number("translate(" + nw('unit_price') + ", ',', '.')")} AS unit_price,
-         {qty(nw('qty'))} AS qty
+  SELECT delivery_id, line_no, {key(nw('product_id'))} AS product_id,
+         {clean(nw('description'))} AS description, {clean(nw('supplier'))} AS supplier,
+         {number("translate(" + nw('list_price') + ", ',', '.')")} AS list_price,
+         coalesce({clean(nw('ean'))}, 'UNKNOWN') AS ean,
+         {number("translate(" + nw('unit_price') + ", ',', '.')")} AS unit_price,
+         {qty(nw('qty'))} AS qty, {number(nw('vat_rate'))} AS vat_rate, {nw('sku')} AS sku
   FROM feed_a_rows WHERE delivery_id IN (SELECT delivery_id FROM cur)),
 b AS (
-  SELECT {key(nw('product_id'))} AS product_id, {nw('aic')} AS aic,
-         coalesce({clean(nw('ean'))}, 'UNKNOWN') AS ean, {nw('sku')} AS sku,
-         {clean(nw('description'))} AS description, {clean(nw('supplier'))} AS supplier,
-         {number(nw('unit_price'))} AS unit_price, {qty(nw('qty'))} AS qty
+  SELECT delivery_id, line_no, {nw('aic')} AS aic, coalesce({clean(nw('ean'))}, 'UNKNOWN') AS ean,
+         {key(nw('product_id'))} AS product_id, {clean(nw('supplier'))} AS supplier,
+         {clean(nw('description'))} AS description, {qty(nw('qty'))} AS qty,
+         {number(nw('unit_price'))} AS unit_price, {number(nw('vat_rate'))} AS vat_rate,
+         {number(nw('list_price'))} AS list_price, {nw('sku')} AS sku, {nw('feed_flag')} AS feed_flag
   FROM feed_b_rows WHERE delivery_id IN (SELECT delivery_id FROM cur)),
 parsed AS (
   SELECT url, payload_id, requested_at,
@@ -505,28 +512,42 @@ parsed AS (
                 THEN json_extract(body, '$.products') END END AS products
   FROM catalog_payloads),
 current_payload AS (
-  SELECT url, arg_max(products, (requested_at, payload_id)) AS products
+  SELECT url, arg_max(payload_id, (requested_at, payload_id)) AS payload_id,
+         arg_max(requested_at, (requested_at, payload_id)) AS requested_at,
+         arg_max(products, (requested_at, payload_id)) AS products
   FROM parsed WHERE products IS NOT NULL GROUP BY url),
 records AS (
-  SELECT url, unnest(CAST(json_extract(products, '$[*]') AS JSON[])) AS rec FROM current_payload),
-rec_text AS (SELECT {rec_fields} FROM records),
+  SELECT url, unnest(l) AS rec, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS position
+  FROM (SELECT url, CAST(json_extract(products, '$[*]') AS JSON[]) AS l FROM current_payload)),
+rec_text AS (SELECT url, position, {rec_fields} FROM records),
 c AS (
-  SELECT {key('product_id')} AS product_id, aic, {clean('ean')} AS ean, {clean('description')} AS description,
-         {clean('supplier')} AS supplier, {qty('catalog_qty')} AS catalog_qty,
-         {number('catalog_unit_price')} AS catalog_unit_price
-  FROM rec_text),
-stacked AS (
-  SELECT product_id, 'a' AS src, qty, unit_price AS price FROM a
-  UNION ALL SELECT product_id, 'b', qty, unit_price FROM b
-  UNION ALL SELECT product_id, 'c', catalog_qty, catalog_unit_price FROM c),
+  SELECT url, position, {key('product_id')} AS product_id, aic, {clean('ean')} AS ean,
+         {clean('description')} AS description, {clean('supplier')} AS supplier,
+         {qty('catalog_qty')} AS catalog_qty, {number('catalog_unit_price')} AS catalog_unit_price
+  FROM rec_text)"""
+
+
+def _clean_key_ctes(sources: tuple[str, ...]) -> str:
+    """stacked, bad (quarantined keys over ``sources``), and ca/cb/cc: the
+    clean rows of each input."""
+    cols = {"a": ("qty", "unit_price"), "b": ("qty", "unit_price"), "c": ("catalog_qty", "catalog_unit_price")}
+    stacked = "\n  UNION ALL ".join(
+        f"SELECT product_id, '{t}' AS src, {cols[t][0]} AS qty, {cols[t][1]} AS price FROM {t}" for t in sources)
+    repeats = " OR ".join(f"count(*) FILTER (WHERE src = '{t}') > 1" for t in sources)
+    clean = ",\n".join(
+        f"c{t} AS (SELECT * FROM {t} WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM bad))"
+        for t in ("a", "b", "c"))
+    return f"""stacked AS (
+  {stacked}),
 bad AS (
   SELECT product_id FROM stacked WHERE product_id IS NOT NULL GROUP BY product_id
-  HAVING count(*) FILTER (WHERE src = 'a') > 1 OR count(*) FILTER (WHERE src = 'b') > 1
-      OR count(*) FILTER (WHERE src = 'c') > 1 OR bool_or(coalesce(qty < 0, false) OR coalesce(price < 0, false))),
-ca AS (SELECT * FROM a WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM bad)),
-cb AS (SELECT * FROM b WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM bad)),
-cc AS (SELECT * FROM c WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM bad)),
-view AS (
+  HAVING {repeats} OR bool_or(coalesce(qty < 0, false) OR coalesce(price < 0, false))),
+{clean}"""
+
+
+def _view_cte() -> str:
+    """The supplier view over the clean rows ca and cb."""
+    return """view AS (
   SELECT cb.product_id, cb.aic, cb.ean, cb.sku, cb.description, cb.supplier,
          greatest(cb.unit_price, ca.unit_price) AS selected_unit_price,
          least(cb.qty, ca.qty) AS sellable_qty,
@@ -538,8 +559,12 @@ view AS (
               THEN round_even(abs(round_even((cb.unit_price - ca.unit_price) * 100, 0) / 100)
                               / least(cb.unit_price, ca.unit_price) * 10000, 0) / 10000 + 0.0 END AS price_gap_pct,
          cb.qty - ca.qty AS stock_gap
-  FROM cb JOIN ca ON cb.product_id = ca.product_id),
-aligned AS (
+  FROM cb JOIN ca ON cb.product_id = ca.product_id)"""
+
+
+def _aligned_cte() -> str:
+    """The supplier view fully matched with the clean catalog rows cc."""
+    return """aligned AS (
   SELECT coalesce(v.product_id, cc.product_id) AS product_id,
          coalesce(v.aic, cc.aic) AS aic, coalesce(v.ean, cc.ean) AS ean,
          coalesce(v.sku, 'CATALOG_ONLY') AS sku,
@@ -550,7 +575,15 @@ aligned AS (
               WHEN v.product_id IS NOT NULL THEN 'supplier_only' ELSE 'catalog_only' END AS source_coverage,
          v.selected_price_source, v.stock_constraint_source, v.price_gap, v.price_gap_pct,
          CAST(v.stock_gap AS BIGINT) AS stock_gap
-  FROM view v FULL OUTER JOIN cc ON v.product_id = cc.product_id),
+  FROM view v FULL OUTER JOIN cc ON v.product_id = cc.product_id)"""
+
+
+def _reconcile_inventory_sql() -> str:
+    return f"""
+WITH {_input_ctes()},
+{_clean_key_ctes(("a", "b", "c"))},
+{_view_cte()},
+{_aligned_cte()},
 labelled AS (
   SELECT *,
          CASE WHEN sellable_qty = 0 THEN 'out_of_stock' WHEN sellable_qty BETWEEN 1 AND 5 THEN 'low_stock'
@@ -596,3 +629,123 @@ SELECT supplier, review_priority, CAST(count(*) AS BIGINT) AS products,
        CAST(coalesce(sum(CAST(sellable_inventory_value AS DECIMAL(28,2))), 0) AS DOUBLE) AS inventory_value
 FROM ({RECONCILE_INVENTORY_SQL}) GROUP BY supplier, review_priority
 """
+
+
+def _with_inputs(body: str) -> str:
+    return f"WITH {_input_ctes()}\n{body}"
+
+
+def _rule_sql(fn: str, arg: str) -> str:
+    nw, clean, key, number, qty, _ = _sql_text_rules()
+    rules = {"nw": nw, "clean": clean, "key": key, "number": number, "qty": qty}
+    return rules[fn](arg)
+
+
+def _census_sql() -> str:
+    from feedwright.functions import NULL_WORDS
+    words = ", ".join("'" + w.replace("'", "''") + "'" for w in NULL_WORDS)
+    a_cols = "product_id, description, supplier, list_price, ean, unit_price, qty, vat_rate, sku"
+    b_cols = ("aic, ean, product_id, supplier, description, qty, unit_price, vat_rate, list_price, sku, "
+              "feed_flag, trailing")
+    parts = []
+    for source, table, cols in (("Source A", "feed_a_rows", a_cols), ("Source B", "feed_b_rows", b_cols)):
+        cols = ", ".join(f'"{c.strip()}"' for c in cols.split(","))
+        parts.append(f"""SELECT '{source}' AS source, col AS "column", val AS token, CAST(count(*) AS BIGINT) AS cells
+FROM (UNPIVOT (SELECT {cols} FROM {table}) ON {cols} INTO NAME col VALUE val)
+WHERE val IN ({words}) GROUP BY col, val""")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _per_source_sql(template: str) -> str:
+    """One SELECT per conformed input (a, b, c), stacked; the template uses
+    {t} for the table, {src} for the source name, {q} and {p} for its
+    quantity and unit price columns."""
+    specs = (("a", "Source A", "qty", "unit_price"), ("b", "Source B", "qty", "unit_price"),
+             ("c", "Catalog", "catalog_qty", "catalog_unit_price"))
+    return "\nUNION ALL\n".join(template.format(t=t, src=src, q=q, p=p) for t, src, q, p in specs)
+
+
+CONFORM_SOURCE_A_SQL = _with_inputs("SELECT * FROM a")
+CONFORM_SOURCE_B_SQL = _with_inputs("SELECT * FROM b")
+CONFORM_CATALOG_SQL = _with_inputs("SELECT * FROM c")
+CATALOG_FROM_RECORDS_SQL = _with_inputs("SELECT * FROM rec_text")
+
+NORMALIZE_PRODUCT_IDS_SQL = f"""
+SELECT raw, {_rule_sql("key", "raw")} AS product_id
+FROM (SELECT product_id AS raw FROM feed_a_rows UNION SELECT product_id FROM feed_b_rows)
+"""
+PARSE_DECIMALS_SQL = f"""
+SELECT raw, {_rule_sql("number", "translate(" + _rule_sql("nw", "raw") + ", ',', '.')")} AS value
+FROM (SELECT unit_price AS raw FROM feed_a_rows UNION SELECT list_price FROM feed_a_rows)
+"""
+TO_NUMBERS_SQL = f"""
+SELECT raw, {_rule_sql("number", _rule_sql("nw", "raw"))} AS value
+FROM (SELECT unit_price AS raw FROM feed_b_rows UNION SELECT list_price FROM feed_b_rows
+      UNION SELECT vat_rate FROM feed_b_rows)
+"""
+CLEAN_TEXTS_SQL = f"""
+SELECT raw, {_rule_sql("clean", "raw")} AS cleaned
+FROM (SELECT description AS raw FROM feed_a_rows UNION SELECT supplier FROM feed_a_rows
+      UNION SELECT ean FROM feed_a_rows UNION SELECT description FROM feed_b_rows
+      UNION SELECT supplier FROM feed_b_rows UNION SELECT ean FROM feed_b_rows)
+"""
+NULL_TOKEN_CENSUS_SQL = _census_sql()
+
+DUPLICATE_KEYS_SQL = _with_inputs(_per_source_sql(
+    "SELECT '{src}' AS source, CAST(count(*) - count(DISTINCT product_id) "
+    "- CASE WHEN count(*) > count(product_id) THEN 1 ELSE 0 END AS BIGINT) AS duplicate_product_ids FROM {t}"))
+NEGATIVE_VALUES_SQL = _with_inputs(_per_source_sql(
+    "SELECT '{src}' AS source, '{q}' AS \"column\", CAST(count(*) FILTER (WHERE {q} < 0) AS BIGINT) "
+    "AS negative_cells FROM {t} UNION ALL SELECT '{src}', '{p}', CAST(count(*) FILTER (WHERE {p} < 0) AS BIGINT) "
+    "FROM {t}"))
+CHECK_ONE_TO_ONE_SQL = _with_inputs(_per_source_sql(
+    "SELECT '{src}' AS source, product_id, CAST(count(*) AS BIGINT) AS rows FROM {t} "
+    "GROUP BY product_id HAVING count(*) > 1"))
+
+SUPPLIER_VIEW_SQL = f"""
+WITH {_input_ctes()},
+{_clean_key_ctes(("a", "b"))},
+{_view_cte()}
+SELECT * FROM view
+"""
+ALIGN_CATALOG_SQL = f"""
+WITH {_input_ctes()},
+{_clean_key_ctes(("a", "b", "c"))},
+{_view_cte()},
+{_aligned_cte()}
+SELECT product_id, aic, ean, sku, description, supplier, selected_unit_price, sellable_qty, source_coverage
+FROM aligned
+"""
+
+SOURCE_SNAPSHOT_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, source, path, modified_at FROM feed_deliveries),
+feeds AS (
+  SELECT source, path, arg_max(delivery_id, (modified_at, delivery_id)) AS version_id,
+         CAST(floor(epoch_us(arg_max(modified_at, (modified_at, delivery_id))) / 1000000) AS BIGINT) AS modified_utc
+  FROM d GROUP BY source, path),
+accepted AS (
+  SELECT url, payload_id, requested_at FROM catalog_payloads
+  WHERE http_status = 200 AND json_valid(body)
+    AND (json_type(body) = 'ARRAY'
+         OR (json_type(body) = 'OBJECT' AND json_type(json_extract(body, '$.products')) = 'ARRAY'))),
+cur AS (
+  SELECT url, arg_max(payload_id, (requested_at, payload_id)) AS version_id,
+         CAST(floor(epoch_us(max(requested_at)) / 1000000) AS BIGINT) AS modified_utc
+  FROM accepted GROUP BY url)
+SELECT * FROM feeds
+UNION ALL
+SELECT 'catalog_api', u.url, cur.version_id, cur.modified_utc
+FROM (SELECT DISTINCT url FROM catalog_payloads) u LEFT JOIN cur ON u.url = cur.url
+"""
+
+CHANGED_PATHS_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, source, path, modified_at, landed_at FROM feed_deliveries),
+t1 AS (SELECT source, path, arg_max(delivery_id, (modified_at, delivery_id)) AS before_delivery_id
+       FROM d WHERE landed_at <= TIMESTAMPTZ '2026-03-10 00:00:00+00' GROUP BY source, path),
+t2 AS (SELECT source, path, arg_max(delivery_id, (modified_at, delivery_id)) AS after_delivery_id
+       FROM d WHERE landed_at <= TIMESTAMPTZ '2026-03-20 00:00:00+00' GROUP BY source, path)
+SELECT coalesce(t1.source, t2.source) AS source, coalesce(t1.path, t2.path) AS path,
+       t1.before_delivery_id, t2.after_delivery_id
+FROM t1 FULL OUTER JOIN t2 ON t1.source = t2.source AND t1.path = t2.path
+WHERE t1.before_delivery_id IS DISTINCT FROM t2.after_delivery_id
+"""

@@ -16,6 +16,22 @@ from feedwright.plans import refresh as REF
 from feedwright.plans import survey_jobs as SRV
 
 CASES = [
+    (INV.conform_source_a, INV.CONFORM_SOURCE_A_SQL),
+    (INV.conform_source_b, INV.CONFORM_SOURCE_B_SQL),
+    (INV.conform_catalog, INV.CONFORM_CATALOG_SQL),
+    (INV.catalog_from_records, INV.CATALOG_FROM_RECORDS_SQL),
+    (INV.normalize_product_ids, INV.NORMALIZE_PRODUCT_IDS_SQL),
+    (INV.parse_decimals, INV.PARSE_DECIMALS_SQL),
+    (INV.to_numbers, INV.TO_NUMBERS_SQL),
+    (INV.clean_texts, INV.CLEAN_TEXTS_SQL),
+    (INV.null_token_census, INV.NULL_TOKEN_CENSUS_SQL),
+    (INV.duplicate_keys, INV.DUPLICATE_KEYS_SQL),
+    (INV.negative_values, INV.NEGATIVE_VALUES_SQL),
+    (INV.check_one_to_one, INV.CHECK_ONE_TO_ONE_SQL),
+    (INV.supplier_view, INV.SUPPLIER_VIEW_SQL),
+    (INV.align_catalog, INV.ALIGN_CATALOG_SQL),
+    (REF.source_snapshot_job, INV.SOURCE_SNAPSHOT_SQL),
+    (INV.changed_paths, INV.CHANGED_PATHS_SQL),
     (INV.reconciled, INV.RECONCILE_INVENTORY_SQL),
     (INV.coverage_summary, INV.COVERAGE_SUMMARY_SQL),
     (INV.availability_summary, INV.AVAILABILITY_SUMMARY_SQL),
