@@ -203,3 +203,90 @@ r AS (
   FROM first)
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+_FIRST_COPIES_CTE = """first AS (
+  SELECT * FROM survey_submissions
+  QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY received_at) = 1)"""
+
+_SCORES_CTES = _FIRST_COPIES_CTE + """,
+w AS (SELECT question, option, component, max(weight) AS weight FROM scoring_rules GROUP BY ALL),
+wanted(question, component) AS (VALUES ('challenges', 'Strat_objective'), ('blockers', 'Block_severity'),
+  ('challenge_blockers', 'Strat_tension'), ('areas', 'Functional_load'),
+  ('information_access', 'Info_access'), ('decision_basis', 'Decision_make'), ('tacit_experts', 'Know_transfer')),
+answers AS (
+  SELECT submission_id, 'challenges' AS question, unnest(challenges) AS option FROM first
+  UNION ALL SELECT submission_id, 'blockers', unnest(blockers) FROM first
+  UNION ALL SELECT submission_id, 'challenge_blockers', unnest(flatten(map_values(challenge_blockers))) FROM first
+  UNION ALL SELECT submission_id, 'areas', unnest(list_transform(areas, lambda x: x.area)) FROM first
+  UNION ALL SELECT submission_id, 'decision_basis', unnest(decision_basis) FROM first
+  UNION ALL SELECT submission_id, 'information_access', information_access FROM first
+  UNION ALL SELECT submission_id, 'tacit_experts', tacit_experts FROM first),
+weighted AS (
+  SELECT a.submission_id, w.component, CAST(w.weight AS DECIMAL(20,6)) AS weight
+  FROM answers a JOIN w ON a.question = w.question AND a.option = w.option
+  JOIN wanted ON wanted.question = w.question AND wanted.component = w.component),
+sums AS (
+  SELECT f.submission_id,
+         coalesce(sum(weight) FILTER (WHERE component = 'Strat_objective'), 0) AS so,
+         coalesce(sum(weight) FILTER (WHERE component = 'Block_severity'), 0) AS bs,
+         coalesce(sum(weight) FILTER (WHERE component = 'Strat_tension'), 0) AS st,
+         coalesce(sum(weight) FILTER (WHERE component = 'Functional_load'), 0) AS fl,
+         coalesce(sum(weight) FILTER (WHERE component = 'Info_access'), 0) AS ia,
+         coalesce(sum(weight) FILTER (WHERE component = 'Decision_make'), 0) AS dm,
+         coalesce(sum(weight) FILTER (WHERE component = 'Know_transfer'), 0) AS kt
+  FROM first f LEFT JOIN weighted x ON f.submission_id = x.submission_id GROUP BY f.submission_id),
+scores AS (
+  SELECT f.submission_id,
+         CASE WHEN f.Score_1 IS NOT NULL THEN f.Strat_objective ELSE CAST(so AS DOUBLE) END AS Strat_objective,
+         CASE WHEN f.Score_1 IS NOT NULL THEN f.Block_severity ELSE CAST(bs AS DOUBLE) END AS Block_severity,
+         CASE WHEN f.Score_1 IS NOT NULL THEN f.Strat_tension ELSE CAST(st AS DOUBLE) END AS Strat_tension,
+         CASE WHEN f.Score_1 IS NOT NULL THEN f.Functional_load ELSE CAST(fl AS DOUBLE) END AS Functional_load,
+         coalesce(f.Score_1, CAST(least(so + bs + st + fl, 60) AS DOUBLE)) AS Score_1,
+         CASE WHEN f.Score_1 IS NOT NULL THEN 'supplied' ELSE 'computed' END AS source_1,
+         CASE WHEN f.Score_2 IS NOT NULL THEN f.Info_access ELSE CAST(ia AS DOUBLE) END AS Info_access,
+         CASE WHEN f.Score_2 IS NOT NULL THEN f.Decision_make ELSE CAST(dm AS DOUBLE) END AS Decision_make,
+         CASE WHEN f.Score_2 IS NOT NULL THEN f.Know_transfer ELSE CAST(kt AS DOUBLE) END AS Know_transfer,
+         coalesce(f.Score_2, CAST(least(ia + dm + kt, 12) AS DOUBLE)) AS Score_2,
+         CASE WHEN f.Score_2 IS NOT NULL THEN 'supplied' ELSE 'computed' END AS source_2,
+         f.Feedback_title, f.Feedback_desc
+  FROM first f JOIN sums USING (submission_id))"""
+
+SCORE_STRATEGIC_TENSION_SQL = f"""
+WITH {_SCORES_CTES}
+SELECT submission_id, Strat_objective, Block_severity, Strat_tension, Functional_load, Score_1,
+       source_1 AS score_source FROM scores
+"""
+
+SCORE_EPISTEMIC_MATURITY_SQL = f"""
+WITH {_SCORES_CTES}
+SELECT submission_id, Info_access, Decision_make, Know_transfer, Score_2, source_2 AS score_source FROM scores
+"""
+
+ASSIGN_FEEDBACK_BANDS_SQL = f"""
+WITH {_SCORES_CTES},
+bands AS (SELECT DISTINCT ON (score_name, lo) * FROM feedback_bands),
+b1 AS (SELECT s.submission_id, arg_max(b.title, b.lo) AS title, arg_max(b.description, b.lo) AS description
+       FROM scores s JOIN bands b ON b.score_name = 'Score_1' AND b.lo <= s.Score_1 AND s.Score_1 < b.hi
+       GROUP BY s.submission_id),
+b2 AS (SELECT s.submission_id, arg_max(b.title, b.lo) AS title, arg_max(b.description, b.lo) AS description
+       FROM scores s JOIN bands b ON b.score_name = 'Score_2' AND b.lo <= s.Score_2 AND s.Score_2 < b.hi
+       GROUP BY s.submission_id)
+SELECT s.submission_id, s.Score_1, s.Score_2,
+       CASE WHEN s.Feedback_title IS NOT NULL THEN s.Feedback_title ELSE b1.title END AS Feedback_title,
+       CASE WHEN s.Feedback_title IS NOT NULL THEN s.Feedback_desc ELSE b1.description END AS Feedback_desc,
+       b2.title AS score_2_title, b2.description AS score_2_desc
+FROM scores s LEFT JOIN b1 USING (submission_id) LEFT JOIN b2 USING (submission_id)
+"""
+
+CHALLENGE_BLOCKERS_SQL = f"""
+WITH {_FIRST_COPIES_CTE},
+pairs AS (SELECT submission_id, unnest(map_keys(challenge_blockers)) AS challenge,
+                 unnest(map_values(challenge_blockers)) AS items FROM first)
+SELECT DISTINCT submission_id, challenge, unnest(items) AS item FROM pairs
+"""
+
+AREA_CRITICALITIES_SQL = f"""
+WITH {_FIRST_COPIES_CTE}
+SELECT submission_id, a.area, a.criticality, a.owner_name, a.owner_email
+FROM (SELECT submission_id, unnest(areas) AS a FROM first)
+"""

@@ -16,6 +16,11 @@ from feedwright.plans import refresh as REF
 from feedwright.plans import survey_jobs as SRV
 
 CASES = [
+    (SRV.score_strategic_tension, SRV.SCORE_STRATEGIC_TENSION_SQL),
+    (SRV.score_epistemic_maturity, SRV.SCORE_EPISTEMIC_MATURITY_SQL),
+    (SRV.assign_feedback_bands, SRV.ASSIGN_FEEDBACK_BANDS_SQL),
+    (SRV.challenge_blockers, SRV.CHALLENGE_BLOCKERS_SQL),
+    (SRV.area_criticalities, SRV.AREA_CRITICALITIES_SQL),
     (INV.conform_source_a, INV.CONFORM_SOURCE_A_SQL),
     (INV.conform_source_b, INV.CONFORM_SOURCE_B_SQL),
     (INV.conform_catalog, INV.CONFORM_CATALOG_SQL),
