@@ -749,3 +749,18 @@ SELECT coalesce(t1.source, t2.source) AS source, coalesce(t1.path, t2.path) AS p
 FROM t1 FULL OUTER JOIN t2 ON t1.source = t2.source AND t1.path = t2.path
 WHERE t1.before_delivery_id IS DISTINCT FROM t2.after_delivery_id
 """
+
+VALIDATE_INPUTS_SQL = _with_inputs(""", m AS (""" + _per_source_sql(
+    "SELECT '{src}' AS source, count(*) - count(DISTINCT product_id) "
+    "- CASE WHEN count(*) > count(product_id) THEN 1 ELSE 0 END AS dup, "
+    "count(*) FILTER (WHERE {q} < 0) AS nq, count(*) FILTER (WHERE {p} < 0) AS np, "
+    "count(*) - count(product_id) AS missing FROM {t}") + """),
+o(source, i) AS (VALUES ('Source A', 0), ('Source B', 1), ('Catalog', 2)),
+checks AS (
+  SELECT 1 + i AS check_order, source, 'duplicate_product_id' AS "check", dup AS violations FROM m JOIN o USING (source)
+  UNION ALL SELECT 4 + 2 * i, source, 'negative_quantity', nq FROM m JOIN o USING (source)
+  UNION ALL SELECT 5 + 2 * i, source, 'negative_unit_price', np FROM m JOIN o USING (source)
+  UNION ALL SELECT 10 + i, source, 'missing_product_id', missing FROM m JOIN o USING (source))
+SELECT CAST(check_order AS INTEGER) AS check_order, source, "check", CAST(violations AS BIGINT) AS violations
+FROM checks WHERE violations > 0
+""")

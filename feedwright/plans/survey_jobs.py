@@ -290,3 +290,82 @@ WITH {_FIRST_COPIES_CTE}
 SELECT submission_id, a.area, a.criticality, a.owner_name, a.owner_email
 FROM (SELECT submission_id, unnest(areas) AS a FROM first)
 """
+
+
+def _ws_sql() -> str:
+    from feedwright.functions import WHITESPACE
+    return " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
+
+
+def _profile_sql() -> str:
+    from feedwright.operators.survey import PROFILE_PARTS
+    parts = ", ".join(
+        f"CASE WHEN trim({col}, {_ws_sql()}) <> '' THEN '{label}' || trim({col}, {_ws_sql()}) END"
+        for label, col in PROFILE_PARTS)
+    return f"""
+WITH {_FIRST_COPIES_CTE}
+SELECT submission_id, concat_ws('; ', {parts}) AS profile FROM first
+"""
+
+
+COMPANY_PROFILE_SQL = _profile_sql()
+
+SCAN_SUBMISSIONS_SQL = f"""
+WITH {_FIRST_COPIES_CTE}
+SELECT * FROM first
+"""
+
+REDACT_SUBMISSIONS_SQL = f"""
+WITH {_FIRST_COPIES_CTE}
+SELECT submitted_at, challenges, blockers, challenge_blockers,
+       list_transform(areas, lambda x: {{'area': x.area}}) AS areas,
+       information_access, decision_basis, tacit_experts, analytics_ai_strategy_orientation,
+       analytics_ai_risks, location, employees, revenue, sector, market, production_strategy, Score_1, Score_2
+FROM first
+"""
+
+ENCODE_MULTISELECT_SQL = f"""
+WITH {_FIRST_COPIES_CTE},
+lists AS (
+  SELECT submission_id, 'challenges' AS question, challenges AS selected FROM survey_submissions
+  UNION ALL SELECT submission_id, 'blockers', blockers FROM survey_submissions
+  UNION ALL SELECT submission_id, 'decision_basis', decision_basis FROM survey_submissions
+  UNION ALL SELECT submission_id, 'analytics_ai_risks', analytics_ai_risks FROM survey_submissions
+  UNION ALL SELECT submission_id, 'areas', list_transform(areas, lambda x: x.area) FROM survey_submissions),
+options AS (
+  SELECT DISTINCT question, option FROM (SELECT question, unnest(selected) AS option FROM lists)
+  WHERE option IS NOT NULL),
+first_lists AS (
+  SELECT submission_id, 'challenges' AS question, challenges AS selected FROM first
+  UNION ALL SELECT submission_id, 'blockers', blockers FROM first
+  UNION ALL SELECT submission_id, 'decision_basis', decision_basis FROM first
+  UNION ALL SELECT submission_id, 'analytics_ai_risks', analytics_ai_risks FROM first
+  UNION ALL SELECT submission_id, 'areas', list_transform(areas, lambda x: x.area) FROM first)
+SELECT f.submission_id, f.question, o.option, coalesce(list_contains(f.selected, o.option), false) AS selected
+FROM first_lists f JOIN options o ON f.question = o.question
+"""
+
+CHECK_REFLECTIONS_SQL = f"""
+WITH {_SCORES_CTES},
+bands AS (SELECT DISTINCT ON (score_name, lo) * FROM feedback_bands),
+b1 AS (SELECT s.submission_id, arg_max(b.description, b.lo) AS description
+       FROM scores s JOIN bands b ON b.score_name = 'Score_1' AND b.lo <= s.Score_1 AND s.Score_1 < b.hi
+       GROUP BY s.submission_id),
+fb AS (SELECT s.submission_id,
+              CASE WHEN s.Feedback_title IS NOT NULL THEN s.Feedback_desc ELSE b1.description END AS desc_
+       FROM scores s LEFT JOIN b1 USING (submission_id)),
+p AS (
+  SELECT r.reflection_id, r.submission_id, r.text, fb.desc_,
+         list_filter(regexp_split_to_array(coalesce(r.text, ''), '\\n\\s*\\n'),
+                     lambda x: trim(x, {_ws_sql()}) <> '') AS paras
+  FROM reflections r LEFT JOIN fb ON r.submission_id = fb.submission_id),
+flags AS (
+  SELECT reflection_id, submission_id, CAST(len(paras) AS INTEGER) AS paragraphs,
+         coalesce(len(paras) > 0 AND regexp_matches(lower(trim(paras[1], {_ws_sql()})),
+                  '^(gentile|buongiorno|buonasera|caro|cara|salve|egregio)'), false) AS greeting,
+         coalesce(len(paras) > 0 AND regexp_matches(lower(trim(paras[-1], {_ws_sql()})),
+                  '^(cordiali saluti|distinti saluti|un saluto|restiamo a disposizione)'), false) AS closing,
+         coalesce(contains(text, desc_), false) AS repeats_feedback
+  FROM p)
+SELECT *, (paragraphs NOT BETWEEN 2 AND 3) OR greeting OR closing OR repeats_feedback AS breach FROM flags
+"""

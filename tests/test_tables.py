@@ -16,6 +16,12 @@ from feedwright.plans import refresh as REF
 from feedwright.plans import survey_jobs as SRV
 
 CASES = [
+    (SRV.company_profile, SRV.COMPANY_PROFILE_SQL),
+    (SRV.scan_submissions, SRV.SCAN_SUBMISSIONS_SQL),
+    (SRV.redact_submissions, SRV.REDACT_SUBMISSIONS_SQL),
+    (SRV.encode_multiselect, SRV.ENCODE_MULTISELECT_SQL),
+    (SRV.check_reflections, SRV.CHECK_REFLECTIONS_SQL),
+    (INV.validate_inputs, INV.VALIDATE_INPUTS_SQL),
     (SRV.score_strategic_tension, SRV.SCORE_STRATEGIC_TENSION_SQL),
     (SRV.score_epistemic_maturity, SRV.SCORE_EPISTEMIC_MATURITY_SQL),
     (SRV.assign_feedback_bands, SRV.ASSIGN_FEEDBACK_BANDS_SQL),
@@ -53,11 +59,15 @@ CASES = [
 
 
 def _norm(v):
+    """Comparable form of a value from either engine: structs and maps become
+    sorted (key, value) pairs, since DuckDB returns both as dicts."""
     if isinstance(v, float):
         return round(v, 9)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
