@@ -479,16 +479,19 @@ def _sql_text_rules():
     return nw, clean, key, number, qty, json_text
 
 
-def _input_ctes() -> str:
+def _input_ctes(as_of: str | None = None) -> str:
     """WITH-clause entries for the conformed current inputs: cur, a, b, parsed,
-    current_payload, records, rec_text, c."""
+    current_payload, records, rec_text, c; optionally as of an instant given
+    as an SQL timestamp literal."""
+    landed = f"WHERE landed_at <= {as_of}" if as_of else ""
+    requested = f"WHERE requested_at <= {as_of}" if as_of else ""
     nw, clean, key, number, qty, json_text = _sql_text_rules()
     fields = ["product_id", "aic", "ean", "description", "supplier", "catalog_qty", "catalog_unit_price"]
     rec_fields = ", ".join(f"{json_text(f'json_extract(rec, {chr(39)}$.{f}{chr(39)})')} AS {f}" for f in fields)
     return f"""
 cur AS (
   SELECT arg_max(delivery_id, (modified_at, delivery_id)) AS delivery_id
-  FROM (SELECT DISTINCT delivery_id, source, path, modified_at FROM feed_deliveries) GROUP BY source, path),
+  FROM (SELECT DISTINCT delivery_id, source, path, modified_at FROM feed_deliveries {landed}) GROUP BY source, path),
 a AS (
   SELECT delivery_id, line_no, {key(nw('product_id'))} AS product_id,
          {clean(nw('description'))} AS description, {clean(nw('supplier'))} AS supplier,
@@ -510,7 +513,7 @@ parsed AS (
            CASE WHEN json_type(body) = 'ARRAY' THEN CAST(body AS JSON)
                 WHEN json_type(body) = 'OBJECT' AND json_type(json_extract(body, '$.products')) = 'ARRAY'
                 THEN json_extract(body, '$.products') END END AS products
-  FROM catalog_payloads),
+  FROM catalog_payloads {requested}),
 current_payload AS (
   SELECT url, arg_max(payload_id, (requested_at, payload_id)) AS payload_id,
          arg_max(requested_at, (requested_at, payload_id)) AS requested_at,
@@ -578,9 +581,9 @@ def _aligned_cte() -> str:
   FROM view v FULL OUTER JOIN cc ON v.product_id = cc.product_id)"""
 
 
-def _reconcile_inventory_sql() -> str:
+def _reconcile_inventory_sql(as_of: str | None = None) -> str:
     return f"""
-WITH {_input_ctes()},
+WITH {_input_ctes(as_of)},
 {_clean_key_ctes(("a", "b", "c"))},
 {_view_cte()},
 {_aligned_cte()},
@@ -764,3 +767,128 @@ checks AS (
 SELECT CAST(check_order AS INTEGER) AS check_order, source, "check", CAST(violations AS BIGINT) AS violations
 FROM checks WHERE violations > 0
 """)
+
+_T1_SQL = "TIMESTAMPTZ '2026-03-10 00:00:00+00'"
+_T2_SQL = "TIMESTAMPTZ '2026-03-20 00:00:00+00'"
+
+INVENTORY_CHANGES_SQL = f"""
+SELECT coalesce(o.product_id, n.product_id) AS product_id,
+       CASE WHEN o.product_id IS NULL THEN 'added' WHEN n.product_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
+FROM ({_reconcile_inventory_sql(_T1_SQL)}) o
+FULL OUTER JOIN ({_reconcile_inventory_sql(_T2_SQL)}) n ON o.product_id = n.product_id
+WHERE o.product_id IS NULL OR n.product_id IS NULL
+   OR row(o.aic, o.ean, o.sku, o.description, o.supplier, o.selected_unit_price, o.sellable_qty,
+          o.source_coverage, o.selected_price_source, o.stock_constraint_source, o.price_gap, o.price_gap_pct,
+          o.stock_gap, o.availability_status, o.catalog_alignment_status, o.sellable_inventory_value,
+          o.price_gap_flag, o.stock_gap_flag, o.catalog_gap_flag, o.review_priority)
+      IS DISTINCT FROM
+      row(n.aic, n.ean, n.sku, n.description, n.supplier, n.selected_unit_price, n.sellable_qty,
+          n.source_coverage, n.selected_price_source, n.stock_constraint_source, n.price_gap, n.price_gap_pct,
+          n.stock_gap, n.availability_status, n.catalog_alignment_status, n.sellable_inventory_value,
+          n.price_gap_flag, n.stock_gap_flag, n.catalog_gap_flag, n.review_priority)
+"""
+
+_EXCEPTION_ROWS = """
+rep_a AS (SELECT product_id FROM a WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1),
+rep_b AS (SELECT product_id FROM b WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1),
+rep_c AS (SELECT product_id FROM c WHERE product_id IS NOT NULL GROUP BY product_id HAVING count(*) > 1),
+flagged AS (
+  SELECT 'Source A' AS source, CAST(delivery_id AS VARCHAR) || ':' || CAST(line_no AS VARCHAR) AS ref, product_id,
+         product_id IN (SELECT product_id FROM rep_a) AS rep, qty AS q, unit_price AS p FROM a
+  UNION ALL
+  SELECT 'Source B', CAST(delivery_id AS VARCHAR) || ':' || CAST(line_no AS VARCHAR), product_id,
+         product_id IN (SELECT product_id FROM rep_b), qty, unit_price FROM b
+  UNION ALL
+  SELECT 'Catalog', url || '#' || CAST(position AS VARCHAR), product_id,
+         product_id IN (SELECT product_id FROM rep_c), catalog_qty, catalog_unit_price FROM c),
+reasoned AS (
+  SELECT source, ref, product_id,
+         list_sort(list_filter([CASE WHEN rep THEN 'duplicate_product_id' END,
+                                CASE WHEN product_id IS NULL THEN 'missing_product_id' END,
+                                CASE WHEN q < 0 THEN 'negative_quantity' END,
+                                CASE WHEN p < 0 THEN 'negative_unit_price' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM flagged)"""
+
+ROUTE_EXCEPTIONS_SQL = _with_inputs(f""",{_EXCEPTION_ROWS}
+SELECT source, ref, product_id, reasons FROM reasoned WHERE len(reasons) > 0
+""")
+
+QUARANTINE_REPORT_SQL = f"""
+WITH {_input_ctes()},
+{_clean_key_ctes(("a", "b", "c"))},{_EXCEPTION_ROWS},
+left_out AS (
+  SELECT source, CASE WHEN len(reasons) > 0 THEN reasons ELSE ['key_quarantined_in_other_input'] END AS rs
+  FROM reasoned WHERE len(reasons) > 0 OR product_id IN (SELECT product_id FROM bad))
+SELECT source, reason, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT source, unnest(rs) AS reason FROM left_out) GROUP BY source, reason
+"""
+
+_ACCEPTED_CTE = """accepted AS (
+  SELECT *, CASE WHEN ok THEN (CASE WHEN json_type(body) = 'ARRAY' THEN CAST(body AS JSON)
+                                    ELSE json_extract(body, '$.products') END) END AS products
+  FROM (SELECT payload_id, url, requested_at, attempt, http_status, body, error,
+               CASE WHEN http_status = 200 AND coalesce(json_valid(body), false)
+                    THEN json_type(body) = 'ARRAY'
+                         OR (json_type(body) = 'OBJECT'
+                             AND coalesce(json_type(json_extract(body, '$.products')) = 'ARRAY', false))
+                    ELSE false END AS ok
+        FROM catalog_payloads))"""
+
+UNWRAP_PRODUCTS_SQL = f"""
+WITH {_ACCEPTED_CTE}
+SELECT payload_id, url, coalesce(ok, false) AS accepted,
+       CASE WHEN ok THEN CAST(json_array_length(products) AS BIGINT) END AS products
+FROM accepted WHERE http_status = 200
+"""
+
+MISSING_FIELDS_SQL = f"""
+WITH {_ACCEPTED_CTE},
+recs AS (SELECT payload_id, unnest(CAST(json_extract(products, '$[*]') AS JSON[])) AS rec FROM accepted WHERE ok),
+keys AS (SELECT payload_id, list_distinct(flatten(list(CASE WHEN json_type(rec) = 'OBJECT' THEN json_keys(rec) END)))
+                AS k FROM recs GROUP BY payload_id)
+SELECT a.payload_id,
+       list_filter(['aic', 'catalog_qty', 'catalog_unit_price', 'description', 'ean', 'product_id', 'supplier'],
+                   lambda f: NOT coalesce(list_contains(k.k, f), false)) AS missing
+FROM accepted a LEFT JOIN keys k ON a.payload_id = k.payload_id WHERE a.ok
+"""
+
+FETCH_OUTCOMES_SQL = f"""
+WITH {_ACCEPTED_CTE},
+g AS (SELECT url, CAST(count(*) AS BIGINT) AS attempts, bool_or(ok) AS succeeded FROM accepted GROUP BY url),
+last AS (
+  SELECT url, http_status AS last_status, error AS last_error, ok AS last_ok FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY attempt DESC, payload_id DESC) = 1)
+SELECT url, attempts, succeeded, last_status,
+       CASE WHEN succeeded THEN NULL
+            ELSE coalesce(last_error,
+                          CASE WHEN last_status <> 200 THEN 'http ' || CAST(last_status AS VARCHAR) END,
+                          CASE WHEN last_status = 200 AND NOT last_ok THEN 'bad body' END) END AS error
+FROM g JOIN last USING (url)
+"""
+
+ARCHIVE_PAYLOADS_SQL = f"""
+WITH {_ACCEPTED_CTE}
+SELECT url, arg_max(payload_id, (requested_at, payload_id)) AS payload_id,
+       arg_max(requested_at, (requested_at, payload_id)) AS requested_at,
+       arg_max(body, (requested_at, payload_id)) AS body
+FROM accepted WHERE ok GROUP BY url
+"""
+
+HOURLY_REFRESH_REPLAY_SQL = """
+WITH d AS (SELECT DISTINCT delivery_id, source, path, modified_at, landed_at FROM feed_deliveries),
+ticks AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 01:00:00+00',
+                                        TIMESTAMPTZ '2026-04-15 00:00:00+00', INTERVAL 1 HOUR)) AS tick),
+state AS (
+  SELECT t.tick, d.source, d.path, arg_max(d.delivery_id, (d.modified_at, d.delivery_id)) AS delivery_id
+  FROM ticks t JOIN d ON d.landed_at <= t.tick GROUP BY t.tick, d.source, d.path),
+diff AS (
+  SELECT coalesce(s.tick, p.tick + INTERVAL 1 HOUR) AS tick
+  FROM state s FULL OUTER JOIN state p
+    ON s.tick = p.tick + INTERVAL 1 HOUR AND s.source = p.source AND s.path = p.path
+  WHERE s.delivery_id IS DISTINCT FROM p.delivery_id
+    AND coalesce(s.tick, p.tick + INTERVAL 1 HOUR) <= TIMESTAMPTZ '2026-04-15 00:00:00+00')
+SELECT tick, CAST(count(*) AS BIGINT) AS changed_paths,
+       CAST((SELECT count(*) FROM state WHERE state.tick = diff.tick) AS BIGINT) AS paths
+FROM diff GROUP BY tick
+"""

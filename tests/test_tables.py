@@ -16,6 +16,14 @@ from feedwright.plans import refresh as REF
 from feedwright.plans import survey_jobs as SRV
 
 CASES = [
+    (INV.inventory_changes, INV.INVENTORY_CHANGES_SQL),
+    (INV.route_exceptions, INV.ROUTE_EXCEPTIONS_SQL),
+    (INV.quarantine_report, INV.QUARANTINE_REPORT_SQL),
+    (INV.unwrap_products, INV.UNWRAP_PRODUCTS_SQL),
+    (INV.missing_fields, INV.MISSING_FIELDS_SQL),
+    (INV.fetch_outcomes, INV.FETCH_OUTCOMES_SQL),
+    (INV.archive_payloads, INV.ARCHIVE_PAYLOADS_SQL),
+    (INV.hourly_refresh_replay, INV.HOURLY_REFRESH_REPLAY_SQL),
     (SRV.company_profile, SRV.COMPANY_PROFILE_SQL),
     (SRV.scan_submissions, SRV.SCAN_SUBMISSIONS_SQL),
     (SRV.redact_submissions, SRV.REDACT_SUBMISSIONS_SQL),
