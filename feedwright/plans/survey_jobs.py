@@ -369,3 +369,9 @@ flags AS (
   FROM p)
 SELECT *, (paragraphs NOT BETWEEN 2 AND 3) OR greeting OR closing OR repeats_feedback AS breach FROM flags
 """
+
+# What the submission stream holds after the whole stream: the first copies.
+STREAM_SUBMISSIONS_SQL = f"""
+WITH {_FIRST_COPIES_CTE}
+SELECT submission_id, received_at, submitted_at, company_name, respondent_email, Score_1, Score_2 FROM first
+"""
