@@ -8,25 +8,18 @@ folder, one per input dataset, and are only ever appended to.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.operators import feedback as FB
 from feedwright.operators import survey as SV
-from feedwright.session import read_table, work_dir
+from feedwright.session import dataset_key, read_table, work_dir
 
 
 def _subs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "survey_submissions")
 
 
-def dataset_key(tables_dir: str) -> str:
-    """Short stable name of an input dataset, for its state folders."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
-
-
 def scan_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed submissions, one per submission_id (the first copy received)."""
     return SV.first_copies(_subs(spark, tables_dir))
