@@ -577,13 +577,29 @@ def _aligned_cte() -> str:
          CASE WHEN v.product_id IS NOT NULL AND cc.product_id IS NOT NULL THEN 'supplier_and_catalog'
               WHEN v.product_id IS NOT NULL THEN 'supplier_only' ELSE 'catalog_only' END AS source_coverage,
          v.selected_price_source, v.stock_constraint_source, v.price_gap, v.price_gap_pct,
-         CAST(v.stock_gap AS BIGINT) AS stock_gap
+         CAST(v.stock_gap AS BIGINT) AS stock_gap,
+         CAST(cc.catalog_qty AS BIGINT) AS catalog_qty, cc.catalog_unit_price
   FROM view v FULL OUTER JOIN cc ON v.product_id = cc.product_id)"""
 
 
-def _reconcile_inventory_sql(as_of: str | None = None) -> str:
+def _xml_input_ctes() -> str:
+    """As _input_ctes, with the catalog c taken from a view ``xml_rows`` of the
+    archives' Product elements as text (archive_id and the seven fields)."""
+    nw, clean, key, number, qty, _ = _sql_text_rules()
+    feeds = _input_ctes().split(",\nparsed AS (")[0]
+    return f"""{feeds},
+c AS (
+  SELECT archive_id, {key('product_id')} AS product_id, aic, {clean('ean')} AS ean,
+         {clean('description')} AS description, {clean('supplier')} AS supplier,
+         {qty('catalog_qty')} AS catalog_qty, {number('catalog_unit_price')} AS catalog_unit_price
+  FROM xml_rows)"""
+
+
+def _reconcile_inventory_sql(as_of: str | None = None, xml: bool = False) -> str:
+    inputs = _xml_input_ctes() if xml else _input_ctes(as_of)
+    catalog_cols = "catalog_qty, catalog_unit_price, " if xml else ""
     return f"""
-WITH {_input_ctes(as_of)},
+WITH {inputs},
 {_clean_key_ctes(("a", "b", "c"))},
 {_view_cte()},
 {_aligned_cte()},
@@ -600,7 +616,7 @@ labelled AS (
          source_coverage <> 'supplier_and_catalog' AS catalog_gap_flag
   FROM aligned)
 SELECT product_id, aic, ean, sku, description, supplier, selected_unit_price, sellable_qty, source_coverage,
-       selected_price_source, stock_constraint_source, price_gap, price_gap_pct, stock_gap,
+       selected_price_source, stock_constraint_source, price_gap, price_gap_pct, stock_gap, {catalog_cols}
        availability_status, catalog_alignment_status, sellable_inventory_value, price_gap_flag,
        stock_gap_flag, catalog_gap_flag,
        CASE WHEN catalog_gap_flag THEN 'catalog_mapping' WHEN availability_status = 'out_of_stock'
@@ -613,6 +629,11 @@ FROM labelled
 # The reconciled inventory as one DuckDB statement over the input tables.
 RECONCILE_INVENTORY_SQL = _reconcile_inventory_sql()
 
+# The XML-catalog reconciliation and catalog conform step, over a view
+# ``xml_rows`` of the archives' Product elements (DuckDB cannot open zips).
+RECONCILE_INVENTORY_XML_FROM_ROWS_SQL = _reconcile_inventory_sql(xml=True)
+CONFORM_CATALOG_XML_FROM_ROWS_SQL = f"WITH {_xml_input_ctes()}\nSELECT * FROM c"
+
 # Summaries of the reconciled inventory, over the statement above.
 COVERAGE_SUMMARY_SQL = f"""
 SELECT source_coverage, catalog_alignment_status, CAST(count(*) AS BIGINT) AS products,

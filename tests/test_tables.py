@@ -141,3 +141,36 @@ def test_failed_refresh_keeps_the_last_good_output(spark, data_dir, scratch):
     from feedwright.sinks.csv_export import read_csv
     schema = INV.reconciled(spark, tables, sort=False).schema
     assert read_csv(spark, after["output_path"], schema).count() == good["row_count"]
+
+
+def _xml_rows(con, folder):
+    """Product elements directly under the root of each archive's catalog
+    member, as text rows, extracted here independently of the library."""
+    import io
+    import xml.etree.ElementTree as ET
+    import zipfile
+    tags = ["ProductID", "AIC", "EAN", "Name", "Supplier", "Quantity", "UnitPrice"]
+    rows = []
+    for archive_id, content in con.execute(f"SELECT archive_id, content FROM '{folder}/catalog_archives.parquet'").fetchall():
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            if "product_catalog.xml" not in z.namelist():
+                continue
+            root = ET.fromstring(z.read("product_catalog.xml"))
+        for p in root.findall("Product"):
+            rows.append([archive_id] + [(p.find(t).text if p.find(t) is not None else None) for t in tags])
+    import pandas as pd
+    return pd.DataFrame(rows, columns=["archive_id", "product_id", "aic", "ean", "description", "supplier",
+                                       "catalog_qty", "catalog_unit_price"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_xml_jobs_match_reference_sql(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    con = _duck(tables)
+    xml_rows = _xml_rows(con, tables)
+    con.register("xml_rows", xml_rows)
+    for job, sql in ((INV.reconciled_xml, INV.RECONCILE_INVENTORY_XML_FROM_ROWS_SQL),
+                     (INV.conform_catalog_xml, INV.CONFORM_CATALOG_XML_FROM_ROWS_SQL)):
+        got = sorted((tuple(_norm(x) for x in r) for r in job(spark, tables).collect()), key=repr)
+        want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
+        assert got == want, job.__name__
