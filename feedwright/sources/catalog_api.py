@@ -144,15 +144,23 @@ def _has_key(name: str):
     return has
 
 
+def _accepted_only(payloads: DataFrame, value: Column, name: str) -> DataFrame:
+    """payload_id and ``value`` for accepted responses only. The rows are
+    kept by exploding a one-element array that is null for rejected ones,
+    so no filter on the parsed body exists for the optimizer to push below
+    the parse (which would parse every body a second time)."""
+    keep = F.when(F.col("accepted"), F.array(value))
+    return with_products(payloads).select("payload_id", F.explode(keep).alias(name))
+
+
 def missing_fields(payloads: DataFrame) -> DataFrame:
     """Per accepted response, the required catalog fields that no record carries as a
     key, sorted. A key holding JSON null is present; an empty list misses all."""
-    accepted = accepted_payloads(payloads)
     checks = []
     for name in sorted(CATALOG_FIELDS):
         present = F.exists("products", _has_key(name))
         checks.append(F.when(~present, F.lit(name)))
-    return accepted.select("payload_id", F.array_compact(F.array(*checks)).alias("missing"))
+    return _accepted_only(payloads, F.array_compact(F.array(*checks)), "missing")
 
 
 def hash_payloads(payloads: DataFrame) -> DataFrame:
@@ -161,9 +169,8 @@ def hash_payloads(payloads: DataFrame) -> DataFrame:
     VARIANT objects keep their keys sorted, so key order and the envelope do
     not change the digest; record order, extra fields and values do.
     """
-    accepted = accepted_payloads(payloads)
-    return accepted.select("payload_id",
-                           F.sha2(F.to_json(F.col("products").cast("variant")), 256).alias("digest"))
+    digest = F.sha2(F.to_json(F.col("products").cast("variant")), 256)
+    return _accepted_only(payloads, digest, "digest")
 
 
 def fetch_outcomes(payloads: DataFrame) -> DataFrame:
