@@ -74,30 +74,36 @@ def load_vocabulary(path: str) -> Vocabulary:
 
 def merge_words(words: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all words in one array, and the number of tokens of each word."""
-    sizes = np.array([len(w) for w in words], dtype=np.int64)
+    sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     symbols = vocabulary.byte_ids[np.frombuffer(b"".join(words), dtype=np.uint8)]
     owner = np.repeat(np.arange(len(words)), sizes)
+    #: Of the pair that begins at each symbol: its rank, and the id it merges into.
+    ranks, into = np.empty(len(symbols), np.int64), np.empty(len(symbols), np.int64)
+    changed = np.arange(len(symbols))
     done = []
     while len(symbols):
-        keys = symbols[:-1] << 32 | symbols[1:]
+        after = np.minimum(changed + 1, len(symbols) - 1)
+        keys = symbols[changed] << 32 | symbols[after]
         at = np.minimum(np.searchsorted(vocabulary.pair_keys, keys), len(vocabulary.pair_keys) - 1)
-        known = (vocabulary.pair_keys[at] == keys) & (owner[:-1] == owner[1:])
-        ranks = np.append(np.where(known, vocabulary.pair_ranks[at], _NO_RANK), _NO_RANK)
-        begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-        lengths = np.diff(np.append(begins, len(owner)))
-        lowest = np.repeat(np.minimum.reduceat(ranks, begins), lengths)
+        known = (vocabulary.pair_keys[at] == keys) & (owner[changed] == owner[after]) & (changed != after)
+        ranks[changed] = np.where(known, vocabulary.pair_ranks[at], _NO_RANK)
+        into[changed] = vocabulary.pair_ids[at]
 
-        merged = np.flatnonzero((ranks == lowest) & (ranks != _NO_RANK))
+        begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+        lowest = np.repeat(np.minimum.reduceat(ranks, begins), np.diff(np.append(begins, len(owner))))
+        finished = lowest == _NO_RANK
+        done.append((symbols[finished], owner[finished]))
+        merged = np.flatnonzero((ranks == lowest) & ~finished)
         # In a run such as "aaa" the pairs overlap: the first, third, ... of them merge.
         run_start = np.append(True, np.diff(merged) != 1)[:len(merged)]
         merged = merged[(merged - np.maximum.accumulate(np.where(run_start, merged, 0))) % 2 == 0]
-        symbols[merged] = vocabulary.pair_ids[at[merged]]
+        symbols[merged] = into[merged]
 
-        finished = lowest == _NO_RANK
-        done.append((symbols[finished], owner[finished]))
-        active = ~finished
+        stale, active = np.zeros(len(symbols), bool), ~finished
+        stale[merged] = stale[merged - 1] = True
         active[merged + 1] = False
-        symbols, owner = symbols[active], owner[active]
+        symbols, owner, ranks, into = symbols[active], owner[active], ranks[active], into[active]
+        changed = np.flatnonzero(stale[active])
     if not done:
         return np.zeros(0, np.int64), sizes
     ids, owner = (np.concatenate(part) for part in zip(*done, strict=True))
