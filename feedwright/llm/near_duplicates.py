@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from feedwright.llm.components import connected_components
 from feedwright.llm.storage import stored
@@ -74,7 +75,8 @@ def min_max_bands(sets: list[np.ndarray]) -> np.ndarray:
     return mix(bands.sum(axis=2, dtype=np.uint64) + constants(BANDS, 23))
 
 
-@F.arrow_udf("struct<n_shingles:long,digest_a:long,digest_b:long,bands:array<long>>")
+@F.arrow_udf(StructType().add("n_shingles", "long").add("digest_a", "long").add("digest_b", "long")
+             .add("bands", ArrayType(LongType())))
 def _sketch(texts: pa.Array) -> pa.Array:
     codes, in_word = byte_codes(fold_case=True), is_not_blank()
     counts, digests, bands = [], [], []
@@ -99,7 +101,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
         names=["n_shingles", "digest_a", "digest_b", "bands"])
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     codes, in_word = byte_codes(fold_case=True), is_not_blank()
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from feedwright.llm.samples import bounded_sample, fold
 from feedwright.llm.text_arrays import byte_codes, hash_spans, is_not_blank, text_pieces, word_spans
@@ -126,7 +127,7 @@ def fit_quality_model(good: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     return QualityModel(centre, scale, _descend(risk, p.shape[1]), prior)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def _feature_rows(texts: pa.Array) -> pa.Array:
     return pa.array(list(_features(texts)), pa.list_(pa.float64()))
 

@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from feedwright.llm.samples import bounded_sample, fold
 from feedwright.llm.storage import stored
@@ -72,7 +73,7 @@ def swap_identity_terms(text: str) -> str:
     return re.sub(pattern, lambda m: following[m[0].lower()], text, flags=re.IGNORECASE)
 
 
-@F.arrow_udf("struct<original:array<long>,swapped:array<long>>")
+@F.arrow_udf(StructType().add("original", ArrayType(LongType())).add("swapped", ArrayType(LongType())))
 def _labelled_features(texts: pa.Array) -> pa.Array:
     """Distinct features of each text, and those after a swap where that changes it."""
     def distinct(part: list[str | None]) -> list[np.ndarray]:
