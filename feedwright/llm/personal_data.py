@@ -166,16 +166,18 @@ def personal_data(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
                          for span in find_spans(text.as_py() or "", automaton)] for text in batch], row)
 
 
+def _of_kinds(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document: counts, a digest of the spans found by shape, and all spans."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", personal_data("text").alias("found"))
     found = F.col("found")
-    counts = [F.size(F.filter(found, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
-    base = F.filter(found, lambda s: s["kind"].isin(*BASE_KINDS))
-    return documents.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
-                            _listed(found).alias("spans"))
+    return (read_table(spark, tables_dir, "documents").select("doc_id", personal_data("text").alias("found"))
+            .select("doc_id", *[F.size(_of_kinds(found, k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS],
+                    F.sha2(_listed(_of_kinds(found, *BASE_KINDS)), 256).alias("base_sha256"),
+                    _listed(found).alias("spans")))
