@@ -1,0 +1,150 @@
+"""A flat graph over vectors of length 1: built by robust pruning, searched greedily.
+
+Every vector keeps edges to a few others such that no edge is a detour over a
+shorter one. A search goes from the medoid along the edges to the vectors most
+similar to the query, and then expands everything within range of it.
+All queries take their steps together, as array operations.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DEGREE = 16
+WIDTH = 32
+#: How much longer than a detour an edge must be to be dropped.
+_SLACK = 1.2
+_LARGEST_BATCH = 512
+_QUERIES_AT_ONCE = 256
+_NONE = -1
+
+
+def _similarity(points: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Of each query (row) with each of its nodes; -inf for missing nodes."""
+    found = np.matmul(points[nodes], queries[:, :, None])[:, :, 0]
+    return np.where(nodes == _NONE, -np.inf, found)
+
+
+def medoid(points: np.ndarray) -> int:
+    """The vector nearest to the mean of all."""
+    return int((points @ points.mean(axis=0)).argmax())
+
+
+def greedy_search(points: np.ndarray, edges: np.ndarray, start: int, own: np.ndarray, queries: np.ndarray,
+                  width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` most similar nodes that each query finds, best first, and their similarities.
+
+    Searches begin at ``start`` and at the query's ``own`` node, -1 if it has none.
+    """
+    nodes = np.full((len(queries), width), _NONE)
+    nodes[:, 0], nodes[:, 1] = start, np.where(own == start, _NONE, own)
+    scores = _similarity(points, queries, nodes)
+    expanded = nodes == _NONE
+    while True:
+        active = np.flatnonzero(~expanded.all(axis=1))
+        if not len(active):
+            return nodes, scores
+        best = (~expanded[active]).argmax(axis=1)
+        expanded[active, best] = True
+        new = edges[nodes[active, best]]
+        new = np.where((new[:, :, None] == nodes[active][:, None, :]).any(axis=2), _NONE, new)
+        joined = np.concatenate([scores[active], _similarity(points, queries[active], new)], axis=1)
+        order = np.argsort(-joined, axis=1, kind="stable")[:, :width]
+        nodes[active] = np.take_along_axis(np.concatenate([nodes[active], new], axis=1), order, axis=1)
+        scores[active] = np.take_along_axis(joined, order, axis=1)
+        expanded[active] = np.take_along_axis(
+            np.concatenate([expanded[active], new == _NONE], axis=1), order, axis=1) | (nodes[active] == _NONE)
+
+
+def robust_prune(points: np.ndarray, owners: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Up to ``DEGREE`` edges for each owner, from its candidates."""
+    candidates = np.where(candidates == owners[:, None], _NONE, candidates)
+    scores = _similarity(points, points[owners], candidates)
+    order = np.argsort(-scores, axis=1, kind="stable")
+    candidates, scores = np.take_along_axis(candidates, order, axis=1), np.take_along_axis(scores, order, axis=1)
+    there = points[candidates]
+    between = np.matmul(there, there.transpose(0, 2, 1))
+    alive = candidates != _NONE
+    edges, rows = np.full((len(owners), DEGREE), _NONE), np.arange(len(owners))
+    for k in range(DEGREE):
+        first = alive.argmax(axis=1)
+        left = alive[rows, first]
+        if not left.any():
+            break
+        edges[left, k] = candidates[rows, first][left]
+        alive &= _SLACK * (1 - between[rows, first]) > 1 - scores
+        alive[rows, first] = False
+    return edges
+
+
+def _add_back_edges(points: np.ndarray, edges: np.ndarray, sources: np.ndarray) -> None:
+    """Give the targets of the sources' edges an edge back, pruning their lists again."""
+    ends = edges[sources]
+    source, target = np.repeat(sources, DEGREE)[ends.ravel() != _NONE], ends[ends != _NONE]
+    score = (points[source] * points[target]).sum(axis=1)
+    order = np.lexsort((-score, target))
+    source, target = source[order], target[order]
+    owners, begins, counts = np.unique(target, return_index=True, return_counts=True)
+    place = np.arange(len(target)) - np.repeat(begins, counts)
+    incoming = np.full((len(owners), 2 * DEGREE), _NONE)
+    few = place < 2 * DEGREE
+    incoming[np.repeat(np.arange(len(owners)), counts)[few], place[few]] = source[few]
+    known = (incoming[:, :, None] == edges[owners][:, None, :]).any(axis=2)
+    edges[owners] = robust_prune(
+        points, owners, np.concatenate([edges[owners], np.where(known, _NONE, incoming)], axis=1))
+
+
+def build_graph(points: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """Edges of each vector, a row of node numbers filled up with -1. Vectors join in batches, and then once more."""
+    edges = np.full((len(points), DEGREE), _NONE)
+    if len(points) < 2:
+        return edges
+    start = medoid(points)
+    order = np.random.default_rng(1).permutation(len(points))
+    order = np.append(start, order[order != start])
+    low = 1
+    while low < 2 * len(order):
+        again = low >= len(order)
+        size = _LARGEST_BATCH if again else min(low, _LARGEST_BATCH)
+        at = low - len(order) if again else low
+        batch = order[at:at + size]
+        found, _ = greedy_search(points, edges, start, batch, points[batch], width)
+        old = np.where((found[:, :, None] == edges[batch][:, None, :]).any(axis=2), _NONE, found)
+        edges[batch] = robust_prune(points, batch, np.concatenate([edges[batch], old], axis=1))
+        _add_back_edges(points, edges, batch)
+        low += len(batch)
+    return edges
+
+
+def range_search(points: np.ndarray, sources: np.ndarray, targets: np.ndarray, own: np.ndarray, queries: np.ndarray,
+                 least: float, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a query and a node that are at least so similar, as far as the edges lead to them.
+
+    Edges from ``sources`` to ``targets`` are followed both ways: in a dense
+    group many vectors have no edge towards them.
+    """
+    pairs = np.unique(np.append(sources * len(points) + targets, targets * len(points) + sources))
+    source, target = pairs // max(len(points), 1), pairs % max(len(points), 1)
+    order = np.lexsort((-(points[source] * points[target]).sum(axis=1), source))
+    source, target = source[order], target[order]
+    counts = np.bincount(source, minlength=len(points))
+    begins = np.cumsum(counts) - counts
+    place = np.arange(len(source)) - begins[source]
+    edges, few = np.full((len(points), 2 * DEGREE), _NONE), place < 2 * DEGREE
+    edges[source[few], place[few]] = target[few]
+
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for low in range(0, len(queries) if len(points) else 0, _QUERIES_AT_ONCE):
+        some = queries[low:low + _QUERIES_AT_ONCE]
+        nodes, scores = greedy_search(points, edges, medoid(points), own[low:low + _QUERIES_AT_ONCE], some, width)
+        row, column = np.nonzero(scores >= least)
+        known = new = np.unique(row * len(points) + nodes[row, column])
+        while len(new):
+            node = new % len(points)
+            steps = np.arange(counts[node].sum()) - np.repeat(np.cumsum(counts[node]) - counts[node], counts[node])
+            next_ones = target[np.repeat(begins[node], counts[node]) + steps]
+            keys = np.setdiff1d(np.repeat(new - node, counts[node]) + next_ones, known)
+            new = keys[(some[keys // len(points)] * points[keys % len(points)]).sum(axis=1) >= least]
+            known = np.union1d(known, new)
+        found.append((low + known // len(points), known % len(points)))
+    return tuple(np.concatenate(part) for part in zip(*found, strict=True))
