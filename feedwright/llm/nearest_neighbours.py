@@ -26,9 +26,10 @@ RECALL = 0.93
 #: Queries of which the true neighbours are found to choose the windows.
 SAMPLE_SIZE = 300
 #: Consecutive vectors of a curve that are compared at once, and how many such tiles of queries meet them in one task.
-TILE = 4096
-_QUERY_TILES = 16
-_QUERIES_AT_ONCE = 256
+#: Each tile returns its own best for every query, so few large tiles return less than many small ones.
+TILE = 16_384
+_QUERY_TILES = 4
+_QUERIES_AT_ONCE = 128
 _DIMENSIONS = 8
 _BITS = 7
 
