@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +27,9 @@ from feedwright.session import read_table
 #: How the vocabulary splits text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NO_RANK = np.iinfo(np.int64).max
-_PIECE_BYTES = 4_000_000
-_REMEMBERED_WORDS = 400_000
+_PIECE_BYTES = 1_000_000
+_ROWS_AT_ONCE = 500
+_REMEMBERED_WORDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -146,34 +147,65 @@ class _WordTable:
         return _gather(self.ids, begins[numbers], self.sizes[numbers]), self.sizes[numbers]
 
 
+def _encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """Turns texts into lists of token ids."""
+    split_words = regex.compile(WORD_PATTERN).findall
+    specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
+    table = _WordTable(vocabulary)
+
+    def words_of(text: str) -> list[str]:
+        if not any(s in text for s in vocabulary.special):
+            return split_words(text)
+        return [w for part in specials.split(text)
+                for w in ([part] if part in vocabulary.special else split_words(part))]
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for data, offsets in text_pieces(texts, _PIECE_BYTES):
+            content, words, ends = data.tobytes(), [], []
+            for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+                words += words_of(content[a:b].decode("utf-8"))
+                ends.append(len(words))
+            tokens, sizes = table.encode(words)
+            total = np.concatenate([[0], np.cumsum(sizes)])
+            ids.append(tokens.astype(np.int32))
+            counts.append(np.diff(total[ends], prepend=0))
+        return pa.ListArray.from_arrays(
+            pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(ids)))
+
+    return encoded
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """Turns lists of token ids into texts."""
+    begins, sizes = vocabulary.piece_offsets[:-1], np.diff(vocabulary.piece_offsets)
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
+        tokens = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        valid = (tokens >= 0) & (tokens < len(sizes))
+        tokens = np.where(valid, tokens, 0)
+        lengths = np.where(valid, sizes[tokens], 0)
+        content = _gather(vocabulary.piece_bytes, begins[tokens], lengths).tobytes()
+        at = np.append(0, np.cumsum(lengths))[ends]
+        return pa.array([content[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
+
+    return decoded
+
+
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in smaller ones, so that little is in memory at a time."""
+    for batch in batches:
+        for low in range(0, len(batch), _ROWS_AT_ONCE):
+            yield batch.slice(low, _ROWS_AT_ONCE)
+
+
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids (array of int) of a whole text; a null or empty text has none."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split_words = regex.compile(WORD_PATTERN).findall
-        specials = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
-        table = _WordTable(vocabulary)
-
-        def words_of(text: str) -> list[str]:
-            if not any(s in text for s in vocabulary.special):
-                return split_words(text)
-            return [w for part in specials.split(text)
-                    for w in ([part] if part in vocabulary.special else split_words(part))]
-
-        for texts in batches:
-            ids, counts = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-            for data, offsets in text_pieces(texts, _PIECE_BYTES):
-                content, words, ends = data.tobytes(), [], []
-                for a, b in zip(offsets[:-1], offsets[1:], strict=True):
-                    words += words_of(content[a:b].decode("utf-8"))
-                    ends.append(len(words))
-                tokens, sizes = table.encode(words)
-                total = np.concatenate([[0], np.cumsum(sizes)])
-                ids.append(tokens)
-                counts.append(np.diff(total[ends], prepend=0))
-            yield pa.ListArray.from_arrays(
-                pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+        yield from map(_encoder(vocabulary), _parts(batches))
 
     return encoded(text)
 
@@ -183,24 +215,24 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        begins, sizes = vocabulary.piece_offsets[:-1], np.diff(vocabulary.piece_offsets)
-        for lists in batches:
-            out = []
-            for low in range(0, len(lists), 1000):
-                part = lists[low:low + 1000]
-                ends = np.cumsum(np.append(0, part.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-                tokens = part.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-                valid = (tokens >= 0) & (tokens < len(sizes))
-                tokens = np.where(valid, tokens, 0)
-                lengths = np.where(valid, sizes[tokens], 0)
-                content = _gather(vocabulary.piece_bytes, begins[tokens], lengths).tobytes()
-                at = np.append(0, np.cumsum(lengths))[ends]
-                out += [content[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.array(out, pa.string())
+        yield from map(_decoder(vocabulary), _parts(batches))
 
     return decoded(ids)
 
 
+def encode_and_decode(text: Column, vocabulary: Vocabulary) -> Column:
+    """Struct of ``token_ids`` and the ``decoded_text`` that these give, in one pass."""
+
+    @F.arrow_udf("struct<token_ids:array<int>,decoded_text:string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoded, decoded = _encoder(vocabulary), _decoder(vocabulary)
+        for texts in _parts(batches):
+            ids = encoded(texts)
+            yield pa.StructArray.from_arrays([ids, decoded(ids)], names=["token_ids", "decoded_text"])
+
+    return coded(text)
+
+
 def default_vocabulary() -> Vocabulary:
     """The 50,257-token byte-level vocabulary in the folder that TOKENIZER_DIR names."""
     return load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
@@ -208,8 +240,8 @@ def default_vocabulary() -> Vocabulary:
 
 def encoded_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``documents`` with its texts as token ids (``token_ids``) and decoded again (``decoded_text``)."""
-    encoded = documents.withColumn("token_ids", encode(F.col("text"), vocabulary))
-    return encoded.withColumn("decoded_text", decode(F.col("token_ids"), vocabulary))
+    return (documents.withColumn("__coded", encode_and_decode(F.col("text"), vocabulary))
+            .select(*documents.columns, "__coded.*"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

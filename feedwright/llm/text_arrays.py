@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at a time, small enough for the working arrays to stay in the CPU cache.
 PIECE_BYTES = 400_000
+_ROWS_AT_ONCE = 500
 _SPAN_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -61,22 +62,17 @@ def text_pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tup
 
     A null text counts as empty. A text longer than a piece is a piece of its own.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    if texts.null_count:
-        texts = pc.fill_null(texts, "")
-    texts = texts.cast(pa.large_string())
-    if not len(texts):
-        return
-    _, where, data = texts.buffers()
-    offsets = np.frombuffer(where, dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    content = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
-    first = 0
-    while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + piece_bytes, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
-        yield content[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
-        first = last
+    for low in range(0, len(texts), _ROWS_AT_ONCE):
+        part = pc.fill_null(texts.slice(low, _ROWS_AT_ONCE), "").cast(pa.large_string())
+        _, where, data = part.buffers()
+        offsets = np.frombuffer(where, dtype=np.int64)[part.offset:part.offset + len(part) + 1]
+        content = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
+        first = 0
+        while first < len(part):
+            last = int(np.searchsorted(offsets, offsets[first] + piece_bytes, "right")) - 1
+            last = min(max(last, first + 1), len(part))
+            yield content[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+            first = last
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray,
