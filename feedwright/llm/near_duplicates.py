@@ -129,18 +129,26 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links that connect all families with similar shingle sets.
 
-    First each family is compared with the lowest one of every band that it is
-    in. That connects even a band of millions of copies with one comparison
-    each. What is left are bands whose families fell into several components:
-    there, all families outside the band's largest component are compared with
-    every family of another component.
+    Most links of a large group are never looked at. First each family is
+    compared with one other, the lowest that shares a band with it. Then, in bands
+    whose families are still in several components, each is compared with the
+    band's lowest one. In bands that are split even after that, all families
+    outside the band's largest component are compared with every family of
+    another component.
     """
     members = families.select("id", "size", F.explode("bands").alias("band"))
     lowest = members.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(lowest, "band"), "band_members")
-    first = stored(members.where("id > b").select(F.col("id").alias("a"), "b").distinct(), "first_pairs")
+    first = stored(members.where("id > b").groupBy("id").agg(F.min("b").alias("b")).withColumnRenamed("id", "a"), "first_pairs")
     links = _confirmed(first, texts)
 
+    components = connected_components(links)
+    of_lowest = components.select(F.col("id").alias("b"), F.col("component_id").alias("component_b"))
+    second = stored(members.join(components, "id", "left").join(of_lowest, "b", "left")
+                    .where(F.coalesce("component_id", "id") != F.coalesce("component_b", "b"))
+                    .select(F.col("id").alias("a"), "b").distinct().join(first, ["a", "b"], "left_anti"), "second_pairs")
+    links = links.union(_confirmed(second, texts))
+
     components = connected_components(links)
     placed = (members.join(components, "id", "left")
               .select("band", "id", "size", F.coalesce("component_id", "id").alias("component")))
@@ -155,7 +163,7 @@ def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
             .where((F.col("component") != F.col("component_x"))
                    & (100 * F.least("size", "size_x") >= SIMILARITY_PERCENT * F.greatest("size", "size_x")))
             .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct()
-            .join(first, ["a", "b"], "left_anti"))
+            .join(first.union(second), ["a", "b"], "left_anti"))
     return links.union(_confirmed(stored(rest, "other_pairs"), texts))
 
 
