@@ -184,7 +184,7 @@ EMAIL_TEMPLATE = (
     "<div style=\"white-space: pre-line\">{{reflection}}</div>"
     "<p>Cordiali saluti.</p>"
     "<p><small>La riflessione è stata redatta con l'aiuto di un modello di intelligenza "
-    "artificiale e rivista secondo regole fisse; i punteggi sono calcolati dal questionario."
+    "artificiale; i punteggi sono calcolati dal questionario."
     "</small></p>"
     "</body></html>"
 )

@@ -1,36 +1,19 @@
-"""Joining large data with small caller-supplied tables (rules, bands, options).
-
-Such tables are broadcast only after their row count is checked against a
-bound. Beyond the bound the join is salted: the small side is replicated
-over ``salts`` copies and each large-side row picks one copy by hash, so a
-hot key (a popular survey option, one score name) is spread over ``salts``
-tasks instead of landing in one.
-"""
+"""Joining large data with smaller caller-supplied tables (rules, bands, options)."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
-DEFAULT_SALTS = 64
 
+def join_on(left: DataFrame, right: DataFrame, left_keys: list[str], right_keys: list[str],
+            how: str = "inner", extra: Column | None = None) -> DataFrame:
+    """Equi-join on key pairs, plus an optional extra condition.
 
-def join_small(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str],
-               how: str = "inner", extra: Column | None = None,
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Equi-join ``big`` with ``small`` on key pairs, plus an optional extra
-    condition. Column names of the two sides must not clash."""
-    rows = small.count()
-    cond = None
-    for bk, sk in zip(big_keys, small_keys):
-        c = big[bk] == small[sk]
-        cond = c if cond is None else (cond & c)
-    if extra is not None:
-        cond = cond & extra
-    if rows <= max_broadcast_rows:
-        return big.join(F.broadcast(small), cond, how)
-    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)))
-    salted_small = small.withColumn("_salt_small", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = cond & (salted_big["_salt"] == salted_small["_salt_small"])
-    return salted_big.join(salted_small, cond, how).drop("_salt", "_salt_small")
+    Column names of the two sides must not clash. Adaptive execution picks the
+    join from the measured sizes and splits skewed keys.
+    """
+    conditions = [left[a] == right[b] for a, b in zip(left_keys, right_keys, strict=True)]
+    return left.join(right, reduce(and_, conditions + ([] if extra is None else [extra])), how)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import strip_whitespace
-from feedwright.operators.joins import join_small
+from feedwright.operators.joins import join_on
 
 # Multi-select questions and how to read their selected labels.
 MULTISELECT_QUESTIONS: tuple[str, ...] = (
@@ -86,7 +86,7 @@ def encode_multiselect(submissions: DataFrame) -> DataFrame:
                .agg(F.array_sort(F.collect_list("option")).alias("options"))
                .withColumnRenamed("question", "_q"))
     long = multiselect_long(first_copies(submissions))
-    joined = join_small(long, options, ["question"], ["_q"])
+    joined = join_on(long, options, ["question"], ["_q"])
     return joined.select(
         "submission_id", "question", F.explode("options").alias("option"), "selected"
     ).select("submission_id", "question", "option",
@@ -215,7 +215,7 @@ def scoring_weights(rules: DataFrame) -> DataFrame:
             .agg(F.max("weight").alias("weight"))
             .select(F.col("question").alias("_rq"), F.col("option").alias("_ro"),
                     F.col("component").alias("_rc"),
-                    F.col("weight").cast("decimal(20,6)").alias("_rw")))
+                    F.col("weight").cast("decimal(28,18)").alias("_rw")))
 
 
 def survey_scores(submissions: DataFrame, rules: DataFrame) -> DataFrame:
@@ -237,15 +237,15 @@ def survey_scores(submissions: DataFrame, rules: DataFrame) -> DataFrame:
         c = (F.col("_rq") == F.lit(q)) & (F.col("_rc") == F.lit(comp))
         wanted = c if wanted is None else (wanted | c)
     weights = scoring_weights(rules).where(wanted)
-    joined = join_small(items, weights, ["question", "option"], ["_rq", "_ro"], how="left")
-    zero = F.lit(0).cast("decimal(20,6)")
+    joined = join_on(items, weights, ["question", "option"], ["_rq", "_ro"], how="left")
+    zero = F.lit(0).cast("decimal(28,18)")
     sums = [F.coalesce(F.sum(F.when(F.col("_rc") == F.lit(comp), F.col("_rw"))), zero).alias(comp)
             for comp in components]
     g = joined.groupBy("submission_id").agg(*[F.first(c).alias(f"supplied_{c}") for c in supplied], *sums)
     s1 = F.least(sum([F.col(c) for c in STRATEGIC_COMPONENTS], zero),
-                 F.lit(STRATEGIC_TENSION.high).cast("decimal(20,6)"))
+                 F.lit(STRATEGIC_TENSION.high).cast("decimal(28,18)"))
     s2 = F.least(sum([F.col(c) for c in EPISTEMIC_COMPONENTS], zero),
-                 F.lit(EPISTEMIC_MATURITY.high).cast("decimal(20,6)"))
+                 F.lit(EPISTEMIC_MATURITY.high).cast("decimal(28,18)"))
     computed = F.struct(*[F.col(c).cast("double").alias(c) for c in components],
                         s1.cast("double").alias("Score_1"), s2.cast("double").alias("Score_2"))
     return g.select("submission_id", computed.alias("computed"),
@@ -273,17 +273,18 @@ def score_epistemic_maturity(scores: DataFrame) -> DataFrame:
 
 
 def _band(scored: DataFrame, bands: DataFrame, scale: ScoreScale, prefix: str) -> DataFrame:
-    """Band of one score: lo <= score < hi, the largest lo when several."""
+    """Band of one score: lo <= score < hi, the largest lo when several, then the smallest hi."""
     b = (bands.where(F.col("score_name") == F.lit(scale.name))
-         .dropDuplicates(["score_name", "lo"])
+         .distinct()
          .select(F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
                  F.col("title").alias("_title"), F.col("description").alias("_desc"),
                  F.lit(scale.name).alias("_name")))
     s = scored.withColumn("_score_name", F.lit(scale.name))
     score = s[scale.name]
     extra = (b["_lo"] <= score) & (score < b["_hi"])
-    j = join_small(s, b, ["_score_name"], ["_name"], how="left", extra=extra)
-    best = F.max_by(F.struct(F.col("_title").alias("title"), F.col("_desc").alias("desc")), F.col("_lo"))
+    j = join_on(s, b, ["_score_name"], ["_name"], how="left", extra=extra)
+    best = F.max_by(F.struct(F.col("_title").alias("title"), F.col("_desc").alias("desc")),
+                    F.struct("_lo", -F.col("_hi")))
     return j.groupBy("submission_id").agg(
         F.first(scale.name).alias(scale.name),
         best.alias(prefix))

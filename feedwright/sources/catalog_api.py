@@ -91,15 +91,24 @@ def current_payloads(payloads: DataFrame, as_of: dt.datetime | None = None,
             .select("url", *[f"p.{c}" for c in kept]))
 
 
-def _scalar_text(text: Column, kind: Column, as_double: Column) -> Column:
-    """Shortest text of a JSON scalar from its raw text, variant type name and
-    double value (all plain columns, each referenced more than once)."""
-    is_decimal = kind.startswith("DECIMAL") & text.contains(".")
+def _scalar_text(text: Column, kind: Column) -> Column:
+    """Shortest decimal text of a JSON scalar from its raw text and variant
+    type name (plain columns, each referenced more than once).
+
+    A double in exponent form (``1.25E-7``) is written out: its digits, with
+    the point moved by the exponent.
+    """
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*|[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.coalesce(F.regexp_extract(text, "E(.*)", 1).try_cast("int"), F.lit(0))
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    fraction = F.substring(digits, exponent + 2, F.length(digits))
+    written_out = F.when(exponent < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)).otherwise(
+        F.concat(sign, whole, F.when(fraction != "", F.concat(F.lit("."), fraction)).otherwise("")))
     trimmed = F.regexp_replace(F.regexp_replace(text, "0+$", ""), r"\.$", "")
-    integral_double = ((kind == "DOUBLE") & (as_double == F.floor(as_double))
-                       & (F.abs(as_double) < F.lit(1e15)))
-    return (F.when(is_decimal, trimmed)
-            .when(integral_double, as_double.cast("bigint").cast("string"))
+    is_number = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    return (F.when(is_number & text.contains("E"), written_out)
+            .when(is_number & text.contains("."), trimmed)
             .otherwise(text))
 
 
@@ -112,8 +121,7 @@ def json_scalar_text(value: Column) -> Column:
     many rows, prefer ``catalog_from_records``'s staged projections, which
     read each variant once.
     """
-    return _scalar_text(F.try_variant_get(value, "$", "string"), F.schema_of_variant(value),
-                        F.try_variant_get(value, "$", "double"))
+    return _scalar_text(F.try_variant_get(value, "$", "string"), F.schema_of_variant(value))
 
 
 def catalog_from_records(current: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def catalog_from_records(current: DataFrame) -> DataFrame:
 
     Columns: url, position (0-based), then the seven catalog fields; other
     keys are dropped. Three projections: each field's value is looked up in
-    the record once, then its text, type and number once, then combined.
+    the record once, then its text and type once, then combined.
     """
     exploded = current.select("url", F.posexplode("products").alias("position", "record"))
     values = exploded.select(
@@ -131,10 +139,9 @@ def catalog_from_records(current: DataFrame) -> DataFrame:
     parts = values.select("url", "position", *[
         c for name in CATALOG_FIELDS for c in (
             F.try_variant_get(F.col(f"_v_{name}"), "$", "string").alias(f"_t_{name}"),
-            F.schema_of_variant(F.col(f"_v_{name}")).alias(f"_k_{name}"),
-            F.try_variant_get(F.col(f"_v_{name}"), "$", "double").alias(f"_d_{name}"))])
+            F.schema_of_variant(F.col(f"_v_{name}")).alias(f"_k_{name}"))])
     return parts.select("url", "position", *[
-        _scalar_text(F.col(f"_t_{name}"), F.col(f"_k_{name}"), F.col(f"_d_{name}")).alias(name)
+        _scalar_text(F.col(f"_t_{name}"), F.col(f"_k_{name}")).alias(name)
         for name in CATALOG_FIELDS])
 
 
@@ -197,6 +204,15 @@ def fetch_outcomes(payloads: DataFrame) -> DataFrame:
                     F.when(~F.col("succeeded"), error).alias("error"))
 
 
+def raise_on_failed_fetches(payloads: DataFrame) -> None:
+    """Raise if any url has no accepted response; the message names the first one."""
+    failed = fetch_outcomes(payloads).where(~F.col("succeeded"))
+    found = failed.agg(F.count("*").alias("urls"), F.min(F.struct("url", "error")).alias("first")).first()
+    if found["urls"]:
+        raise RuntimeError(f"{found['urls']} catalog urls were not fetched, first {found['first']['url']}: "
+                           f"{found['first']['error']}")
+
+
 # ------------------------------------------------------------------ fetching
 
 @dataclass(frozen=True)

@@ -83,7 +83,7 @@ def _products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 row = [archive_id]
                 for tag, _ in XML_FIELDS:
                     child = product.find(tag)
-                    row.append(None if child is None else child.text)
+                    row.append(None if child is None else child.text or "")
                 rows.append(row)
             if rows:
                 yield pd.DataFrame(rows, columns=["archive_id"] + names)
@@ -94,8 +94,8 @@ def scan_catalog_xml(members: DataFrame, member_name: str = CATALOG_MEMBER) -> D
 
     Reads only members named exactly ``member_name``; Product elements nested
     deeper (such as under Discontinued) are ignored. Text keeps its
-    surrounding white space, entities are decoded, and an absent or empty
-    tag is null. Leading zeros are kept because every field stays text.
+    surrounding white space, entities are decoded, an absent tag is null and
+    an empty one is empty text. Leading zeros are kept because every field stays text.
     """
     catalogs = members.where(F.col("member") == F.lit(member_name)).select("archive_id", "content")
     return catalogs.mapInPandas(_products, XML_ROW_SCHEMA)

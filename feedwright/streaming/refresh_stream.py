@@ -92,8 +92,8 @@ def _refresh_batch(spark: SparkSession, paths: RefreshStreamPaths, feed_a_rows:
                                                new_run_id())
         except Exception as exc:
             RL.record_run(spark, paths.run_log, run_id, started, False, RL.FAILED, None, None,
-                          None, f"batch {batch_id}: {exc}"[:2000])
-            return
+                          None, f"batch {batch_id}: {exc}")
+            raise  # so that a restart processes the batch again
         RL.record_run(spark, paths.run_log, run_id, started, False, RL.SUCCESS, published.path,
                       published.row_count, None)
     return process

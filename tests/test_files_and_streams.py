@@ -93,7 +93,7 @@ def test_zip_and_xml_scan(spark):
     assert sorted((r[0], r[2], r[3]) for r in members.collect()) == [
         (1, "README.txt", 2), (1, "product_catalog.xml", len(xml.encode())), (2, "catalog_renamed.xml", len(xml.encode()))]
     rows = [tuple(r) for r in XML.scan_catalog_xml(members).orderBy("product_id").collect()]
-    assert rows == [(1, " 012 ", "020", None, "A & B", None, "n/d", "2,5"),
+    assert rows == [(1, " 012 ", "020", "", "A & B", None, "n/d", "2,5"),
                     (1, "013", None, None, "  pad  ", None, None, None)]
 
 

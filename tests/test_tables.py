@@ -105,8 +105,17 @@ def test_export_reads_back_what_was_reconciled(spark, data_dir, scratch):
     assert sorted(exported.collect(), key=repr) == sorted(INV.reconciled(spark, tables).collect(), key=repr)
 
 
+def test_refresh_fails_when_a_url_was_never_fetched(spark, data_dir, scratch):
+    from feedwright.sinks import run_log as RL
+    tables = f"{data_dir}/sf0.001"  # its only url never had an accepted response
+    with pytest.raises(RuntimeError, match="1 catalog urls were not fetched"):
+        REF.refresh_inventory(spark, tables, out_root=scratch)
+    runs = RL.read_runs(spark, REF.run_log_path(scratch)).collect()
+    assert [(r["status"], r["output_path"]) for r in runs] == [("failed", None)]
+
+
 def test_refresh_skips_when_nothing_changed(spark, data_dir, scratch):
-    tables = f"{data_dir}/sf0.001"
+    tables = f"{data_dir}/odd"
     first = REF.refresh_inventory(spark, tables, out_root=scratch).collect()[0]
     assert first["rebuilt"] and first["changed_sources"] == ["catalog_api", "supplier_a", "supplier_b"]
     assert first["row_count"] == INV.reconciled(spark, tables).count()
