@@ -93,7 +93,8 @@ def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
 
     Above a threshold that only good texts pass, the unlabelled pass as often
     as the good ones times their share. The threshold with the lowest ratio,
-    plus its sampling error, gives that share.
+    plus its sampling error, gives that share. From only about a hundred texts
+    it comes out too low, and with it the scores; a thousand are enough.
     """
     cuts = np.quantile(good, np.linspace(0.02, 0.8, 40))
     of_good = np.array([(good >= c).mean() for c in cuts])
