@@ -11,9 +11,11 @@ missed, about once in 9,000 times; at 0.8 once in 300,000.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
@@ -35,6 +37,9 @@ SIMILARITY_PERCENT = 75
 PERMUTATIONS = 48
 BAND_VALUES = 4
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
+#: One bit of each of 1,024 signature values. At the threshold 128 bits differ, with a deviation of 10.6.
+_FINGERPRINT_LONGS = 16
+_MOST_DIFFERENT_BITS = 170
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, in_word: np.ndarray,
@@ -61,16 +66,22 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, in_wo
     return sets
 
 
-def min_max_bands(sets: list[np.ndarray]) -> np.ndarray:
-    """Band keys of non-empty shingle sets, one row of ``BANDS`` for each set."""
+def min_max_values(sets: list[np.ndarray], permutations: int) -> np.ndarray:
+    """The smallest and the largest hash of non-empty shingle sets under each permutation, one row for each set."""
     flat = np.concatenate(sets)
     begin = np.cumsum([0, *map(len, sets[:-1])])
-    values = np.empty((len(sets), 2 * PERMUTATIONS), dtype=np.uint64)
-    for k, (factor, shift) in enumerate(zip(constants(PERMUTATIONS, 13), constants(PERMUTATIONS, 17), strict=True)):
+    values = np.empty((len(sets), 2 * permutations), dtype=np.uint64)
+    for k, (factor, shift) in enumerate(zip(constants(permutations, 13), constants(permutations, 17), strict=True)):
         permuted = flat * factor + shift
         permuted ^= permuted >> np.uint64(32)
         values[:, k] = np.minimum.reduceat(permuted, begin)
-        values[:, PERMUTATIONS + k] = np.maximum.reduceat(permuted, begin)
+        values[:, permutations + k] = np.maximum.reduceat(permuted, begin)
+    return values
+
+
+def min_max_bands(sets: list[np.ndarray]) -> np.ndarray:
+    """Band keys of non-empty shingle sets, one row of ``BANDS`` for each set."""
+    values = min_max_values(sets, PERMUTATIONS)
     bands = values.reshape(len(sets), BANDS, BAND_VALUES) * constants(BAND_VALUES, 19)
     return mix(bands.sum(axis=2, dtype=np.uint64) + constants(BANDS, 23))
 
@@ -101,6 +112,22 @@ def _sketch(texts: pa.Array) -> pa.Array:
         names=["n_shingles", "digest_a", "digest_b", "bands"])
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _fingerprint(texts: pa.Array) -> pa.Array:
+    """One bit of each of many signature values, for texts that have words."""
+    codes, in_word = byte_codes(fold_case=True), is_not_blank()
+    rows = []
+    for data, offsets in text_pieces(texts):
+        values = min_max_values(shingle_sets(data, offsets, codes, in_word), 32 * _FINGERPRINT_LONGS)
+        rows += list(np.packbits((mix(values) & np.uint64(1)).astype(bool), axis=1).view(np.int64))
+    return pa.array(rows, pa.list_(pa.int64()))
+
+
+def _different_bits(left: str, right: str) -> Column:
+    bits = [F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k])) for k in range(_FINGERPRINT_LONGS)]
+    return reduce(Column.__add__, bits)
+
+
 @F.arrow_udf(BooleanType())
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     codes, in_word = byte_codes(fold_case=True), is_not_blank()
@@ -116,14 +143,12 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(found, pa.bool_())
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    needed = stored(texts.join(ids, "id", "left_semi"), "candidate_texts")
-    left = needed.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = needed.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.join(left, "a").join(right, "b")
-                  .where(_similar("text_a", "text_b")).select("a", "b"), "confirmed_links")
+    left = candidates.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = candidates.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    return stored(pairs.hint("merge").join(left, "a").hint("merge").join(right, "b")
+                  .where(_similar("text_a", "text_b")).select("a", "b").distinct(), "confirmed_links")
 
 
 def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
@@ -134,20 +159,26 @@ def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
     whose families are still in several components, each is compared with the
     band's lowest one. In bands that are split even after that, all families
     outside the band's largest component are compared with every family of
-    another component.
+    another component whose fingerprint doesn't rule out a link. A link at the
+    threshold is ruled out once in 30,000 times. A pair that shares several bands
+    is taken from one of them.
     """
     members = families.select("id", "size", F.explode("bands").alias("band"))
     lowest = members.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(lowest, "band"), "band_members")
+    # Candidates grow with the corpus, so they are never broadcast, and all texts are shuffled only here.
+    candidates = stored(texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+                        .join(members.select("id").distinct().hint("merge"), "id", "left_semi")
+                        .select("id", "text", _fingerprint("text").alias("bits")), "candidates")
     first = stored(members.where("id > b").groupBy("id").agg(F.min("b").alias("b")).withColumnRenamed("id", "a"), "first_pairs")
-    links = _confirmed(first, texts)
+    links = _confirmed(first, candidates)
 
     components = connected_components(links)
     of_lowest = components.select(F.col("id").alias("b"), F.col("component_id").alias("component_b"))
     second = stored(members.join(components, "id", "left").join(of_lowest, "b", "left")
                     .where(F.coalesce("component_id", "id") != F.coalesce("component_b", "b"))
                     .select(F.col("id").alias("a"), "b").distinct().join(first, ["a", "b"], "left_anti"), "second_pairs")
-    links = links.union(_confirmed(second, texts))
+    links = links.union(_confirmed(second, candidates))
 
     components = connected_components(links)
     placed = (members.join(components, "id", "left")
@@ -157,14 +188,20 @@ def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
                .agg(F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").drop("parts"))
     placed = stored(placed.join(largest, "band"), "split_bands")
+    compared = families.select("id", "bands").join(candidates.select("id", "bits"), "id")
+    placed = stored(placed.join(compared, "id"), "compared_members")
     outside = placed.where("component != largest").select(
-        "band", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x"))
+        "band", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x"),
+        F.col("bits").alias("bits_x"), F.col("bands").alias("bands_x"))
     rest = (placed.join(outside, "band")
             .where((F.col("component") != F.col("component_x"))
-                   & (100 * F.least("size", "size_x") >= SIMILARITY_PERCENT * F.greatest("size", "size_x")))
+                   & ((F.col("component") == F.col("largest")) | (F.col("id") > F.col("x")))
+                   & (100 * F.least("size", "size_x") >= SIMILARITY_PERCENT * F.greatest("size", "size_x"))
+                   & (_different_bits("bits", "bits_x") <= _MOST_DIFFERENT_BITS)
+                   & (F.array_min(F.array_intersect("bands", "bands_x")) == F.col("band")))
             .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct()
             .join(first.union(second), ["a", "b"], "left_anti"))
-    return links.union(_confirmed(stored(rest, "other_pairs"), texts))
+    return links.union(_confirmed(stored(rest, "other_pairs"), candidates))
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -186,7 +223,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     families = stored(
         sketches.where("n_shingles > 0").groupBy("digest_a", "digest_b", "n_shingles", "bands")
         .agg(F.min("id").alias("id")).withColumnRenamed("n_shingles", "size"), "families")
-    components = connected_components(_links(families.select("id", "size", "bands"), texts))
+    components = connected_components(_links(families, texts))
     groups = (families.join(components, "id", "left")
               .select("digest_a", "digest_b", F.col("size").alias("n_shingles"),
                       F.coalesce("component_id", "id").alias("component_id")))
