@@ -1,51 +1,43 @@
-"""Near-duplicate embeddings by range search on a robust-pruned flat graph.
+"""Near-duplicate embeddings by exact comparison within clusters.
 
-Vectors are clustered, and each belongs to its nearest clusters, so shards
-overlap. A graph is built on every shard, and the edges of all shards are united.
-Each vector then searches the united graph within its own cluster for everything
-in range. A sample of vectors, compared with all others, audits the recall; while
-it is too low, the search is repeated with more overlap.
+Each vector belongs to its nearest cluster. It is also compared with the vectors
+of every other cluster that something in range of it could belong to, which
+follows from the angle to the border between the two clusters. So no link is
+lost, whatever the number of clusters, and clearly separate vectors never meet.
 """
 
 from __future__ import annotations
 
-import warnings
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from feedwright.llm.components import connected_components
-from feedwright.llm.flat_graph import build_graph, range_search
 from feedwright.llm.storage import stored
 from feedwright.llm.vectors import matrix, usable_vectors
 from feedwright.session import read_table
 
 LEAST_COSINE = 0.95
-#: Vectors in a shard; a larger cluster is split into parts.
-SHARD_SIZE = 1_500
-#: Clusters that each vector belongs to, in the first and the later attempts.
-OVERLAPS = (2, 4, 8)
-#: Share of the sampled vectors' links that must be found.
-RECALL = 0.99
-#: Vectors that the clusters are fitted to, and vectors whose links are audited.
+#: Vectors on each side of a comparison; a larger cluster is split into parts.
+SHARD_SIZE = 3_000
+#: Vectors that the clusters are fitted to.
 SAMPLE_SIZE = 20_000
-AUDIT_SIZE = 200
 _MOST_CLUSTERS = 1_000
 _ROUNDS = 6
+_QUERIES_AT_ONCE = 500
+#: Allowance for rounding when a vector's distance to a border is measured.
+_ROUNDING = 1e-9
 
 
 def _unit(points: np.ndarray) -> np.ndarray:
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _sample(vectors: DataFrame, size: int, count: int, purpose: str) -> np.ndarray:
-    """About ``size`` vectors of length 1, chosen by a hash of the id."""
-    draw = F.pmod(F.xxhash64("id", F.lit(purpose)), F.lit(1_000_000)) / 1_000_000
-    return _unit(matrix(vectors.where(draw < size / max(count, 1)).orderBy("id").select("vector").toArrow()["vector"]))
+def _sample(vectors: DataFrame, count: int) -> np.ndarray:
+    """About ``SAMPLE_SIZE`` vectors of length 1, chosen by a hash of the id."""
+    draw = F.pmod(F.xxhash64("id", F.lit("clusters")), F.lit(1_000_000)) / 1_000_000
+    return _unit(matrix(vectors.where(draw < SAMPLE_SIZE / max(count, 1)).orderBy("id").select("vector").toArrow()["vector"]))
 
 
 def cluster_centres(points: np.ndarray, clusters: int) -> np.ndarray:
@@ -60,71 +52,67 @@ def cluster_centres(points: np.ndarray, clusters: int) -> np.ndarray:
     return centres
 
 
-def _nearest_clusters(centres: np.ndarray, overlap: int) -> Column:
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def nearest(vectors: pa.Array) -> pa.Array:
-        scores = matrix(pa.chunked_array([vectors])) @ centres.T if len(vectors) else np.zeros((0, len(centres)))
-        return pa.array(list(np.argsort(-scores, axis=1)[:, :overlap].astype(np.int32)), pa.list_(pa.int32()))
-
-    return nearest("vector")
+def _clusters_in_reach(centres: np.ndarray) -> Column:
+    """A vector's ``own`` cluster, the nearest, and all ``clusters`` up to that number that vectors in range of it can belong to."""
+    gaps = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+    widest = np.sqrt(1 - LEAST_COSINE ** 2)
 
+    @F.arrow_udf("struct<own:int,clusters:array<int>>")
+    def in_reach(vectors: pa.Array) -> pa.Array:
+        points = matrix(pa.chunked_array([vectors]))
+        scores = _unit(points) @ centres.T if len(points) else np.zeros((0, len(centres)))
+        own = scores.argmax(axis=1)
+        # A vector in range is at most this far beyond the plane between the two centres.
+        near = scores.max(axis=1, keepdims=True) - scores <= widest * gaps[own] + _ROUNDING
+        near &= np.arange(len(centres)) <= own[:, None]
+        ends = np.append(0, np.cumsum(near.sum(axis=1)))
+        clusters = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.nonzero(near)[1], pa.int32()))
+        return pa.StructArray.from_arrays([pa.array(own, pa.int32()), clusters], names=["own", "clusters"])
 
-def _shard_edges(shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("id")
-    ids, edges = shard["id"].to_numpy(), build_graph(_unit(matrix(shard["vector"])).astype(np.float32))
-    source, place = np.nonzero(edges >= 0)
-    return pa.table([ids[source], ids[edges[source, place]]], names=["id", "neighbour"])
+    return in_reach("vector")
 
 
 def _links_in_shard(members: pa.Table, asking: pa.Table) -> pa.Table:
-    members = members.sort_by("id")
-    ids, numbers = members["id"].to_numpy(), pd.Index(members["id"].to_numpy())
-    lists = members["neighbours"].combine_chunks()
-    sources = np.repeat(np.arange(len(ids)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    targets = numbers.get_indexer(lists.flatten().to_numpy(zero_copy_only=False))
-    own = numbers.get_indexer(asking["query"].to_numpy())
-    points, queries = _unit(matrix(members["vector"])), _unit(matrix(asking["vector"]))
-    if not len(points):
-        return pa.table([pa.array([], pa.int64())] * 2, names=["a", "b"])
-    row, node = range_search(points, sources[targets >= 0], targets[targets >= 0], own, queries, LEAST_COSINE)
-    a, b = asking["query"].to_numpy()[row], ids[node]
-    return pa.table([np.maximum(a, b)[a != b], np.minimum(a, b)[a != b]], names=["a", "b"])
-
-
-def _links(vectors: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
-    """Pairs (a, b), a > b, of vectors in range of each other."""
-    placed = vectors.select("id", "vector", F.posexplode(_nearest_clusters(centres, overlap)).alias("choice", "cluster"))
-    sizes = placed.groupBy("cluster").agg(F.ceil(F.count("*") / SHARD_SIZE).alias("parts"))
-    placed = stored(placed.join(sizes, "cluster").withColumn("part", F.pmod(F.xxhash64("id"), "parts")), "shards")
-
-    edges = placed.groupBy("cluster", "part").applyInArrow(_shard_edges, "id long, neighbour long")
-    united = edges.groupBy("id").agg(F.collect_set("neighbour").alias("neighbours"))
-    # The queries of a large cluster are split too, and each split meets each part.
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    members = placed.join(united, "id", "left").select("cluster", "part", "id", "vector", "neighbours", every_part.alias("split"))
-    asking = placed.where("choice = 0").select(
-        F.col("cluster").alias("cluster"), F.col("part").alias("split"), F.col("id").alias("query"),
-        F.col("vector").alias("vector"), every_part.alias("part"))
+    """Links of the cluster's own vectors (``asking``) with its members; two own vectors are linked once."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    if len(members) and len(asking):
+        ids, queries = members["id"].to_numpy(), asking["query"].to_numpy()
+        visiting = members["visiting"].to_numpy()
+        points, directions = _unit(matrix(members["vector"])), _unit(matrix(asking["vector"]))
+        for low in range(0, len(queries), _QUERIES_AT_ONCE):
+            row, node = np.nonzero(directions[low:low + _QUERIES_AT_ONCE] @ points.T >= LEAST_COSINE)
+            a, b = queries[low + row], ids[node]
+            once = visiting[node] | (a > b)
+            found.append((np.maximum(a, b)[once], np.minimum(a, b)[once]))
+    return pa.table([np.concatenate(part) for part in zip(*found, strict=True)], names=["a", "b"])
+
+
+def _links(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """All pairs (a, b), a > b, of vectors in range of each other."""
+    placed = stored(vectors.select("id", "vector", _clusters_in_reach(centres).alias("place"))
+                    .select("id", "vector", "place.*"), "places")
+    members = placed.select("id", "vector", "own", F.explode("clusters").alias("cluster"))
+    sizes = (members.groupBy("cluster")
+             .agg(F.ceil(F.count("*") / SHARD_SIZE).alias("parts"),
+                  F.ceil(F.count_if(F.col("own") == F.col("cluster")) / SHARD_SIZE).alias("splits"))
+             .where("splits > 0"))
+    sizes = F.broadcast(stored(sizes, "cluster_sizes"))
+
+    # Each split of a cluster's own vectors meets each part of its members.
+    def some(count: str) -> Column:
+        return F.pmod(F.xxhash64("id"), count)
+
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    members = members.join(sizes, "cluster").select(
+        "cluster", some("parts").alias("part"), every("splits").alias("split"), "id", "vector",
+        (F.col("own") != F.col("cluster")).alias("visiting"))
+    asking = placed.withColumnRenamed("own", "cluster").join(sizes, "cluster").select(
+        F.col("cluster").alias("cluster"), every("parts").alias("part"), some("splits").alias("split"),
+        F.col("id").alias("query"), F.col("vector").alias("vector"))
     keys = ["cluster", "part", "split"]
-    return stored(members.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInArrow(_links_in_shard, "a long, b long")
-                  .distinct(), "links")
-
-
-def audited_recall(vectors: DataFrame, links: DataFrame, count: int) -> float:
-    """Share of the links of about ``AUDIT_SIZE`` vectors, found by comparing these with all, that ``links`` has."""
-    sample = _sample(vectors, AUDIT_SIZE, count, "audit")
-    chosen = F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(1_000_000)) / 1_000_000 < AUDIT_SIZE / max(count, 1)
-
-    @F.arrow_udf(IntegerType())
-    def in_range(column: pa.Array) -> pa.Array:
-        points = matrix(pa.chunked_array([column]))
-        return pa.array((_unit(points) @ sample.T >= LEAST_COSINE).sum(axis=1).astype(np.int32)
-                        if len(points) and len(sample) else np.zeros(len(points), np.int32))
-
-    true = (vectors.agg(F.sum(in_range("vector"))).first()[0] or 0) - len(sample)
-    ends = links.select(F.col("a").alias("id")).union(links.select(F.col("b").alias("id")))
-    found = ends.join(vectors.where(chosen).select("id"), "id").count()
-    return found / true if true > 0 else 1.0
+    return stored(members.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInArrow(_links_in_shard, "a long, b long"), "links")
 
 
 def embedding_duplicates(rows: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -139,17 +127,9 @@ def embedding_duplicates(rows: DataFrame, id_column: str = "vec_id", vector_colu
     usable = usable_vectors(rows, id_column, vector_column)
     vectors = stored(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct_vectors")
     count = vectors.count()
-    sample = _sample(vectors, SAMPLE_SIZE, count, "clusters")
-    links = None
+    sample = _sample(vectors, count)
     if len(sample):
-        centres = cluster_centres(sample, min(-(-count // SHARD_SIZE), _MOST_CLUSTERS))
-        for overlap in OVERLAPS:
-            links = _links(vectors, centres, overlap)
-            recall = audited_recall(vectors, links, count)
-            if recall >= RECALL or overlap >= len(centres):
-                break
-        if recall < RECALL:
-            warnings.warn(f"{recall:.1%} of the sampled links were found", stacklevel=2)
+        links = _links(vectors, cluster_centres(sample, min(-(-count // SHARD_SIZE), _MOST_CLUSTERS)))
     else:
         links = rows.sparkSession.createDataFrame([], "a long, b long")
 

@@ -33,3 +33,17 @@ def test_same_links_as_brute_force(spark):
     assert (got["component_id"].to_numpy()[:4000] == groups).mean() > 0.995
     assert (got["n_links"][4000:] == 0).all() and got["kept"][4000:].all()
     assert embedding_duplicates(table.limit(0)).count() == 0
+
+
+def test_no_link_is_lost_between_clusters(spark):
+    random = np.random.default_rng(6)
+    points = random.standard_normal((24_000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    aside = random.standard_normal((12_000, 32))
+    aside -= (aside * points[:12_000]).sum(axis=1, keepdims=True) * points[:12_000]
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    points[12_000:] = 0.955 * points[:12_000] + np.sqrt(1 - 0.955 ** 2) * aside
+    table = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    got = embedding_duplicates(table).toPandas().set_index("vec_id").sort_index()
+    assert (got["n_links"] == 1).all()
+    assert (got["component_id"] == np.arange(24_000) % 12_000).all()
