@@ -26,6 +26,8 @@ from feedwright.session import read_table
 DEPTH = 2
 #: A run of words recurs if it stands in so many documents.
 MIN_DOCUMENTS = 10
+#: A line of more words than this recurs from two documents on.
+LONG_LINE = 50
 #: Share of a line's runs that must recur.
 SIMILARITY = 0.75
 _MOST_RUNS = 4
@@ -33,11 +35,12 @@ _SHORTEST_RUN = 3
 _VARIABLE = np.uint64(1)
 
 _RUN = (StructType().add("line", "integer").add("run", "integer").add("runs", "integer").add("first", "boolean")
-        .add("template", "long"))
+        .add("template", "long").add("words", "integer").add("line_words", "integer").add("text_words", "integer"))
 
 
 def template_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The runs of words of all lines: text, line in the text, run in the line, the line's number of runs, and the hash."""
+    """The runs of words of all lines: text, line in the text, run in the line, the line's number of runs, the hash,
+    and the number of words in the run, in the line and in the text."""
     starts, ends, first = word_spans(data, offsets, is_not_blank())
     words = hash_spans(data, starts, ends, byte_codes(fold_case=True))
     digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
@@ -64,7 +67,9 @@ def template_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     placed = mix(words + place.astype(np.uint64) * constants(1, 37)[0])
     sums = np.add.reduceat(placed, new_run) if len(new_run) else placed
     hashes = mix(mix(sums + run[new_run].astype(np.uint64)) + branch[of_line])
-    return owner[new_run], line[new_run], run[new_run], runs[of_line], hashes
+    lengths = np.diff(np.append(new_run, len(words)))
+    return (owner[new_run], line[new_run], run[new_run], runs[of_line], hashes,
+            lengths, count[of_line], np.diff(first)[owner[new_run]])
 
 
 @F.arrow_udf(ArrayType(_RUN))
@@ -73,13 +78,14 @@ def _line_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         parts, counts = [], [np.zeros(1, np.int64)]
         for data, offsets in text_pieces(texts):
-            owner, line, run, runs, hashes = template_runs(data, offsets)
+            owner, line, run, runs, hashes, *words = template_runs(data, offsets)
             first = np.zeros(len(hashes), bool)
             first[np.unique(mix(hashes + owner.astype(np.uint64)), return_index=True)[1]] = True
-            parts.append((line.astype(np.int32), (1 << run).astype(np.int32), runs.astype(np.int32), first, hashes.view(np.int64)))
+            parts.append((line.astype(np.int32), (1 << run).astype(np.int32), runs.astype(np.int32), first, hashes.view(np.int64),
+                          *(w.astype(np.int32) for w in words)))
             counts.append(np.bincount(owner, minlength=len(offsets) - 1))
         columns = [pa.array(np.concatenate(c)) for c in zip(*parts, strict=True)] if parts else [
-            pa.array([], t) for t in (pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64())]
+            pa.array([], t) for t in (*[pa.int32()] * 3, pa.bool_(), pa.int64(), *[pa.int32()] * 3)]
         rows = pa.StructArray.from_arrays(columns, names=_RUN.names)
         yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), rows)
 
@@ -97,13 +103,19 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     """Lines to drop: ``document`` (a hash of ``doc_id`` and ``text``) and the numbers of its ``lines`` from 0.
 
     Of the documents that share a template, the one with the lowest hash keeps
-    it, so no content vanishes from the corpus.
+    it, so no content vanishes from the corpus. Long lines that fewer than
+    ``min_documents`` share stay in documents that consist mostly of shared
+    runs: these may be near-duplicates, which are to be found whole.
     """
     runs = stored(documents.select(F.xxhash64("doc_id", "text").alias("document"), F.inline(_line_runs("text"))), "runs")
-    recurring = (runs.groupBy("template")
-                 .agg(F.count_if("first").alias("documents"), F.min("document").alias("keeper"))
-                 .where(F.col("documents") >= min_documents).drop("documents"))
-    return (runs.join(recurring, "template").where("document != keeper")
+    templates = runs.groupBy("template").agg(F.count_if("first").alias("documents")).where("documents > 1")
+    shared = stored(runs.join(templates, "template"), "shared_runs")
+    copies = shared.groupBy("document").agg((F.sum("words") >= SIMILARITY * F.max("text_words")).alias("copy"))
+    common = F.col("documents") >= min_documents
+    recurring = stored(shared.where(common | (F.col("line_words") > LONG_LINE)).join(copies, "document")
+                       .withColumn("stays", ~common & F.col("copy")), "recurring_runs")
+    keepers = recurring.groupBy("template").agg(F.min(F.struct(~F.col("stays"), "document"))["document"].alias("keeper"))
+    return (recurring.join(keepers, "template").where("document != keeper and not stays")
             .groupBy("document", "line")
             .agg(F.bit_count(F.bit_or("run")).alias("found"), F.max("runs").alias("runs"))
             .where(F.col("found") >= SIMILARITY * F.col("runs"))

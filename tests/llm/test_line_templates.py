@@ -48,3 +48,15 @@ def test_documents_of_recurring_lines_go(spark):
     got = found.collect()
     assert len(got) == 3 and {50, 51} < {r.doc_id for r in got}
     assert without_recurring_lines(documents.limit(0)).count() == 0
+
+
+def test_long_lines_recur_from_two_documents_on(spark):
+    draw = random.Random(5)
+    passage, copied = _words(draw, 60), [_words(draw, 60) for _ in range(3)]
+    texts = [f"{_words(draw, 100)}\n{passage}\n{_words(draw, 90)}" for _ in range(3)]
+    texts += ["\n".join([*copied, _words(draw, 5)]) for _ in range(2)]  # near-duplicates stay whole
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in drop_recurring_lines(documents).collect()}
+    assert sum(passage in r.text for r in found.values()) == 1
+    assert sorted(found[k].n_dropped for k in range(3)) == [0, 1, 1]
+    assert [found[k].text for k in (3, 4)] == texts[3:]
