@@ -170,12 +170,13 @@ def train_language_model(labelled: DataFrame, vocabulary: Vocabulary, id_column:
     hashes = _vocabulary_hashes(vocabulary)
     probabilities = np.full((len(hashes), max(len(languages), 1)), 1 / len(hashes))
     if languages:
-        encoded = [w.encode("utf-8")[:LONGEST_WORD - 1] for w in table.index]
+        encoded = [w.encode("utf-8") for w in table.index]
         ends = np.cumsum([len(w) for w in encoded])
-        starts = np.append(0, ends[:-1])
+        starts, ends, first = _cut_long_words(np.append(0, ends[:-1]), ends, np.arange(len(ends) + 1))
+        weights = np.repeat(table.to_numpy(dtype=float), np.diff(first), axis=0)
         laid_out = _Words(np.frombuffer(b"".join(encoded), np.uint8), starts, ends, hashes)
         for _ in range(_ROUNDS):
-            counts = laid_out.expected_counts(probabilities, table.to_numpy(dtype=float)) + _SMOOTHING
+            counts = laid_out.expected_counts(probabilities, weights) + _SMOOTHING
             probabilities = counts / counts.sum(axis=0)
     return LanguageModel(languages, hashes, probabilities)
 

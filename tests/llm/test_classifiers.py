@@ -26,6 +26,13 @@ def test_language(spark):
     assert found == ["de", "en", UNKNOWN, UNKNOWN, UNKNOWN]
 
 
+def test_language_is_learned_from_whole_long_words(spark):
+    rows = [(k, "ab" * 16 + ("und" if k % 2 else "the") * 10, "de" if k % 2 else "en") for k in range(40)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), default_vocabulary())
+    texts = spark.createDataFrame([("undundund",), ("thethethe",)], "text string")
+    assert [r[0].lang for r in texts.select(identify_language(F.col("text"), model)).collect()] == ["de", "en"]
+
+
 def test_toxicity_ignores_neutral_mentions(spark):
     draw = random.Random(2)
     # Made up for the test: insults stand next to one group more often than next to others.
