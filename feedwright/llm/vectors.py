@@ -27,4 +27,5 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
     """The vectors of an Arrow column, one per row."""
     values = column.combine_chunks()
-    return values.flatten().to_numpy().reshape(len(values), -1) if len(values) else np.zeros((0, 0))
+    components = values.flatten().to_numpy()
+    return components.reshape(len(values), len(components) // max(len(values), 1))
