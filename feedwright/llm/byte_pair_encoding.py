@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwright.llm.storage import unused_name
 from feedwright.llm.text_arrays import text_pieces
 from feedwright.session import read_table
 
@@ -239,9 +240,14 @@ def default_vocabulary() -> Vocabulary:
 
 
 def encoded_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``documents`` with its texts as token ids (``token_ids``) and decoded again (``decoded_text``)."""
-    return (documents.withColumn("__coded", encode_and_decode(F.col("text"), vocabulary))
-            .select(*documents.columns, "__coded.*"))
+    """``documents`` with its texts as token ids (``token_ids``) and decoded again (``decoded_text``).
+
+    These take the place of columns that already have their names.
+    """
+    coded = unused_name(documents, "coded")
+    others = [c for c in documents.columns if c.lower() not in ("token_ids", "decoded_text")]
+    return (documents.withColumn(coded, encode_and_decode(F.col("text"), vocabulary))
+            .select(*others, f"{coded}.*"))
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ A line's branch is its number of words and its leading words; words with digits
 are variable fields and count as equal. Below the branch, the rest of the line is
 cut into up to four runs of words. A template recurs in a line when three quarters
 of these runs, at the same place of the same branch, stand in many documents;
-what differs in the remaining run is a variable field too. Templates are counted
+what differs in the remaining run is a variable field too. Lines that have hardly
+any letters outside variable fields, such as rows of numbers and brackets in source
+code, are never templates. Templates are counted
 with one aggregation over hashes of the runs, so no branch is ever gathered.
 """
 
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from feedwright.llm.storage import stored
-from feedwright.llm.text_arrays import byte_codes, constants, hash_spans, is_not_blank, mix, text_pieces, word_spans
+from feedwright.llm.storage import stored, unused_name
+from feedwright.llm.text_arrays import byte_codes, constants, hash_spans, is_letter, is_not_blank, mix, text_pieces, word_spans
 from feedwright.session import read_table
 
 #: Leading words that choose the branch.
@@ -30,6 +32,8 @@ MIN_DOCUMENTS = 10
 LONG_LINE = 50
 #: Share of a line's runs that must recur.
 SIMILARITY = 0.75
+#: Letters that a template has outside its variable fields, at least.
+MIN_LETTERS = 12
 _MOST_RUNS = 4
 _SHORTEST_RUN = 3
 _VARIABLE = np.uint64(1)
@@ -39,12 +43,15 @@ _RUN = (StructType().add("line", "integer").add("run", "integer").add("runs", "i
 
 
 def template_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The runs of words of all lines: text, line in the text, run in the line, the line's number of runs, the hash,
+    """The runs of words of all lines with enough letters: text, line in the text, run in the line, the line's number of runs, the hash,
     and the number of words in the run, in the line and in the text."""
     starts, ends, first = word_spans(data, offsets, is_not_blank())
     words = hash_spans(data, starts, ends, byte_codes(fold_case=True))
     digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
-    words[digits[ends] > digits[starts]] = _VARIABLE
+    variable = digits[ends] > digits[starts]
+    words[variable] = _VARIABLE
+    letters = np.append(0, np.cumsum(is_letter()[data]))
+    constant = np.where(variable, 0, letters[ends] - letters[starts])
 
     breaks = np.flatnonzero(data == 10)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
@@ -68,8 +75,10 @@ def template_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     sums = np.add.reduceat(placed, new_run) if len(new_run) else placed
     hashes = mix(mix(sums + run[new_run].astype(np.uint64)) + branch[of_line])
     lengths = np.diff(np.append(new_run, len(words)))
-    return (owner[new_run], line[new_run], run[new_run], runs[of_line], hashes,
-            lengths, count[of_line], np.diff(first)[owner[new_run]])
+    enough = (np.add.reduceat(constant, begins) if len(begins) else constant)[of_line] >= MIN_LETTERS
+    return tuple(column[enough] for column in (
+        owner[new_run], line[new_run], run[new_run], runs[of_line], hashes, lengths, count[of_line],
+        np.diff(first)[owner[new_run]]))
 
 
 @F.arrow_udf(ArrayType(_RUN))
@@ -108,13 +117,15 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     runs: these may be near-duplicates, which are to be found whole.
     """
     runs = stored(documents.select(F.xxhash64("doc_id", "text").alias("document"), F.inline(_line_runs("text"))), "runs")
-    templates = runs.groupBy("template").agg(F.count_if("first").alias("documents")).where("documents > 1")
+    # Stored aggregates leave the joins two plain shuffles, in which a template of very many lines can be split.
+    templates = stored(runs.groupBy("template").agg(F.count_if("first").alias("documents")).where("documents > 1"), "templates")
     shared = stored(runs.join(templates, "template"), "shared_runs")
     copies = shared.groupBy("document").agg((F.sum("words") >= SIMILARITY * F.max("text_words")).alias("copy"))
     common = F.col("documents") >= min_documents
     recurring = stored(shared.where(common | (F.col("line_words") > LONG_LINE)).join(copies, "document")
                        .withColumn("stays", ~common & F.col("copy")), "recurring_runs")
-    keepers = recurring.groupBy("template").agg(F.min(F.struct(~F.col("stays"), "document"))["document"].alias("keeper"))
+    keepers = stored(recurring.groupBy("template")
+                     .agg(F.min(F.struct(~F.col("stays"), "document"))["document"].alias("keeper")), "keepers")
     return (recurring.join(keepers, "template").where("document != keeper and not stays")
             .groupBy("document", "line")
             .agg(F.bit_count(F.bit_or("run")).alias("found"), F.max("runs").alias("runs"))
@@ -122,18 +133,21 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
             .groupBy("document").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``documents`` with the recurring lines taken out of ``text``, and ``n_dropped``, the number of these lines.
+def drop_recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
+                         count_column: str = "n_dropped") -> DataFrame:
+    """``documents`` with the recurring lines taken out of ``text``, and their number in ``count_column``.
 
     All rows stay. Null and empty texts have no lines to drop, and blank lines
-    are never dropped.
+    are never dropped. Rows that repeat an id and its text are one document. A
+    column that already has the name of ``count_column`` is replaced.
     """
-    found = recurring_lines(documents, min_documents).select(F.col("document").alias("__document"), "lines")
-    joined = (documents.withColumn("__document", F.xxhash64("doc_id", "text"))
-              .join(found.withColumnRenamed("lines", "__lines"), "__document", "left"))
+    key, lines = unused_name(documents, "line_key"), unused_name(documents, "line_numbers")
+    found = recurring_lines(documents, min_documents).select(F.col("document").alias(key), F.col("lines").alias(lines))
+    joined = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left")
     return joined.select(
-        *[_without_lines("text", "__lines").alias("text") if c == "text" else F.col(c) for c in documents.columns],
-        F.coalesce(F.size("__lines"), F.lit(0)).alias("n_dropped"))
+        *[_without_lines("text", lines).alias("text") if c == "text" else F.col(c)
+          for c in documents.columns if c.lower() != count_column.lower()],
+        F.coalesce(F.size(lines), F.lit(0)).alias(count_column))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +157,8 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without recurring lines; a document that consisted of nothing else goes."""
-    cleaned = drop_recurring_lines(documents).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    count = unused_name(documents, "n_dropped")
+    cleaned = drop_recurring_lines(documents, count_column=count).where((F.col(count) == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in documents.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return cleaned.select(documents.columns)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedwright.llm.storage import stored
+from feedwright.llm.storage import stored, unused_name
 from feedwright.session import read_table
 
 #: Weights of the sources in the order of their names, repeating.
@@ -166,14 +166,14 @@ def mixture(documents: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """``documents`` with each row as often as the mix takes it; other columns stay."""
-    copies = mixture(documents).groupBy("key").agg(F.sort_array(F.collect_list("copies")).alias("__copies"))
+    """``documents`` with each row as often as the mix takes it; other columns stay, whatever their names."""
+    key, copies, copy = (unused_name(documents, name) for name in ("mix_key", "mix_copies", "mix_copy"))
+    taken = mixture(documents).groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_list("copies")).alias(copies))
     # Rows that repeat an id and its text share a key: the first of them gets the first number of copies, and so on.
-    number = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
-    keyed = documents.withColumn("__key", F.xxhash64("doc_id", "text")).join(
-        copies.withColumnRenamed("key", "__key"), "__key")
-    repeated = keyed.withColumn("__copies", F.element_at("__copies", number)).where("__copies > 0")
-    return (repeated.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies")))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    keyed = documents.withColumn(key, F.xxhash64("doc_id", "text")).join(taken, key)
+    repeated = keyed.withColumn(copies, F.element_at(copies, number)).where(F.col(copies) > 0)
+    return (repeated.withColumn(copy, F.explode(F.sequence(F.lit(1), copies)))
             .select(documents.columns))
 
 

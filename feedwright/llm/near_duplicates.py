@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from feedwright.llm.components import connected_components
-from feedwright.llm.storage import stored
+from feedwright.llm.storage import stored, unused_name
 from feedwright.llm.text_arrays import (
     byte_codes,
     constants,
@@ -40,6 +40,7 @@ BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: One bit of each of 1,024 signature values. At the threshold 128 bits differ, with a deviation of 10.6.
 _FINGERPRINT_LONGS = 16
 _MOST_DIFFERENT_BITS = 170
+_KEY = ["id_key", "text_key"]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray, in_word: np.ndarray,
@@ -167,8 +168,8 @@ def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
     lowest = members.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(lowest, "band"), "band_members")
     # Candidates grow with the corpus, so they are never broadcast, and all texts are shuffled only here.
-    candidates = stored(texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-                        .join(members.select("id").distinct().hint("merge"), "id", "left_semi")
+    wanted = families.select("id", *_KEY).join(members.select("id").distinct(), "id", "left_semi")
+    candidates = stored(texts.join(wanted.hint("merge"), _KEY).dropDuplicates(_KEY)
                         .select("id", "text", _fingerprint("text").alias("bits")), "candidates")
     first = stored(members.where("id > b").groupBy("id").agg(F.min("b").alias("b")).withColumnRenamed("id", "a"), "first_pairs")
     links = _confirmed(first, candidates)
@@ -204,6 +205,31 @@ def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
     return links.union(_confirmed(stored(rest, "other_pairs"), candidates))
 
 
+def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Texts with a key that only rows with the same id and text share."""
+    known = F.coalesce(F.col(id_column).cast("long"), F.lit(-2**63))
+    return documents.select(known.alias("id_key"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text"))
+
+
+def _grouped(texts: DataFrame) -> DataFrame:
+    """Every text's key, ``n_shingles`` and the number of its ``component``; null where it has no shingles.
+
+    Texts with equal shingle sets are one family from the start, so thousands of
+    exact copies cost one comparison.
+    """
+    sketches = stored(texts.select(*_KEY, _sketch("text").alias("sketch")).select(*_KEY, "sketch.*"), "sketches")
+    families = stored(
+        sketches.where("n_shingles > 0").groupBy("digest_a", "digest_b", "n_shingles", "bands")
+        .agg(F.min(F.struct(*_KEY)).alias("first"))
+        .select("digest_a", "digest_b", F.col("n_shingles").alias("size"), "bands", "first.*",
+                F.monotonically_increasing_id().alias("id")), "families")
+    components = connected_components(_links(families, texts))
+    groups = stored(families.join(components, "id", "left")
+                    .select("digest_a", "digest_b", F.col("size").alias("n_shingles"),
+                            F.coalesce("component_id", "id").alias("component")), "family_components")
+    return sketches.drop("bands").join(groups, ["digest_a", "digest_b", "n_shingles"], "left").select(*_KEY, "n_shingles", "component")
+
+
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -214,22 +240,14 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     ASCII white space and A-Z match a-z. Null and blank texts have no shingles
     and are linked with nothing; other columns are not read.
 
-    Documents with equal shingle sets are one family from the start, so
-    thousands of exact copies cost one comparison. Rows that repeat an id stay
-    separate rows.
+    Rows that repeat an id stay separate rows and are linked only if their texts
+    are similar. A null id is never the smallest while its group has others.
     """
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    sketches = stored(texts.select("id", _sketch("text").alias("sketch")).select("id", "sketch.*"), "sketches")
-    families = stored(
-        sketches.where("n_shingles > 0").groupBy("digest_a", "digest_b", "n_shingles", "bands")
-        .agg(F.min("id").alias("id")).withColumnRenamed("n_shingles", "size"), "families")
-    components = connected_components(_links(families, texts))
-    groups = (families.join(components, "id", "left")
-              .select("digest_a", "digest_b", F.col("size").alias("n_shingles"),
-                      F.coalesce("component_id", "id").alias("component_id")))
-    return (sketches.drop("bands").join(groups, ["digest_a", "digest_b", "n_shingles"], "left")
-            .select(F.col("id").alias(id_column), "n_shingles",
-                    F.coalesce("component_id", "id").alias("component_id"))
+    grouped = stored(_grouped(_keyed(documents, id_column, text_column)), "groups")
+    known = F.when(F.col("id_key") != -2**63, F.col("id_key"))
+    smallest = stored(grouped.where("component is not null").groupBy("component").agg(F.min(known).alias("component_id")), "smallest_ids")
+    return (grouped.join(smallest, "component", "left")
+            .select(known.alias(id_column), "n_shingles", F.coalesce("component_id", known).alias("component_id"))
             .withColumn("kept", F.col(id_column) == F.col("component_id")))
 
 
@@ -239,6 +257,23 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, the one with the lowest id."""
-    dropped = near_duplicates(documents).where(~F.col("kept")).select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` with one row of each near-duplicate group, the one with the lowest id.
+
+    Rows are dropped, not ids: a row stays if its text is unlike all others, even
+    if it repeats an id or has none. Rows without words all stay.
+    """
+    grouped = stored(_grouped(_keyed(documents, "doc_id", "text")).where("component is not null"), "groups")
+    order = F.struct(F.col("id_key") == -2**63, *_KEY)
+    keepers = stored(grouped.groupBy("component").agg(F.min(order).alias("first")), "keepers")
+    rows = (grouped.groupBy("component", *_KEY).agg(F.count("*").alias("rows")).join(keepers, "component")
+            .withColumn("keeps", F.struct(*_KEY) == F.struct("first.id_key", "first.text_key")))
+    marks = stored(rows.where("not keeps or rows > 1").select(*_KEY, "keeps"), "dropped_or_repeated")
+
+    names = {c: unused_name(documents, c) for c in _KEY}
+    keyed = documents.withColumns({names["id_key"]: F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)),
+                                   names["text_key"]: F.xxhash64("text")})
+    marks = marks.withColumnsRenamed(names)
+    keys = list(names.values())
+    others = keyed.join(marks, keys, "left_anti")
+    repeated = keyed.join(marks.where("keeps"), keys, "left_semi").dropDuplicates(keys)
+    return others.union(repeated).select(documents.columns)

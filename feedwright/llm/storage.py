@@ -1,4 +1,4 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and names for their columns."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = f"{new_run_folder(f'{work_dir(spark)}/llm')}/{name}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -116,7 +116,8 @@ def train_toxicity_model(labelled: DataFrame, penalty: float = _SWAP_PENALTY) ->
     """Fit to a bounded sample of labelled texts: columns ``text`` and ``toxic`` (0 or 1).
 
     The features that tell the classes apart best are chosen on Spark; the
-    driver gets only those.
+    driver gets only those. Without texts of both classes nothing tells them
+    apart, and every text scores 0.5.
     """
     rows = stored(labelled.select(F.monotonically_increasing_id().alias("row"), F.col("toxic").cast("int").alias("toxic"),
                                   _labelled_features("text").alias("features"))
@@ -124,8 +125,7 @@ def train_toxicity_model(labelled: DataFrame, penalty: float = _SWAP_PENALTY) ->
     totals = {toxic: n for toxic, n in rows.groupBy("toxic").count().collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     if not n_toxic or not n_clean:
-        share = 0.5 if n_toxic == n_clean else float(n_toxic > 0)
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 8 * share - 4)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
     p, q, pooled = F.col("t") / n_toxic, F.col("c") / n_clean, (F.col("t") + F.col("c")) / (n_toxic + n_clean)
     chosen = (rows.select("toxic", F.explode("original").alias("feature")).groupBy("feature")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
@@ -193,6 +193,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def without_toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those that score as toxic."""
+    """``documents`` without those that score as toxic; all of them if the labels have only one class."""
     model = model_from_labels(documents, labels)
     return documents.where(toxicity_score(F.col("text"), model) < TOXIC_FROM)

@@ -60,3 +60,12 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert sum(passage in r.text for r in found.values()) == 1
     assert sorted(found[k].n_dropped for k in range(3)) == [0, 1, 1]
     assert [found[k].text for k in (3, 4)] == texts[3:]
+
+
+def test_numbers_and_brackets_are_no_templates(spark):
+    texts = [f"{k} {k * 3} {k * 7}\n}}\n    return {k}\nRead all the news of {k} May\n" for k in range(20)]
+    documents = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, n_dropped int")
+    found = drop_recurring_lines(documents).collect()
+    assert sorted(r.n_dropped for r in found) == [0] + [1] * 19
+    assert all(r.text.split("\n")[:3] == texts[r.doc_id].split("\n")[:3] for r in found)
+    assert without_recurring_lines(documents).select("n_dropped").distinct().count() == 20
