@@ -16,6 +16,8 @@ it, in which case it is reported as catalog_only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,57 +48,73 @@ INVENTORY_WITH_CATALOG_COLUMNS = (
     INVENTORY_COLUMNS[:14] + ("catalog_qty", "catalog_unit_price") + INVENTORY_COLUMNS[14:])
 
 
-def _stack(sources: dict[str, tuple[DataFrame, str, str, tuple[str, ...]]]) -> DataFrame:
+def _stack(sources: dict[str, tuple[DataFrame, str, str, tuple[str, ...]]], carried: tuple[str, ...] = ()) -> DataFrame:
     """Rows of every source with product_id, qty, price and a struct column
-    named after the source holding its fields (null in other sources' rows)."""
+    named after the source holding its fields (null in other sources' rows).
+    Columns named in ``carried`` come along."""
     parts = []
     for tag, (df, qty, price, fields) in sources.items():
         parts.append(df.select(
             "product_id",
             F.col(qty).cast("bigint").alias("_qty"),
             F.col(price).cast("double").alias("_price"),
-            F.struct(*fields).alias(tag)))
+            F.struct(*fields).alias(tag), *carried))
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
     return stacked
 
 
-def keyed_sources(a: DataFrame, b: DataFrame, catalog: DataFrame | None = None,
-                  catalog_fields: tuple[str, ...] = _C_FIELDS) -> DataFrame:
-    """Group all inputs by product_id in one shuffle.
-
-    Columns: product_id, ``<tag>_rows`` and ``<tag>`` (the row when there is
-    exactly one) for tags a, b and c, and ``quarantined``: the key is null,
-    repeats within a source, or has a negative quantity or unit price in any
-    source.
-    """
+def inventory_sources(a: DataFrame, b: DataFrame, catalog: DataFrame | None,
+                      catalog_fields: tuple[str, ...] = _C_FIELDS) -> dict[str, tuple[DataFrame, str, str, tuple[str, ...]]]:
+    """The inputs by tag, each with its quantity and price columns and the fields that the rules use."""
     sources = {"a": (a, "qty", "unit_price", _A_FIELDS),
                "b": (b, "qty", "unit_price", _B_FIELDS)}
     if catalog is not None:
         sources["c"] = (catalog, "catalog_qty", "catalog_unit_price", catalog_fields)
-    stacked = _stack(sources)
+    return sources
+
+
+def stacked_facts(sources: dict[str, tuple[DataFrame, str, str, tuple[str, ...]]], by: tuple[str, ...] = ()) -> DataFrame:
+    """What the rules need of each product, per value of the ``by`` columns.
+
+    Columns: product_id, ``by``, ``negative`` (some quantity or price is),
+    ``keyed`` (rows with a key), and ``<tag>_rows`` and ``<tag>`` (some row) of
+    every source.
+    """
     negative = F.coalesce(F.col("_qty") < 0, F.lit(False)) | F.coalesce(F.col("_price") < 0, F.lit(False))
     # Null keys are found by counting non-null keys in the group rather than
     # by a predicate on the key: a key predicate would be pushed below the
     # union into every input and re-evaluate the key normalization there.
-    aggs = [F.bool_or(negative).alias("_negative"), F.count("product_id").alias("_keyed")]
-    for tag in sources:
-        aggs.append(F.count(tag).alias(f"{tag}_rows"))
-        aggs.append(F.any_value(tag, ignoreNulls=True).alias(tag))
-    grouped = stacked.groupBy("product_id").agg(*aggs)
-    repeated = None
+    aggs = [F.bool_or(negative).alias("negative"), F.count("product_id").alias("keyed")]
     for tag in sources:
-        cond = F.col(f"{tag}_rows") > 1
-        repeated = cond if repeated is None else (repeated | cond)
-    quarantined = (F.col("_keyed") == 0) | repeated | F.col("_negative")
-    out = grouped.withColumn("quarantined", quarantined).drop("_negative", "_keyed")
+        aggs += [F.count(tag).alias(f"{tag}_rows"), F.any_value(tag, ignoreNulls=True).alias(tag)]
+    return _stack(sources, by).groupBy("product_id", *by).agg(*aggs)
+
+
+def keyed_sources(a: DataFrame, b: DataFrame, catalog: DataFrame | None = None,
+                  catalog_fields: tuple[str, ...] = _C_FIELDS) -> DataFrame:
+    """Group all inputs by product_id in one shuffle.
+
+    Columns: product_id, ``<tag>_rows`` and ``<tag>`` (the row when there is
+    exactly one) for tags a, b and c, and ``quarantined``: the key is null,
+    repeats within a source, or has a negative quantity or unit price in any
+    source.
+    """
+    sources = inventory_sources(a, b, catalog, catalog_fields)
+    out = with_quarantine(stacked_facts(sources), tuple(sources))
     if catalog is None:
         out = out.withColumn("c_rows", F.lit(0).cast("bigint")).withColumn(
             "c", F.lit(None).cast(f"struct<{','.join(f + ':string' for f in catalog_fields)}>"))
     return out
 
 
+def with_quarantine(facts: DataFrame, tags: tuple[str, ...]) -> DataFrame:
+    """``facts`` with ``quarantined`` in place of what it is decided from."""
+    repeated = reduce(Column.__or__, [F.col(f"{tag}_rows") > 1 for tag in tags])
+    return facts.withColumn("quarantined", (F.col("keyed") == 0) | repeated | F.col("negative")).drop("negative", "keyed")
+
+
 def quarantined_keys(a: DataFrame, b: DataFrame, catalog: DataFrame) -> DataFrame:
     """Non-null product ids left out of the reconciliation (one row each)."""
     g = keyed_sources(a, b, catalog)
@@ -130,8 +148,8 @@ def supplier_view(a: DataFrame, b: DataFrame) -> DataFrame:
     return g.select("product_id", *[cols[c].alias(c) for c in SUPPLIER_VIEW_COLUMNS[1:]])
 
 
-def _aligned(g: DataFrame) -> DataFrame:
-    """Supplier view and catalog combined for each clean key in (A and B) or C."""
+def _aligned(g: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Supplier view and catalog combined for each clean key in (A and B) or C; ``carried`` columns come along."""
     in_view = (F.col("a_rows") == 1) & (F.col("b_rows") == 1)
     in_cat = F.col("c_rows") == 1
     g = g.where(~F.col("quarantined") & (in_view | in_cat))
@@ -162,6 +180,7 @@ def _aligned(g: DataFrame) -> DataFrame:
         v("stock_gap").alias("stock_gap"),
         F.col("c.catalog_qty").cast("bigint").alias("catalog_qty"),
         F.col("c.catalog_unit_price").cast("double").alias("catalog_unit_price"),
+        *carried,
     )
 
 
@@ -193,6 +212,11 @@ def classify(aligned: DataFrame, t: R.ReviewThresholds = R.ReviewThresholds()) -
                           F.col("price_gap_flag"), F.col("stock_gap_flag")))
 
 
+def reviewed(grouped: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Inventory rows of grouped products (see keyed_sources), followed by the ``carried`` columns."""
+    return classify(_aligned(grouped, carried)).select(*INVENTORY_COLUMNS, *carried)
+
+
 def reconcile_inventory(a: DataFrame, b: DataFrame, catalog: DataFrame,
                         keep_catalog_columns: bool = False,
                         thresholds: R.ReviewThresholds = R.ReviewThresholds(),

@@ -31,29 +31,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CATALOG_FIELDS: tuple[str, ...] = (
     "product_id", "aic", "ean", "description", "supplier", "catalog_qty", "catalog_unit_price",
 )
-
-
-def product_list(body: Column) -> Column:
-    """``array<variant>`` of records, or null when the body has another shape.
-
-    The body is parsed twice here; on many rows use ``with_products``,
-    which parses each body once.
-    """
-    return _records_of(F.try_parse_json(body))
-
-
-def _records_of(parsed: Column) -> Column:
-    return F.coalesce(F.try_variant_get(parsed, "$", "array<variant>"),
-                      F.try_variant_get(parsed, "$.products", "array<variant>"))
+_END = "end of body"
 
 
 def with_products(payloads: DataFrame) -> DataFrame:
     """Adds ``products`` (the record array) and ``accepted`` (status 200 and a
     well-shaped body). The parsed body is its own projection, so each body is
-    parsed once however often the result is used."""
-    parsed = payloads.withColumn(
-        "_parsed", F.when(F.col("http_status") == 200, F.try_parse_json("body")))
-    return (parsed.withColumn("products", _records_of(F.col("_parsed")))
+    parsed once however often the result is used.
+
+    The parser ignores whatever follows the first JSON value. The body is
+    therefore parsed as the first item of a list with a known second one: text
+    after the value breaks that list.
+    """
+    listed = F.concat(F.lit("["), "body", F.lit(f',"{_END}"]'))
+    parsed = payloads.withColumn("_parsed", F.when(F.col("http_status") == 200, F.try_parse_json(listed)))
+    whole = (F.try_variant_get("_parsed", "$[1]", "string") == _END) & F.try_variant_get("_parsed", "$[2]", "variant").isNull()
+    records = F.coalesce(F.try_variant_get("_parsed", "$[0]", "array<variant>"),
+                         F.try_variant_get("_parsed", "$[0].products", "array<variant>"))
+    return (parsed.withColumn("products", F.when(whole, records))
             .withColumn("accepted", F.col("products").isNotNull())
             .drop("_parsed"))
 
@@ -65,10 +60,9 @@ def unwrap_products(payloads: DataFrame) -> DataFrame:
                     F.when(F.col("accepted"), F.size("products")).cast("bigint").alias("products"))
 
 
-def accepted_payloads(payloads: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Accepted responses, optionally only those requested by ``as_of``."""
-    p = payloads if as_of is None else payloads.where(F.col("requested_at") <= F.lit(as_of))
-    return with_products(p).where(F.col("accepted"))
+def accepted_payload_ids(payloads: DataFrame) -> DataFrame:
+    """payload_id, url and requested_at of the accepted responses."""
+    return _accepted_only(payloads, F.struct("url", "requested_at"), "call").select("payload_id", "call.*")
 
 
 def current_payloads(payloads: DataFrame, as_of: dt.datetime | None = None,

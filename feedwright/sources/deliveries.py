@@ -13,8 +13,9 @@ deliveries are ever formed.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FEED_SOURCES = ("supplier_a", "supplier_b")
@@ -104,6 +105,40 @@ def changed_paths(deliveries: DataFrame, before: dt.datetime, after: dt.datetime
             .select("source", "path", "before_delivery_id", "after_delivery_id"))
 
 
+@dataclass(frozen=True)
+class Ticks:
+    """Instants at which a refresh wakes up: from ``first`` to ``last``, ``seconds`` apart."""
+
+    first: dt.datetime
+    last: dt.datetime
+    seconds: int = 3600
+
+    def first_at_or_after(self, instant: Column) -> Column:
+        """The tick that first sees something from ``instant``; null after the last one."""
+        start, last = int(self.first.timestamp()), int(self.last.timestamp())
+        behind = F.greatest(F.unix_micros(instant) - start * 1_000_000, F.lit(0))
+        tick = start + self.seconds * F.ceil(behind / (self.seconds * 1_000_000))
+        return F.when(tick <= last, F.timestamp_seconds(tick))
+
+
+def standing_spans(versions: DataFrame, keys: list[str], order: list[str], arrived: str, ticks: Ticks) -> DataFrame:
+    """From which tick to which each version stands: ``versions`` with ``valid_from`` and ``valid_to``.
+
+    At a tick, the version of a key that stands is the one with the greatest
+    ``order`` of those that have arrived. ``valid_to`` is the tick at which a
+    later one takes its place, null if none does. Versions that never stand at a
+    tick are left out, and equal ones count once. There are few versions per key.
+    """
+    newest, columns = F.struct(*order), versions.columns
+    seen = (versions.withColumn("valid_from", ticks.first_at_or_after(F.col(arrived))).where("valid_from is not null")
+            .groupBy(*keys, "valid_from").agg(F.max_by(F.struct(*columns), newest).alias("version"))
+            .select("version.*", "valid_from"))
+    in_time = Window.partitionBy(*keys).orderBy("valid_from")
+    before = F.max(newest).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (seen.withColumn("_before", before).where(F.col("_before").isNull() | (newest > F.col("_before"))).drop("_before")
+            .withColumn("valid_to", F.lead("valid_from").over(in_time)))
+
+
 def hourly_refresh_replay(deliveries: DataFrame, first_tick: dt.datetime,
                           last_tick: dt.datetime, tick_seconds: int = 3600) -> DataFrame:
     """Replay a refresh loop that wakes every ``tick_seconds``.

@@ -129,3 +129,12 @@ def test_quarantine_report_counts_every_left_out_row(spark):
     assert got == {("Source A", "negative_quantity"): 1, ("Source A", "key_quarantined_in_other_input"): 1,
                    ("Source A", "missing_product_id"): 1, ("Source B", "duplicate_product_id"): 2,
                    ("Source B", "key_quarantined_in_other_input"): 1}
+
+
+def test_text_after_the_json_value_is_rejected(spark):
+    bodies = ['[{"a":1}]', '[{"a":1}] trailing', '{"products":[{"a":1}]} x', '{"products":[]}', " [ ] ", "[1]] [[2]", "[1],[2]", "", None,
+              '{"products":3}']
+    rows = [(k, "u", 200, b) for k, b in enumerate(bodies)]
+    calls = spark.createDataFrame(rows, "payload_id long, url string, http_status int, body string")
+    got = {r["payload_id"]: r["products"] for r in API.unwrap_products(calls).collect() if r["accepted"]}
+    assert got == {0: 1, 3: 0, 4: 0}
