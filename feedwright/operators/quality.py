@@ -34,6 +34,7 @@ class QualityInput:
     ref: F.Column | None = None
 
 
+VIOLATIONS = "check_order int, source string, check string, violations long"
 SOURCE_A = "Source A"
 SOURCE_B = "Source B"
 CATALOG = "Catalog"

@@ -44,6 +44,10 @@ INVENTORY_COLUMNS = (
     "catalog_alignment_status", "sellable_inventory_value", "price_gap_flag",
     "stock_gap_flag", "catalog_gap_flag", "review_priority",
 )
+# The types of these columns, for reading published files.
+INVENTORY_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in zip(INVENTORY_COLUMNS, (
+    *["string"] * 6, "double", "long", "string", "string", "string", "double", "double", "long", "string", "string", "double",
+    "boolean", "boolean", "boolean", "string"), strict=True))
 INVENTORY_WITH_CATALOG_COLUMNS = (
     INVENTORY_COLUMNS[:14] + ("catalog_qty", "catalog_unit_price") + INVENTORY_COLUMNS[14:])
 

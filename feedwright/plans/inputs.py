@@ -8,8 +8,11 @@ Both can be taken as of an instant to replay what a refresh saw then.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,17 @@ class InventoryInputs:
         ]
 
 
+@contextmanager
+def conformed_once(inputs: InventoryInputs) -> Iterator[InventoryInputs]:
+    """The same inputs, kept by the executors while in use, so that several actions read and conform them once."""
+    kept = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (inputs.a, inputs.b, inputs.catalog)]
+    try:
+        yield InventoryInputs(*kept)
+    finally:
+        for df in kept:
+            df.unpersist()
+
+
 def current_feed_rows(spark: SparkSession, tables_dir: str, table: str,
                       as_of: dt.datetime | None = None) -> DataFrame:
     """Raw rows of ``table`` that belong to the current delivery of their path."""

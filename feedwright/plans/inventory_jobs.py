@@ -228,27 +228,30 @@ def reconciled_xml(spark: SparkSession, tables_dir: str, sort: bool = True) -> D
 
 
 def publish_reconciliation(spark: SparkSession, inputs: IN.InventoryInputs, root: str,
-                           run_id: str, on_violation: str = "quarantine") -> Published:
-    """Quarantine, validate, reconcile and publish one run under ``root``.
-
-    With ``on_violation="quarantine"`` (the default) rows with missing or
-    repeated keys or impossible values are written to
-    ``quarantine/run=<id>`` and their keys are left out, the gate's
-    violation summary goes to ``validation/run=<id>``, and the 21-column CSV
-    is published to ``inventory/run=<id>``. With ``on_violation="fail"``
-    the gate raises ``InputValidationError`` on the first violation in check
-    order before anything is written. Nothing published earlier is touched.
+                           run_id: str, on_violation: str = "quarantine",
+                           reports: dict[str, DataFrame] | None = None) -> Published:
+    """Validate, quarantine, reconcile and publish one run under ``root``.
+
+    The gate's violation summary is written first, to ``validation/run=<id>``.
+    With ``on_violation="fail"`` the first violation in check order then raises
+    ``InputValidationError``, and nothing else is written. With
+    ``on_violation="quarantine"`` (the default) rows with missing or repeated
+    keys or impossible values go to ``quarantine/run=<id>`` and their keys are left
+    out, ``reports`` go to folders of their names, and the 21-column CSV is
+    published to ``inventory/run=<id>``. Nothing published earlier is touched.
     """
     if on_violation not in ("quarantine", "fail"):
         raise ValueError(f"on_violation must be 'quarantine' or 'fail', not {on_violation!r}")
-    qi = inputs.quality_inputs()
-    violations = Q.validate_inputs(qi)
-    if on_violation == "fail":
-        Q.raise_on_violations(violations)
-    Q.route_exceptions(qi).write.mode("errorifexists").parquet(new_run_folder(f"{root}/quarantine", run_id))
-    violations.coalesce(1).write.mode("errorifexists").parquet(new_run_folder(f"{root}/validation", run_id))
-    inventory = REC.reconcile_inventory(inputs.a, inputs.b, inputs.catalog)
-    return write_csv(inventory, new_run_folder(f"{root}/inventory", run_id))
+    with IN.conformed_once(inputs) as kept:
+        qi = kept.quality_inputs()
+        summary = new_run_folder(f"{root}/validation", run_id)
+        Q.validate_inputs(qi).coalesce(1).write.mode("errorifexists").parquet(summary)
+        if on_violation == "fail":
+            Q.raise_on_violations(spark.read.schema(Q.VIOLATIONS).parquet(summary))
+        for name, report in {"quarantine": Q.route_exceptions(qi), **(reports or {})}.items():
+            report.write.mode("errorifexists").parquet(new_run_folder(f"{root}/{name}", run_id))
+        inventory = REC.reconcile_inventory(kept.a, kept.b, kept.catalog)
+        return write_csv(inventory, new_run_folder(f"{root}/inventory", run_id))
 
 
 def reconcile_inventory(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

@@ -207,6 +207,22 @@ def raise_on_failed_fetches(payloads: DataFrame) -> None:
                            f"{found['first']['error']}")
 
 
+class MissingFieldsError(ValueError):
+    """Raised when a catalog lacks a required field altogether."""
+
+
+def raise_on_missing_fields(responses: DataFrame) -> None:
+    """Raise if a required catalog field is a key in no record of all ``responses`` (``products``) together.
+
+    A key that holds JSON null is present. Without any record all fields are missing.
+    """
+    present = responses.agg(*[
+        F.coalesce(F.bool_or(F.exists("products", _has_key(name))), F.lit(False)).alias(name) for name in sorted(CATALOG_FIELDS)]).first()
+    missing = [name for name, found in present.asDict().items() if not found]
+    if missing:
+        raise MissingFieldsError(f"no catalog record has {', '.join(missing)}")
+
+
 # ------------------------------------------------------------------ fetching
 
 @dataclass(frozen=True)
