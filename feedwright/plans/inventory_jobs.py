@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.functions import (
+    WHITESPACE,
     clean_text,
     key_text,
     null_words_to_null,
@@ -26,6 +27,7 @@ from feedwright.functions import (
 from feedwright.operators import quality as Q
 from feedwright.operators import reconcile as REC
 from feedwright.operators import summaries as SUM
+from feedwright.operators.mappings import propose_catalog_mappings as propose_mappings
 from feedwright.plans import inputs as IN
 from feedwright.session import new_run_folder, new_run_id, read_table, work_dir
 from feedwright.sinks.csv_export import Published, read_csv, write_csv
@@ -403,6 +405,12 @@ def inventory_changes(spark: SparkSession, tables_dir: str,
     return j.select("product_id", change.alias("change")).where(F.col("change").isNotNull())
 
 
+def propose_catalog_mappings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog records that carry the EAN or AIC of a supplier product missing from the catalog."""
+    i = IN.api_inputs(spark, tables_dir)
+    return propose_mappings(REC.reconcile_inventory(i.a, i.b, i.catalog, sort=False), i.a, i.b, i.catalog)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables (as views of the same names) that
 # state what some jobs return; tests compare the jobs with them.
@@ -916,3 +924,22 @@ SELECT tick, CAST(count(*) AS BIGINT) AS changed_paths,
        CAST((SELECT count(*) FROM state WHERE state.tick = diff.tick) AS BIGINT) AS paths
 FROM diff GROUP BY tick
 """
+
+_TRIMMED_CODES = "trim(ean, {0}) AS ean, trim(aic, {0}) AS aic".format(" || ".join(f"chr({ord(c)})" for c in WHITESPACE))
+
+PROPOSE_CATALOG_MAPPINGS_SQL = _with_inputs(f""",
+open_products AS (
+  SELECT product_id, {_TRIMMED_CODES}
+  FROM ({RECONCILE_INVENTORY_SQL}) WHERE source_coverage = 'supplier_only'),
+unmatched AS (
+  SELECT url, position, product_id, {_TRIMMED_CODES} FROM c
+  WHERE product_id IS NULL OR product_id NOT IN (
+    SELECT product_id FROM a WHERE product_id IS NOT NULL UNION SELECT product_id FROM b WHERE product_id IS NOT NULL)),
+matches AS (
+  SELECT o.product_id, r.url, r.position, r.product_id AS catalog_product_id,
+         coalesce(o.ean = r.ean AND o.ean NOT IN ('', 'UNKNOWN'), false) AS ean,
+         coalesce(o.aic = r.aic AND o.aic NOT IN ('', 'UNKNOWN'), false) AS aic
+  FROM open_products o, unmatched r)
+SELECT product_id, url, position, catalog_product_id,
+       CASE WHEN ean AND aic THEN 'ean_and_aic' WHEN ean THEN 'ean' ELSE 'aic' END AS matched_on
+FROM matches WHERE ean OR aic""")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators import feedback as FB
 from feedwright.operators import survey as SV
+from feedwright.operators.interviews import interview_plan as plan_interviews
 from feedwright.session import dataset_key, read_table, work_dir
 
 
@@ -74,6 +75,11 @@ def score_epistemic_maturity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SV.score_epistemic_maturity(_scores(spark, tables_dir))
 
 
+def interview_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Criticalities, contacts and tension per company and affected area, for the follow-up interviews."""
+    return plan_interviews(_subs(spark, tables_dir), score_strategic_tension(spark, tables_dir))
+
+
 def _bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SV.assign_feedback_bands(_subs(spark, tables_dir),
                                     read_table(spark, tables_dir, "scoring_rules"),
@@ -368,3 +374,22 @@ STREAM_SUBMISSIONS_SQL = f"""
 WITH {_FIRST_COPIES_CTE}
 SELECT submission_id, received_at, submitted_at, company_name, respondent_email, Score_1, Score_2 FROM first
 """
+
+INTERVIEW_PLAN_SQL = f"""
+WITH {_SCORES_CTES},
+named AS (
+  SELECT submission_id, NULLIF(trim(company_name, {_ws_sql()}), '') AS company, unnest(areas) AS a
+  FROM (SELECT DISTINCT ON (submission_id) * FROM survey_submissions ORDER BY submission_id, received_at)),
+parts AS (
+  SELECT submission_id, company, a.area AS area, a.criticality AS criticality,
+         lower(NULLIF(trim(a.owner_email, {_ws_sql()}), '')) AS email, NULLIF(trim(a.owner_name, {_ws_sql()}), '') AS name,
+         -- false sorts before true, so nulls come first
+         {{'has_email': email IS NOT NULL, 'email': email, 'has_name': name IS NOT NULL, 'name': name}} AS contact
+  FROM named WHERE a IS NOT NULL)
+SELECT company, area, count(DISTINCT submission_id) AS submissions,
+       coalesce(list_sort(list(DISTINCT criticality) FILTER (criticality IS NOT NULL)), []) AS criticalities,
+       coalesce(list_transform(list_sort(list(DISTINCT contact) FILTER (email IS NOT NULL OR name IS NOT NULL)),
+                               lambda x: {{'email': x.email, 'name': x.name}}), []) AS contacts,
+       max(Score_1) AS max_tension
+FROM parts LEFT JOIN scores USING (submission_id) GROUP BY company, area
+"""

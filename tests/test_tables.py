@@ -51,6 +51,8 @@ CASES = [
     (INV.align_catalog, INV.ALIGN_CATALOG_SQL),
     (REF.source_snapshot_job, INV.SOURCE_SNAPSHOT_SQL),
     (INV.changed_paths, INV.CHANGED_PATHS_SQL),
+    (INV.propose_catalog_mappings, INV.PROPOSE_CATALOG_MAPPINGS_SQL),
+    (SRV.interview_plan, SRV.INTERVIEW_PLAN_SQL),
     (INV.reconciled, INV.RECONCILE_INVENTORY_SQL),
     (INV.coverage_summary, INV.COVERAGE_SUMMARY_SQL),
     (INV.availability_summary, INV.AVAILABILITY_SUMMARY_SQL),
