@@ -10,6 +10,8 @@ whose true neighbours are known.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -126,14 +128,31 @@ def _best(found: DataFrame, most: int) -> DataFrame:
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most))
 
 
+def _compared_with_all(sample: DataFrame, vectors: DataFrame, most: int) -> DataFrame:
+    """The ``most`` nearest of each batch of ``vectors`` for a few queries, which every task gets: ``query``, ``id``, ``score``."""
+    few = sample.toArrow()
+    asking, asking_ids = matrix(few["vector"]), few["id"].to_numpy()
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            scores = asking @ matrix(pa.chunked_array([batch["vector"]])).T
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :most]
+            yield pa.RecordBatch.from_pydict({"query": np.repeat(asking_ids, top.shape[1]), "id": ids[top].ravel(),
+                                              "score": np.take_along_axis(scores, top, 1).ravel()})
+
+    if not len(asking_ids):
+        return vectors.limit(0).select(F.col("id").alias("query"), "id", F.lit(0.0).alias("score"))
+    return vectors.select("id", "vector").mapInArrow(nearest, "query long, id long, score double")
+
+
 def _half_width(placed: DataFrame, queries: DataFrame, neighbours: int) -> int:
     """How far from a query, on its best curve, the given share of its true neighbours lie at most."""
     first = queries.where("curve = 0")
     share = SAMPLE_SIZE / max(first.count(), 1)
     draw = F.pmod(F.xxhash64("id", F.lit("windows")), F.lit(1_000_000)) / 1_000_000
-    sample = first.where(draw < share)
-    everywhere = placed.agg(F.max("place")).first()[0] or 0
-    true = stored(_best(_compared(sample, placed.where("curve = 0"), everywhere, neighbours + 1), neighbours + 1)
+    sample = first.where(draw < share).select("id", "vector").limit(2 * SAMPLE_SIZE)
+    true = stored(_best(_compared_with_all(sample, placed.where("curve = 0"), neighbours + 1), neighbours + 1)
                   .where("query != id").select("query", "id"), "true_neighbours")
     there = placed.select("id", "curve", "place")
     near = (true.join(there, "id").join(there.select(F.col("id").alias("query"), "curve", F.col("place").alias("own")),
