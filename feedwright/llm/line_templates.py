@@ -42,16 +42,23 @@ _RUN = (StructType().add("line", "integer").add("run", "integer").add("runs", "i
         .add("template", "long").add("words", "integer").add("line_words", "integer").add("text_words", "integer"))
 
 
+def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Sum of the values in each span; texts can be very long, so there is only one array of sums at a time."""
+    sums = np.zeros(len(values) + 1, np.int32)
+    np.cumsum(values, dtype=np.int32, out=sums[1:])
+    return sums[ends] - sums[starts]
+
+
 def template_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The runs of words of all lines with enough letters: text, line in the text, run in the line, the line's number of runs, the hash,
     and the number of words in the run, in the line and in the text."""
     starts, ends, first = word_spans(data, offsets, is_not_blank())
     words = hash_spans(data, starts, ends, byte_codes(fold_case=True))
-    digits = np.append(0, np.cumsum((data >= 48) & (data <= 57)))
-    variable = digits[ends] > digits[starts]
-    words[variable] = _VARIABLE
-    letters = np.append(0, np.cumsum(is_letter()[data]))
-    constant = np.where(variable, 0, letters[ends] - letters[starts])
+    kinds = is_letter().astype(np.int8)
+    constant = _sums(kinds[data], starts, ends)
+    kinds[:], kinds[48:58] = 0, 1
+    variable = _sums(kinds[data], starts, ends) > 0
+    words[variable], constant[variable] = _VARIABLE, 0
 
     breaks = np.flatnonzero(data == 10)
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
