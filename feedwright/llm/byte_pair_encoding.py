@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.llm.storage import unused_name
+from feedwright.llm.storage import pass_few_rows, unused_name
 from feedwright.llm.text_arrays import text_pieces
 from feedwright.session import read_table
 
@@ -246,7 +246,7 @@ def encoded_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame
     """
     coded = unused_name(documents, "coded")
     others = [c for c in documents.columns if c.lower() not in ("token_ids", "decoded_text")]
-    return (documents.withColumn(coded, encode_and_decode(F.col("text"), vocabulary))
+    return (pass_few_rows(documents).withColumn(coded, encode_and_decode(F.col("text"), vocabulary))
             .select(*others, f"{coded}.*"))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from feedwright.llm.storage import stored, unused_name
+from feedwright.llm.storage import pass_few_rows, stored, unused_name
 from feedwright.llm.text_arrays import byte_codes, constants, hash_spans, is_letter, is_not_blank, mix, text_pieces, word_spans
 from feedwright.session import read_table
 
@@ -123,7 +123,7 @@ def recurring_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
     ``min_documents`` share stay in documents that consist mostly of shared
     runs: these may be near-duplicates, which are to be found whole.
     """
-    runs = stored(documents.select(F.xxhash64("doc_id", "text").alias("document"), F.inline(_line_runs("text"))), "runs")
+    runs = stored(pass_few_rows(documents).select(F.xxhash64("doc_id", "text").alias("document"), F.inline(_line_runs("text"))), "runs")
     # Stored aggregates leave the joins two plain shuffles, in which a template of very many lines can be split.
     templates = stored(runs.groupBy("template").agg(F.count_if("first").alias("documents")).where("documents > 1"), "templates")
     shared = stored(runs.join(templates, "template"), "shared_runs")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
 from feedwright.llm.components import connected_components
-from feedwright.llm.storage import stored, unused_name
+from feedwright.llm.storage import pass_few_rows, stored, unused_name
 from feedwright.llm.text_arrays import (
     byte_codes,
     constants,
@@ -217,7 +217,7 @@ def _grouped(texts: DataFrame) -> DataFrame:
     Texts with equal shingle sets are one family from the start, so thousands of
     exact copies cost one comparison.
     """
-    sketches = stored(texts.select(*_KEY, _sketch("text").alias("sketch")).select(*_KEY, "sketch.*"), "sketches")
+    sketches = stored(pass_few_rows(texts).select(*_KEY, _sketch("text").alias("sketch")).select(*_KEY, "sketch.*"), "sketches")
     families = stored(
         sketches.where("n_shingles > 0").groupBy("digest_a", "digest_b", "n_shingles", "bands")
         .agg(F.min(F.struct(*_KEY)).alias("first"))

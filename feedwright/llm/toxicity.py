@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from feedwright.llm.samples import bounded_sample, fold
-from feedwright.llm.storage import stored
+from feedwright.llm.storage import pass_few_rows, stored
 from feedwright.llm.text_arrays import byte_codes, constants, hash_spans, is_letter, mix, text_pieces, word_spans
 from feedwright.session import read_table
 
@@ -194,5 +194,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_toxic_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those that score as toxic; all of them if the labels have only one class."""
-    model = model_from_labels(documents, labels)
+    model = model_from_labels(pass_few_rows(documents), labels)
     return documents.where(toxicity_score(F.col("text"), model) < TOXIC_FROM)
