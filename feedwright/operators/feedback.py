@@ -124,6 +124,13 @@ SYSTEM_TEMPLATE = (
     "Feedback standard sulla maturità epistemica: {{core_feedback_epistemic_maturity}}"
 )
 USER_TEMPLATE = (
+    "Tensione strategica (da 0 a 60): {{score_1}}\n"
+    "Maturità epistemica (da 0 a 12): {{score_2}}\n"
+    "Sfide scelte, con ostacoli o segnali: {{challenges}}\n"
+    "Ostacoli scelti: {{blockers}}\n"
+    "Basi delle decisioni: {{decision_basis}}\n"
+    "Accesso alle informazioni: {{information_access}}\n"
+    "Dipendenza da esperti: {{tacit_experts}}\n"
     "Note sulle sfide strategiche: {{strategic_challenges_notes}}\n"
     "Note sugli ostacoli: {{blockers_notes}}\n"
     "Criticità per area: {{area_criticalities}}\n"
@@ -142,15 +149,30 @@ def area_summary() -> Column:
         lambda a: F.concat_ws(": ", a["area"], a["criticality"])), "\n")
 
 
+def _challenge_summary() -> Column:
+    """'challenge (blocker, ...)' per selected challenge, separated by semicolons."""
+    def with_blockers(challenge: Column) -> Column:
+        listed = F.array_join(F.array_distinct(F.try_element_at("challenge_blockers", challenge)), ", ")
+        return F.concat(challenge, F.when(listed != "", F.concat(F.lit(" ("), listed, F.lit(")"))).otherwise(""))
+    return F.array_join(F.transform("challenges", with_blockers), "; ")
+
+
 def render_prompts(submissions: DataFrame, bands: DataFrame,
                    system_template: str = SYSTEM_TEMPLATE, user_template: str = USER_TEMPLATE) -> DataFrame:
-    """System and user messages per submission. ``bands`` is the output of
-    assign_feedback_bands (submission_id, Feedback_title, Feedback_desc,
-    score_2_title, score_2_desc). Notes are optional and fill as empty."""
+    """System and user messages per submission, with its scores, selected answers,
+    notes and company profile. ``bands`` is the output of assign_feedback_bands
+    (submission_id, both scores and their texts). What wasn't answered fills as empty."""
     from feedwright.operators.survey import profile_text
     first = first_copies(submissions).drop("Feedback_title", "Feedback_desc", "Score_1", "Score_2")
     j = first.join(bands, "submission_id", "left")
     values = {
+        "score_1": F.col("Score_1"),
+        "score_2": F.col("Score_2"),
+        "challenges": _challenge_summary(),
+        "blockers": F.array_join("blockers", "; "),
+        "decision_basis": F.array_join("decision_basis", "; "),
+        "information_access": F.col("information_access"),
+        "tacit_experts": F.col("tacit_experts"),
         "company_name": strip_whitespace(F.col("company_name")),
         "core_feedback_strategic_tension": F.concat_ws(" - ", "Feedback_title", "Feedback_desc"),
         "core_feedback_epistemic_maturity": F.concat_ws(" - ", "score_2_title", "score_2_desc"),

@@ -490,10 +490,11 @@ def _sql_text_rules():
     return nw, clean, key, number, qty, json_text
 
 
-def _input_ctes(as_of: str | None = None) -> str:
+def input_ctes(as_of: str | None = None, deliveries: str = "cur") -> str:
     """WITH-clause entries for the conformed current inputs: cur, a, b, parsed,
     current_payload, records, rec_text, c; optionally as of an instant given
-    as an SQL timestamp literal."""
+    as an SQL timestamp literal. ``deliveries`` names the table of the deliveries
+    whose feed rows count."""
     landed = f"WHERE landed_at <= {as_of}" if as_of else ""
     requested = f"WHERE requested_at <= {as_of}" if as_of else ""
     nw, clean, key, number, qty, json_text = _sql_text_rules()
@@ -510,14 +511,14 @@ a AS (
          coalesce({clean(nw('ean'))}, 'UNKNOWN') AS ean,
          {number("translate(" + nw('unit_price') + ", ',', '.')")} AS unit_price,
          {qty(nw('qty'))} AS qty, {number(nw('vat_rate'))} AS vat_rate, {nw('sku')} AS sku
-  FROM feed_a_rows WHERE delivery_id IN (SELECT delivery_id FROM cur)),
+  FROM feed_a_rows WHERE delivery_id IN (SELECT delivery_id FROM {deliveries})),
 b AS (
   SELECT delivery_id, line_no, {nw('aic')} AS aic, coalesce({clean(nw('ean'))}, 'UNKNOWN') AS ean,
          {key(nw('product_id'))} AS product_id, {clean(nw('supplier'))} AS supplier,
          {clean(nw('description'))} AS description, {qty(nw('qty'))} AS qty,
          {number(nw('unit_price'))} AS unit_price, {number(nw('vat_rate'))} AS vat_rate,
          {number(nw('list_price'))} AS list_price, {nw('sku')} AS sku, {nw('feed_flag')} AS feed_flag
-  FROM feed_b_rows WHERE delivery_id IN (SELECT delivery_id FROM cur)),
+  FROM feed_b_rows WHERE delivery_id IN (SELECT delivery_id FROM {deliveries})),
 parsed AS (
   SELECT url, payload_id, requested_at,
          CASE WHEN http_status = 200 AND json_valid(body) THEN
@@ -594,10 +595,10 @@ def _aligned_cte() -> str:
 
 
 def _xml_input_ctes() -> str:
-    """As _input_ctes, with the catalog c taken from a view ``xml_rows`` of the
+    """As input_ctes, with the catalog c taken from a view ``xml_rows`` of the
     archives' Product elements as text (archive_id and the seven fields)."""
     nw, clean, key, number, qty, _ = _sql_text_rules()
-    feeds = _input_ctes().split(",\nparsed AS (")[0]
+    feeds = input_ctes().split(",\nparsed AS (")[0]
     return f"""{feeds},
 c AS (
   SELECT archive_id, {key('product_id')} AS product_id, aic, {clean('ean')} AS ean,
@@ -607,7 +608,7 @@ c AS (
 
 
 def _reconcile_inventory_sql(as_of: str | None = None, xml: bool = False) -> str:
-    inputs = _xml_input_ctes() if xml else _input_ctes(as_of)
+    inputs = _xml_input_ctes() if xml else input_ctes(as_of)
     catalog_cols = "catalog_qty, catalog_unit_price, " if xml else ""
     return f"""
 WITH {inputs},
@@ -667,7 +668,7 @@ FROM ({RECONCILE_INVENTORY_SQL}) GROUP BY supplier, review_priority
 
 
 def _with_inputs(body: str) -> str:
-    return f"WITH {_input_ctes()}\n{body}"
+    return f"WITH {input_ctes()}\n{body}"
 
 
 def _rule_sql(fn: str, arg: str) -> str:
@@ -738,13 +739,13 @@ CHECK_ONE_TO_ONE_SQL = _with_inputs(_per_source_sql(
     "GROUP BY product_id HAVING count(*) > 1"))
 
 SUPPLIER_VIEW_SQL = f"""
-WITH {_input_ctes()},
+WITH {input_ctes()},
 {_clean_key_ctes(("a", "b"))},
 {_view_cte()}
 SELECT * FROM view
 """
 ALIGN_CATALOG_SQL = f"""
-WITH {_input_ctes()},
+WITH {input_ctes()},
 {_clean_key_ctes(("a", "b", "c"))},
 {_view_cte()},
 {_aligned_cte()}
@@ -847,7 +848,7 @@ SELECT source, ref, product_id, reasons FROM reasoned WHERE len(reasons) > 0
 """)
 
 QUARANTINE_REPORT_SQL = f"""
-WITH {_input_ctes()},
+WITH {input_ctes()},
 {_clean_key_ctes(("a", "b", "c"))},{_EXCEPTION_ROWS},
 left_out AS (
   SELECT source, CASE WHEN len(reasons) > 0 THEN reasons ELSE ['key_quarantined_in_other_input'] END AS rs

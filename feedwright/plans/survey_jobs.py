@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from feedwright.operators import feedback as FB
 from feedwright.operators import survey as SV
+from feedwright.operators import survey_reports as REP
 from feedwright.operators.interviews import interview_plan as plan_interviews
+from feedwright.operators.themes import note_themes as find_themes
 from feedwright.session import dataset_key, read_table, work_dir
 
 
@@ -80,6 +82,21 @@ def interview_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_interviews(_subs(spark, tables_dir), score_strategic_tension(spark, tables_dir))
 
 
+def survey_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each answer was chosen, overall and by company profile, and how those who chose it score."""
+    return REP.survey_report(_subs(spark, tables_dir), read_table(spark, tables_dir, "scoring_rules"))
+
+
+def company_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each surveyed company stands against its sector, and how its scores moved."""
+    return REP.company_benchmark(_subs(spark, tables_dir), read_table(spark, tables_dir, "scoring_rules"))
+
+
+def note_themes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes of the free-text notes of all submissions, and the companies that raise them."""
+    return find_themes(_subs(spark, tables_dir))
+
+
 def _bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SV.assign_feedback_bands(_subs(spark, tables_dir),
                                     read_table(spark, tables_dir, "scoring_rules"),
@@ -393,3 +410,43 @@ SELECT company, area, count(DISTINCT submission_id) AS submissions,
        max(Score_1) AS max_tension
 FROM parts LEFT JOIN scores USING (submission_id) GROUP BY company, area
 """
+
+SURVEY_REPORT_SQL = f"""
+WITH {_SCORES_CTES},
+answers_of AS (
+  SELECT submission_id, 'challenges' AS question, unnest(challenges) AS option FROM first
+  UNION SELECT submission_id, 'blockers', unnest(blockers) FROM first
+  UNION SELECT submission_id, 'decision_basis', unnest(decision_basis) FROM first
+  UNION SELECT submission_id, 'analytics_ai_risks', unnest(analytics_ai_risks) FROM first
+  UNION SELECT submission_id, 'areas', unnest(list_transform(areas, lambda x: x.area)) FROM first
+  UNION SELECT submission_id, 'information_access', information_access FROM first
+  UNION SELECT submission_id, 'tacit_experts', tacit_experts FROM first
+  UNION SELECT submission_id, 'analytics_ai_strategy_orientation', analytics_ai_strategy_orientation FROM first),
+segments AS (
+  SELECT submission_id, 'total' AS dimension, CAST(NULL AS VARCHAR) AS segment FROM first
+  {" ".join(f"UNION ALL SELECT submission_id, '{d}', {d} FROM first" for d in REP.PROFILE_DIMENSIONS)}),
+sizes AS (SELECT dimension, segment, count(*) AS segment_size FROM segments GROUP BY ALL),
+counted AS (
+  SELECT dimension, segment, question, option, count(*) AS submissions, avg(Score_1) AS avg_tension, avg(Score_2) AS avg_maturity
+  FROM segments JOIN answers_of USING (submission_id) JOIN scores USING (submission_id) WHERE option IS NOT NULL GROUP BY ALL)
+SELECT c.dimension, c.segment, question, option, submissions, segment_size, submissions / segment_size, avg_tension, avg_maturity
+FROM counted c JOIN sizes s ON c.dimension = s.dimension AND c.segment IS NOT DISTINCT FROM s.segment
+"""
+
+COMPANY_BENCHMARK_SQL = f"""
+WITH {_SCORES_CTES},
+ordered AS (
+  SELECT trim(company_name, {_ws_sql()}) AS company, submission_id, sector, round(s.Score_1, 6) AS tension,
+         round(s.Score_2, 6) AS maturity, count(*) OVER (PARTITION BY company) AS submissions,
+         tension - lag(tension) OVER w AS tension_change, maturity - lag(maturity) OVER w AS maturity_change,
+         lead(submission_id) OVER w IS NULL AS is_latest
+  FROM first JOIN scores s USING (submission_id) WHERE company <> ''
+  WINDOW w AS (PARTITION BY trim(company_name, {_ws_sql()}) ORDER BY submitted_at, submission_id)),
+latest AS (SELECT * FROM ordered WHERE is_latest)
+SELECT l.company, any_value(l.submission_id), any_value(l.submissions), any_value(l.sector), any_value(l.tension),
+       any_value(l.maturity), count(o.company), count(*) FILTER (o.tension < l.tension) / nullif(count(o.company), 0),
+       count(*) FILTER (o.maturity < l.maturity) / nullif(count(o.company), 0),
+       any_value(l.tension_change), any_value(l.maturity_change)
+FROM latest l LEFT JOIN latest o ON o.sector IS NOT DISTINCT FROM l.sector AND o.company <> l.company
+GROUP BY l.company
+"""

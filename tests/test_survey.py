@@ -147,6 +147,8 @@ def test_prompts_render_in_one_pass(spark):
     assert "Acme {{company_name}}" in p["s1"]["system_message"]
     assert "note <b>" in p["s1"]["user_message"] and "Note sugli ostacoli: \n" in p["s2"]["user_message"]
     assert "Criticità per area: Sales, and growth: alta" in p["s1"]["user_message"]
+    assert "Tensione strategica (da 0 a 60): 9.8\n" in p["s1"]["user_message"]
+    assert "segnali: Cut costs, waste; Grow (Silos, high)\nOstacoli scelti: Silos\n" in p["s1"]["user_message"]
 
 
 def test_generation_stores_before_use(spark):

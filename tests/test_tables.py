@@ -11,6 +11,7 @@ import os
 import duckdb
 import pytest
 
+from feedwright.plans import feed_reports as REPORTS
 from feedwright.plans import inventory_jobs as INV
 from feedwright.plans import refresh as REF
 from feedwright.plans import survey_jobs as SRV
@@ -53,6 +54,9 @@ CASES = [
     (INV.changed_paths, INV.CHANGED_PATHS_SQL),
     (INV.propose_catalog_mappings, INV.PROPOSE_CATALOG_MAPPINGS_SQL),
     (SRV.interview_plan, SRV.INTERVIEW_PLAN_SQL),
+    (SRV.survey_report, SRV.SURVEY_REPORT_SQL),
+    (SRV.company_benchmark, SRV.COMPANY_BENCHMARK_SQL),
+    (REPORTS.audit_deliveries, REPORTS.AUDIT_DELIVERIES_SQL),
     (INV.reconciled, INV.RECONCILE_INVENTORY_SQL),
     (INV.coverage_summary, INV.COVERAGE_SUMMARY_SQL),
     (INV.availability_summary, INV.AVAILABILITY_SUMMARY_SQL),
@@ -181,7 +185,8 @@ def test_xml_jobs_match_reference_sql(spark, data_dir, folder):
     xml_rows = _xml_rows(con, tables)
     con.register("xml_rows", xml_rows)
     for job, sql in ((INV.reconciled_xml, INV.RECONCILE_INVENTORY_XML_FROM_ROWS_SQL),
-                     (INV.conform_catalog_xml, INV.CONFORM_CATALOG_XML_FROM_ROWS_SQL)):
+                     (INV.conform_catalog_xml, INV.CONFORM_CATALOG_XML_FROM_ROWS_SQL),
+                     (REPORTS.compare_catalogs, REPORTS.COMPARE_CATALOGS_FROM_ROWS_SQL)):
         got = sorted((tuple(_norm(x) for x in r) for r in job(spark, tables).collect()), key=repr)
         want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
         assert got == want, job.__name__
