@@ -14,6 +14,7 @@ import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _NO_RANK = np.iinfo(np.int64).max
 _PIECE_BYTES = 1_000_000
 _ROWS_AT_ONCE = 500
+_TOKENS_AT_ONCE = 100_000
 _REMEMBERED_WORDS = 200_000
 
 
@@ -126,8 +128,8 @@ class _WordTable:
         self.clear()
 
     def clear(self) -> None:
-        self.number: defaultdict[str, int] = defaultdict()
-        self.number.default_factory = self.number.__len__
+        # Counting by the table's own length would make it refer to itself, and it would outlive its use.
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
         self.ids = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
@@ -183,11 +185,15 @@ def _decoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
 
     def decoded(lists: pa.Array) -> pa.Array:
         ends = np.cumsum(np.append(0, lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))
-        tokens = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
-        valid = (tokens >= 0) & (tokens < len(sizes))
-        tokens = np.where(valid, tokens, 0)
-        lengths = np.where(valid, sizes[tokens], 0)
-        content = _gather(vocabulary.piece_bytes, begins[tokens], lengths).tobytes()
+        tokens = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
+        parts, lengths = [], [np.zeros(0, np.int64)]
+        for low in range(0, len(tokens), _TOKENS_AT_ONCE):
+            some = tokens[low:low + _TOKENS_AT_ONCE].astype(np.int64)
+            valid = (some >= 0) & (some < len(sizes))
+            some = np.where(valid, some, 0)
+            lengths.append(np.where(valid, sizes[some], 0))
+            parts.append(_gather(vocabulary.piece_bytes, begins[some], lengths[-1]).tobytes())
+        content, lengths = b"".join(parts), np.concatenate(lengths)
         at = np.append(0, np.cumsum(lengths))[ends]
         return pa.array([content[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:], strict=True)], pa.string())
 
