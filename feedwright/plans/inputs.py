@@ -25,7 +25,7 @@ from feedwright.operators.conform import (
 from feedwright.operators.quality import CATALOG, SOURCE_A, SOURCE_B, QualityInput
 from feedwright.session import read_table
 from feedwright.sources.catalog_api import catalog_from_records, current_payloads
-from feedwright.sources.catalog_xml import scan_catalog_xml, scan_zip_members
+from feedwright.sources.catalog_xml import scan_catalog_xml
 from feedwright.sources.deliveries import current_delivery_ids, rows_of_current_deliveries
 
 
@@ -89,8 +89,7 @@ def conformed_api_catalog(spark: SparkSession, tables_dir: str,
 
 def xml_catalog_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text rows of every direct Product element of the zipped XML exports."""
-    archives = read_table(spark, tables_dir, "catalog_archives")
-    return scan_catalog_xml(scan_zip_members(archives))
+    return scan_catalog_xml(read_table(spark, tables_dir, "catalog_archives"))
 
 
 def conformed_xml_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

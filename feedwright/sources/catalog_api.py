@@ -85,6 +85,16 @@ def current_payloads(payloads: DataFrame, as_of: dt.datetime | None = None,
             .select("url", *[f"p.{c}" for c in kept]))
 
 
+def current_payload_ids(payloads: DataFrame) -> DataFrame:
+    """Per url, payload_id and requested_at of the response that current_payloads picks; nulls if none was accepted.
+
+    Only ids and times are shuffled, no bodies.
+    """
+    order = F.when(F.col("accepted"), F.struct("requested_at", "payload_id"))
+    return (with_products(payloads).groupBy("url").agg(F.max(order).alias("p"))
+            .select("url", "p.payload_id", "p.requested_at"))
+
+
 def _scalar_text(text: Column, kind: Column) -> Column:
     """Shortest decimal text of a JSON scalar from its raw text and variant
     type name (plain columns, each referenced more than once).

@@ -1,10 +1,11 @@
 """Weekly zipped XML catalog exports.
 
 Each archive is one row (archive_id, path, modified_at, content). Opening a
-zip and walking an XML tree need Python's zipfile and ElementTree, so both
-steps run in ``mapInPandas`` on the executors, one archive row at a time;
-Spark spreads the archives over tasks and everything downstream is plain
-DataFrame work. Archives are read whole and none is skipped.
+zip and reading XML need Python's zipfile and ElementTree, so this runs in
+``mapInPandas`` on the executors, one archive row at a time; Spark spreads the
+archives over tasks and everything downstream is plain DataFrame work. Catalogs
+are unzipped and parsed as a stream, so that a task holds few products at a time
+however long a catalog is.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ import io
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The per-archive helpers below run on executors; shipping this module by
@@ -28,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CATALOG_MEMBER = "product_catalog.xml"
 CATALOG_ROOT = "Catalog"
+PRODUCT = "Product"
 
 # XML child tag of a Product element -> catalog column.
 XML_FIELDS: tuple[tuple[str, str], ...] = (
@@ -71,25 +74,25 @@ def scan_zip_members(archives: DataFrame) -> DataFrame:
     return archives.select("archive_id", "path", "content").mapInPandas(_members, MEMBER_SCHEMA)
 
 
-def _products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = [col for _, col in XML_FIELDS]
-    for batch in batches:
-        for archive_id, content in zip(batch["archive_id"], batch["content"]):
-            root = ET.fromstring(content)
-            if root.tag != CATALOG_ROOT:
-                continue
-            rows = []
-            for product in root.findall("Product"):
-                row = [archive_id]
-                for tag, _ in XML_FIELDS:
-                    child = product.find(tag)
-                    row.append(None if child is None else child.text or "")
-                rows.append(row)
-            if rows:
-                yield pd.DataFrame(rows, columns=["archive_id"] + names)
-
-
-def scan_catalog_xml(members: DataFrame, member_name: str = CATALOG_MEMBER) -> DataFrame:
+def _products(catalog: IO[bytes]) -> Iterator[list[str | None]]:
+    """Fields of each Product directly under the root; elements are dropped as soon as they are read."""
+    open_elements: list[ET.Element] = []
+    for event, element in ET.iterparse(catalog, ("start", "end")):
+        if event == "start":
+            if not open_elements and element.tag != CATALOG_ROOT:
+                return
+            open_elements.append(element)
+            continue
+        open_elements.pop()
+        if len(open_elements) == 1 and element.tag == PRODUCT:
+            found = [element.find(tag) for tag, _ in XML_FIELDS]
+            yield [None if child is None else child.text or "" for child in found]
+        in_product = len(open_elements) > 1 and open_elements[1].tag == PRODUCT
+        if open_elements and not in_product:
+            open_elements[-1].remove(element)
+
+
+def scan_catalog_xml(archives: DataFrame, member_name: str = CATALOG_MEMBER, rows_at_once: int = 10_000) -> DataFrame:
     """One text row per Product element directly under the root element.
 
     Reads only members named exactly ``member_name``; Product elements nested
@@ -97,5 +100,17 @@ def scan_catalog_xml(members: DataFrame, member_name: str = CATALOG_MEMBER) -> D
     surrounding white space, entities are decoded, an absent tag is null and
     an empty one is empty text. Leading zeros are kept because every field stays text.
     """
-    catalogs = members.where(F.col("member") == F.lit(member_name)).select("archive_id", "content")
-    return catalogs.mapInPandas(_products, XML_ROW_SCHEMA)
+    def scanned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = [column for _, column in XML_FIELDS]
+        for batch in batches:
+            for archive_id, content in zip(batch["archive_id"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                    for info in (i for i in archive.infolist() if i.filename == member_name):
+                        with archive.open(info) as catalog:
+                            products = _products(catalog)
+                            while rows := list(islice(products, rows_at_once)):
+                                part = pd.DataFrame(rows, columns=names)
+                                part.insert(0, "archive_id", archive_id)
+                                yield part
+
+    return archives.select("archive_id", "content").mapInPandas(scanned, XML_ROW_SCHEMA)

@@ -92,7 +92,7 @@ def test_zip_and_xml_scan(spark):
     members = XML.scan_zip_members(archives)
     assert sorted((r[0], r[2], r[3]) for r in members.collect()) == [
         (1, "README.txt", 2), (1, "product_catalog.xml", len(xml.encode())), (2, "catalog_renamed.xml", len(xml.encode()))]
-    rows = [tuple(r) for r in XML.scan_catalog_xml(members).orderBy("product_id").collect()]
+    rows = [tuple(r) for r in XML.scan_catalog_xml(archives).orderBy("product_id").collect()]
     assert rows == [(1, " 012 ", "020", "", "A & B", None, "n/d", "2,5"),
                     (1, "013", None, None, "  pad  ", None, None, None)]
 
@@ -182,3 +182,19 @@ def test_streaming_refresh_skips_batches_that_change_no_version(spark, scratch):
     got = RS.published_inventory(spark, root, want.schema)
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
     assert got.first()["sellable_qty"] == 4        # A's current quantity 4, B's newer version 4
+
+
+def test_long_catalogs_are_read_in_parts(spark):
+    import io
+    import zipfile
+    product = "<Product><ProductID>{}</ProductID><Name> n &amp; m </Name><More><AIC>deeper</AIC></More></Product>"
+    listed = "".join(product.format(k) for k in range(25))
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("product_catalog.xml", f"<Catalog>x<Discontinued>{listed}</Discontinued>{listed} y</Catalog>")
+    other = io.BytesIO()
+    with zipfile.ZipFile(other, "w") as archive:
+        archive.writestr("product_catalog.xml", f"<Prices>{listed}</Prices>")
+    archives = spark.createDataFrame([(1, bytearray(content.getvalue())), (2, bytearray(other.getvalue()))], "archive_id long, content binary")
+    rows = XML.scan_catalog_xml(archives, rows_at_once=10).collect()
+    assert [tuple(r)[:5] for r in rows] == [(1, str(k), None, None, " n & m ") for k in range(25)]
