@@ -112,13 +112,20 @@ def test_export_reads_back_what_was_reconciled(spark, data_dir, scratch):
 
 
 def test_refresh_fails_when_a_url_was_never_fetched(spark, data_dir, scratch):
+    """Only a strict refresh fails; by default the rest is published and the url is reported."""
     from feedwright.sinks import run_log as RL
     tables = f"{data_dir}/sf0.001"  # its only url never had an accepted response
     with pytest.raises(RuntimeError, match="1 catalog urls were not fetched"):
-        REF.refresh_inventory(spark, tables, out_root=scratch)
+        REF.refresh_inventory(spark, tables, out_root=scratch, on_violation="fail")
     runs = RL.read_runs(spark, REF.run_log_path(scratch)).collect()
     assert [(r["status"], r["output_path"]) for r in runs] == [("failed", None)]
 
+    run = REF.refresh_inventory(spark, tables, out_root=scratch).first()
+    assert run["rebuilt"] and run["row_count"] == INV.reconciled(spark, tables).count()
+    assert [r["status"] for r in RL.read_runs(spark, REF.run_log_path(scratch)).orderBy("finished_at").collect()] == ["failed", "success"]
+    unfetched = INV.fetch_outcomes(spark, tables).where("not succeeded").select("url", "attempts", "last_status", "error").collect()
+    assert spark.read.parquet(f"{scratch}/failed_fetches").drop("run").collect() == unfetched and len(unfetched) == 1
+
 
 def test_refresh_skips_when_nothing_changed(spark, data_dir, scratch):
     tables = f"{data_dir}/odd"
