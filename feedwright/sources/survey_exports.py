@@ -51,11 +51,13 @@ def read_survey_exports(spark: SparkSession, files: DataFrame) -> DataFrame:
     file = F.col("_metadata.file_path") if paths else F.lit("")
     lines = raw.select(canonical_path(file).alias("file"), F.monotonically_increasing_id().alias("line"),
                        F.array(*schema.fieldNames()).alias("texts"))
-    headers = lines.groupBy("file").agg(F.min(F.struct("line", "texts")).alias("first")).select(
-        "file", F.col("first.line").alias("first_line"), F.col("first.texts").alias("names"))
+    # One short row per file, so that no line is shuffled or sorted: a file of millions of lines would be one task's.
+    first = F.broadcast(lines.groupBy("file").agg(F.min("line").alias("first_line")))
+    headers = lines.join(first, "file").where("line = first_line").select("file", "first_line", F.col("texts").alias("names"))
     cells = F.zip_with("names", "texts", lambda name, text: F.struct(name.alias("name"), text.alias("text")))
     listing = files.select(canonical_path(F.col("path")).alias("file"), "form_id")
-    rows = lines.join(headers, "file").where("line > first_line").join(listing, "file").select("form_id", cells.alias("cells"))
+    forms = F.broadcast(headers.join(F.broadcast(listing), "file"))
+    rows = lines.join(forms, "file").where("line > first_line").select("form_id", cells.alias("cells"))
     plain = {name: F.nullif(_cell(name), F.lit("")) for name in (*TEXT_COLUMNS, "submitted_at", *SCORE_COLUMNS)}
     return rows.select(
         plain["submission_id"].alias("submission_id"), "form_id", plain["submitted_at"].cast("timestamp").alias("submitted_at"),
