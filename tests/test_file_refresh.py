@@ -88,3 +88,13 @@ def test_failed_runs_keep_the_last_good_output(spark, scratch, landing):
     assert len(os.listdir(f"{root}/validation")) == 2  # the gate stores what it found, also where it stops the run
     assert len(os.listdir(f"{root}/quarantine")) == len(os.listdir(f"{root}/inventory")) == 1
     assert sorted(standing_inventory(spark, root).collect()) == good
+
+
+def test_small_inputs_are_kept_in_few_partitions(spark):
+    from feedwright.plans.inputs import InventoryInputs, conformed_once
+    grouped = [spark.range(1000 + k).groupBy("id").count() for k in range(3)]
+    with conformed_once(InventoryInputs(*grouped)) as inputs:
+        most = spark.sparkContext.defaultParallelism
+        assert most < int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert all(df.rdd.getNumPartitions() <= most for df in (inputs.a, inputs.b, inputs.catalog))
+        assert inputs.a.count() == 1000
