@@ -6,7 +6,9 @@ batch is replayed after a failure, so the registry holds every delivery
 exactly once). If that changes the current delivery of some path, or the
 last attempt did not succeed, it recomputes the current delivery per path
 from the whole registry and republishes the reconciliation to a new folder;
-otherwise it records a skipped run. Because the
+otherwise it records a skipped run. Rows are conformed once, when their
+delivery first becomes current, and the catalog once per start of the stream;
+every rebuild reads them from there. Because the
 current version is the latest file time, not the latest arrival, a late
 delivery of an older version never replaces a newer one. A failed batch
 records a failed run and leaves the last good output in place; the next
@@ -17,17 +19,19 @@ so a restart neither loses nor repeats a batch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwright.operators.conform import conform_source_a, conform_source_b
 from feedwright.plans.inputs import InventoryInputs
 from feedwright.plans.inventory_jobs import publish_reconciliation
 from feedwright.plans.refresh import run_log_path
-from feedwright.session import new_run_id, path_exists
+from feedwright.session import new_run_folder, new_run_id, path_exists
 from feedwright.sinks import run_log as RL
 from feedwright.sources.deliveries import (
     current_deliveries,
@@ -46,6 +50,9 @@ class RefreshStreamPaths:
     def registry(self) -> str:
         return f"{self.root}/delivery_registry"
 
+    def conformed(self, name: str) -> str:
+        return f"{self.root}/conformed/{name}"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -68,8 +75,33 @@ def _last_attempt_succeeded(spark: SparkSession, log: str) -> bool:
     return bool(last) and last[0]["s"] == RL.SUCCESS
 
 
+def _conformed_rows(spark: SparkSession, store: str, batch_id: int, rows: DataFrame,
+                    conform: Callable[[DataFrame], DataFrame], current: DataFrame) -> DataFrame:
+    """Conformed rows of the ``current`` deliveries, from ``store``.
+
+    Only deliveries that no other batch has stored are read from ``rows`` and
+    conformed. They get a folder of their own per batch, which a replay overwrites.
+    """
+    schema = T.StructType([*conform(rows).schema.fields, T.StructField("batch", T.LongType())])
+    missing = current.select("delivery_id")
+    if path_exists(spark, store):
+        stored = spark.read.schema(schema).parquet(store).where(F.col("batch") != batch_id)
+        missing = missing.join(stored.select("delivery_id").distinct(), "delivery_id", "left_anti")
+    conform(rows_of_current_deliveries(rows, missing)).write.mode("overwrite").parquet(f"{store}/batch={batch_id}")
+    return rows_of_current_deliveries(spark.read.schema(schema).parquet(store).drop("batch"), current)
+
+
 def _refresh_batch(spark: SparkSession, paths: RefreshStreamPaths, feed_a_rows: DataFrame,
                    feed_b_rows: DataFrame, catalog: DataFrame):
+    catalogs: list[DataFrame] = []
+
+    def conformed_catalog() -> DataFrame:
+        if not catalogs:
+            folder = new_run_folder(paths.conformed("catalog"))
+            catalog.write.parquet(folder)
+            catalogs.append(spark.read.schema(catalog.schema).parquet(folder))
+        return catalogs[0]
+
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates(["delivery_id"]).write.mode("overwrite").parquet(
             f"{paths.registry}/batch={batch_id}")
@@ -86,9 +118,10 @@ def _refresh_batch(spark: SparkSession, paths: RefreshStreamPaths, feed_a_rows:
             return
         try:
             current = current_deliveries(registry)
-            a = conform_source_a(rows_of_current_deliveries(feed_a_rows, current))
-            b = conform_source_b(rows_of_current_deliveries(feed_b_rows, current).drop("trailing"))
-            published = publish_reconciliation(spark, InventoryInputs(a, b, catalog), paths.root,
+            a = _conformed_rows(spark, paths.conformed("supplier_a"), batch_id, feed_a_rows, conform_source_a, current)
+            b = _conformed_rows(spark, paths.conformed("supplier_b"), batch_id, feed_b_rows.drop("trailing"),
+                                conform_source_b, current)
+            published = publish_reconciliation(spark, InventoryInputs(a, b, conformed_catalog()), paths.root,
                                                new_run_id())
         except Exception as exc:
             RL.record_run(spark, paths.run_log, run_id, started, False, RL.FAILED, None, None,

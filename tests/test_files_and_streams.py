@@ -198,3 +198,20 @@ def test_long_catalogs_are_read_in_parts(spark):
     archives = spark.createDataFrame([(1, bytearray(content.getvalue())), (2, bytearray(other.getvalue()))], "archive_id long, content binary")
     rows = XML.scan_catalog_xml(archives, rows_at_once=10).collect()
     assert [tuple(r)[:5] for r in rows] == [(1, str(k), None, None, " n & m ") for k in range(25)]
+
+
+def test_rows_of_a_delivery_are_conformed_once(spark, scratch):
+    from feedwright.streaming.refresh_stream import _conformed_rows
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (3, 1)], "delivery_id long, line_no long")
+    store = f"{scratch}/supplier_a"
+
+    def after(batch_id, current):
+        current = spark.createDataFrame([(i,) for i in current], "delivery_id long")
+        found = _conformed_rows(spark, store, batch_id, rows, lambda df: df, current)
+        return sorted(map(tuple, found.collect()))
+
+    assert after(0, [1]) == [(1, 1), (1, 2)]
+    for _ in range(2):  # the second time as after a failure
+        assert after(1, [1, 2]) == [(1, 1), (1, 2), (2, 1)]
+        assert sorted(map(tuple, spark.read.parquet(f"{store}/batch=1").collect())) == [(2, 1)]
+    assert after(2, [2, 3]) == [(2, 1), (3, 1)]
