@@ -11,11 +11,11 @@ missed, about once in 9,000 times; at 0.8 once in 300,000.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
@@ -37,9 +37,6 @@ SIMILARITY_PERCENT = 75
 PERMUTATIONS = 48
 BAND_VALUES = 4
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
-#: One bit of each of 1,024 signature values. At the threshold 128 bits differ, with a deviation of 10.6.
-_FINGERPRINT_LONGS = 16
-_MOST_DIFFERENT_BITS = 170
 _KEY = ["id_key", "text_key"]
 
 
@@ -113,96 +110,121 @@ def _sketch(texts: pa.Array) -> pa.Array:
         names=["n_shingles", "digest_a", "digest_b", "bands"])
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def _fingerprint(texts: pa.Array) -> pa.Array:
-    """One bit of each of many signature values, for texts that have words."""
+def _set_pairs(left: pa.Array, right: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     codes, in_word = byte_codes(fold_case=True), is_not_blank()
-    rows = []
-    for data, offsets in text_pieces(texts):
-        values = min_max_values(shingle_sets(data, offsets, codes, in_word), 32 * _FINGERPRINT_LONGS)
-        rows += list(np.packbits((mix(values) & np.uint64(1)).astype(bool), axis=1).view(np.int64))
-    return pa.array(rows, pa.list_(pa.int64()))
 
+    def sets(texts: pa.Array) -> list[np.ndarray]:
+        return [s for data, offsets in text_pieces(texts) for s in shingle_sets(data, offsets, codes, in_word)]
 
-def _different_bits(left: str, right: str) -> Column:
-    bits = [F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k])) for k in range(_FINGERPRINT_LONGS)]
-    return reduce(Column.__add__, bits)
+    for low in range(0, len(left), 500):
+        yield from zip(sets(left[low:low + 500]), sets(right[low:low + 500]), strict=True)
 
 
 @F.arrow_udf(BooleanType())
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    codes, in_word = byte_codes(fold_case=True), is_not_blank()
-
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        return [s for data, offsets in text_pieces(texts) for s in shingle_sets(data, offsets, codes, in_word)]
-
     found = []
-    for low in range(0, len(left), 500):
-        for a, b in zip(sets(left[low:low + 500]), sets(right[low:low + 500]), strict=True):
-            shared = len(a) + len(b) - len(np.union1d(a, b))
-            found.append(100 * shared >= SIMILARITY_PERCENT * (len(a) + len(b) - shared) > 0)
+    for a, b in _set_pairs(left, right):
+        shared = len(a) + len(b) - len(np.union1d(a, b))
+        found.append(100 * shared >= SIMILARITY_PERCENT * (len(a) + len(b) - shared) > 0)
     return pa.array(found, pa.bool_())
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _differences(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The shingles that only one of two texts has."""
+    return pa.array([np.setxor1d(a, b, assume_unique=True).view(np.int64) for a, b in _set_pairs(left, right)],
+                    pa.list_(pa.int64()))
+
+
+def _with_texts(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+    left = candidates.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("text").alias("text_a"))
+    right = candidates.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("text").alias("text_b"))
+    return pairs.hint("merge").join(left, "a").hint("merge").join(right, "b")
+
+
 def _confirmed(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    left = candidates.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = candidates.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return stored(pairs.hint("merge").join(left, "a").hint("merge").join(right, "b")
-                  .where(_similar("text_a", "text_b")).select("a", "b").distinct(), "confirmed_links")
+    return stored(_with_texts(pairs, candidates).where(_similar("text_a", "text_b")).select("a", "b").distinct(), "confirmed_links")
+
+
+def _placed(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """``pairs`` with the components of both families."""
+    components = stored(connected_components(links), "components")
+    of_b = components.select(F.col("id").alias("b"), F.col("component_id").alias("component_b"))
+    return (pairs.join(components.withColumnRenamed("id", "a"), "a", "left").join(of_b, "b", "left")
+            .select(*pairs.columns, F.coalesce("component_id", "a").alias("component"),
+                    F.coalesce("component_b", "b").alias("component_b")))
+
+
+def _pairs_around_centres(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs of families around one centre that may be linked though their components differ.
+
+    With D for the shingles in which a family differs from the centre, x and y
+    differ in |Dx| + |Dy| - 2 |Dx & Dy| shingles. So they are linked exactly if
+    excess(x) + excess(y) <= 2 * differ * |Dx & Dy|, with excess(x) = differ * |Dx| - agree * |x|
+    and the weights below. Of two families in different components one has no link with the
+    centre, which makes the left side positive: they must share differences, and
+    the more the further they are from the centre. Their rarest shared difference
+    is then followed by enough others, in order of frequency, in both families.
+    Families are joined only on differences for which that can be so.
+    """
+    differ, agree = 100 + SIMILARITY_PERCENT, 100 - SIMILARITY_PERCENT
+    split = placed.groupBy("b").agg((F.min("component") != F.max("component")).alias("split")).where("split").select("b")
+    compared = (_with_texts(placed.select("a", "b", "component").join(split, "b"), candidates)
+                .select("a", "b", "component", "size_a", "size_b", _differences("text_a", "text_b").alias("differences"))
+                .withColumn("excess", differ * F.size("differences") - agree * F.col("size_a")))
+    # The fewest differences shared with a family that has no link with the centre, and, for such a family, with any other.
+    least = F.floor((agree * F.col("size_b") + F.col("excess")) / (2 * differ)) + 1
+    least_far = F.ceil((SIMILARITY_PERCENT * F.col("excess") - 100 * agree * F.col("size_a")) / (SIMILARITY_PERCENT * differ))
+    shingles = compared.select(
+        "a", "b", "component", "excess", least.alias("least"),
+        F.when(F.col("excess") > agree * F.col("size_b"), F.greatest(least_far, F.lit(1))).alias("least_far"),
+        F.explode("differences").alias("shingle"))
+    following = Window.partitionBy("b", "a").orderBy(F.desc("n"), "shingle")
+    shingles = stored(
+        shingles.withColumn("n", F.count("*").over(Window.partitionBy("b", "shingle"))).where("n > 1")
+        .withColumn("following", F.row_number().over(following))
+        .where("following >= least or following >= least_far").drop("n"), "shared_differences")
+    far = shingles.where("following >= least_far").select(
+        "b", "shingle", F.col("a").alias("x"), F.col("component").alias("component_x"),
+        F.col("excess").alias("excess_x"), F.col("following").alias("following_x"))
+    return (shingles.where("following >= least").join(far, ["b", "shingle"])
+            .where((F.col("component") != F.col("component_x"))
+                   & (F.col("excess") + F.col("excess_x") <= 2 * differ * F.least("following", "following_x")))
+            .select(F.greatest("a", "x").alias("a"), F.least("a", "x").alias("b")).distinct())
 
 
 def _links(families: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links that connect all families with similar shingle sets.
 
-    Most links of a large group are never looked at. First each family is
-    compared with one other, the lowest that shares a band with it. Then, in bands
-    whose families are still in several components, each is compared with the
-    band's lowest one. In bands that are split even after that, all families
-    outside the band's largest component are compared with every family of
-    another component whose fingerprint doesn't rule out a link. A link at the
-    threshold is ruled out once in 30,000 times. A pair that shares several bands
-    is taken from one of them.
+    Most links of a large group are never looked at. The centre of a band is its
+    family that shares bands with most others: of many copies with changes of
+    their own, the one closest to what they have in common. First each family is
+    compared with one centre, then with those of its other bands that are still
+    in another component. Families that are apart even after that are compared
+    only if they share enough of their differences from a centre.
     """
-    members = families.select("id", "size", F.explode("bands").alias("band"))
-    lowest = members.groupBy("band").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    members = stored(members.join(lowest, "band"), "band_members")
+    members = families.select("id", F.explode("bands").alias("band"))
+    counts = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(counts, "band"), "band_members")
     # Candidates grow with the corpus, so they are never broadcast, and all texts are shuffled only here.
-    wanted = families.select("id", *_KEY).join(members.select("id").distinct(), "id", "left_semi")
-    candidates = stored(texts.join(wanted.hint("merge"), _KEY).dropDuplicates(_KEY)
-                        .select("id", "text", _fingerprint("text").alias("bits")), "candidates")
-    first = stored(members.where("id > b").groupBy("id").agg(F.min("b").alias("b")).withColumnRenamed("id", "a"), "first_pairs")
+    weights = stored(members.groupBy("id").agg(F.sum("n").alias("weight")), "weights")
+    wanted = families.select("id", "size", *_KEY).join(weights, "id", "left_semi")
+    candidates = stored(texts.join(wanted.hint("merge"), _KEY).dropDuplicates(_KEY).select("id", "size", "text"), "candidates")
+    most_central = F.min(F.struct(-F.col("weight"), F.col("id").alias("b"))).alias("centre")
+    centres = members.join(weights, "id").groupBy("band").agg(most_central)
+    around = stored(members.join(centres, "band").where(F.col("id") != F.col("centre.b"))
+                    .select(F.col("id").alias("a"), "centre").distinct(), "around_centres")
+    first = stored(around.groupBy("a").agg(F.min("centre").alias("centre")).select("a", "centre.b"), "first_pairs")
+    around = around.select("a", "centre.b")
     links = _confirmed(first, candidates)
 
-    components = connected_components(links)
-    of_lowest = components.select(F.col("id").alias("b"), F.col("component_id").alias("component_b"))
-    second = stored(members.join(components, "id", "left").join(of_lowest, "b", "left")
-                    .where(F.coalesce("component_id", "id") != F.coalesce("component_b", "b"))
-                    .select(F.col("id").alias("a"), "b").distinct().join(first, ["a", "b"], "left_anti"), "second_pairs")
+    second = stored(_placed(around, links).where("component != component_b").select("a", "b")
+                    .join(first, ["a", "b"], "left_anti"), "second_pairs")
     links = links.union(_confirmed(second, candidates))
 
-    components = connected_components(links)
-    placed = (members.join(components, "id", "left")
-              .select("band", "id", "size", F.coalesce("component_id", "id").alias("component")))
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = (parts.groupBy("band")
-               .agg(F.max(F.struct("n", "component")).getField("component").alias("largest"), F.count("*").alias("parts"))
-               .where("parts > 1").drop("parts"))
-    placed = stored(placed.join(largest, "band"), "split_bands")
-    compared = families.select("id", "bands").join(candidates.select("id", "bits"), "id")
-    placed = stored(placed.join(compared, "id"), "compared_members")
-    outside = placed.where("component != largest").select(
-        "band", F.col("id").alias("x"), F.col("size").alias("size_x"), F.col("component").alias("component_x"),
-        F.col("bits").alias("bits_x"), F.col("bands").alias("bands_x"))
-    rest = (placed.join(outside, "band")
-            .where((F.col("component") != F.col("component_x"))
-                   & ((F.col("component") == F.col("largest")) | (F.col("id") > F.col("x")))
-                   & (100 * F.least("size", "size_x") >= SIMILARITY_PERCENT * F.greatest("size", "size_x"))
-                   & (_different_bits("bits", "bits_x") <= _MOST_DIFFERENT_BITS)
-                   & (F.array_min(F.array_intersect("bands", "bands_x")) == F.col("band")))
-            .select(F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b")).distinct()
-            .join(first.union(second), ["a", "b"], "left_anti"))
-    return links.union(_confirmed(stored(rest, "other_pairs"), candidates))
+    others = stored(_pairs_around_centres(stored(_placed(around, links), "placed"), candidates), "other_pairs")
+    return links.union(_confirmed(others, candidates))
 
 
 def _keyed(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
