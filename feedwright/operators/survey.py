@@ -51,9 +51,13 @@ EPISTEMIC_MATURITY = ScoreScale("Score_2", 0.0, 12.0)
 
 def first_copies(submissions: DataFrame) -> DataFrame:
     """One row per submission_id: the copy received first. Copies received at
-    the same instant are identical."""
+    the same instant are identical.
+
+    Rows are dealt out by id before they are grouped. Otherwise each task would
+    first sort all rows it reads, so its memory would grow with the file.
+    """
     cols = submissions.columns
-    return (submissions.groupBy("submission_id")
+    return (submissions.repartition("submission_id").groupBy("submission_id")
             .agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("_s"))
             .select("_s.*"))
 

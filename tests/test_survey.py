@@ -160,3 +160,12 @@ def test_generation_stores_before_use(spark):
         return complete
     out = FB.generate_reflections(prompts, factory).collect()
     assert [tuple(r) for r in out] == [("s1", "o3-mini", "sys/user/o3-mini", "stop")]
+
+
+def test_first_copies_deals_rows_out_before_sorting_them(spark):
+    t = dt.datetime(2026, 1, 1)
+    rows = [("a", t + dt.timedelta(hours=1), "late"), ("a", t, "first"), ("b", t, "only")]
+    found = SV.first_copies(spark.createDataFrame(rows, "submission_id string, received_at timestamp, company_name string"))
+    assert sorted(r.company_name for r in found.collect()) == ["first", "only"]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.rsplit("Exchange", 1)[1]
